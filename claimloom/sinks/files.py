@@ -1,0 +1,57 @@
+"""Small operations on any file system that Spark can write to."""
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def require_apart(spark: SparkSession, first: str, second: str) -> None:
+    """Refuse two paths of which one lies in the other, since replacing one would destroy the other."""
+    outer, inner = sorted((qualified(spark, path).rstrip("/") + "/" for path in (first, second)), key=len)
+    if inner.startswith(outer):
+        raise ValueError(f"{first} and {second} must not overlap")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return ""
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
