@@ -1,7 +1,5 @@
 """Exact parsing of measures, and arithmetic on them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,41 +17,45 @@ _TIE_TOLERANCE = 1e-14
 
 def parse_count(column: str) -> Column:
     """The text as a bigint. Blanks, junk, fractions and values out of range give null, never zero."""
-    return _parse(column, _PLAIN_COUNT, "bigint", _any_count)
+    text = f"cast({quoted(column)} AS string)"
+    # A number is whole exactly if the nearest integer has the same significant digits.
+    is_whole = f"{_significant_digits(text)} = {_significant_digits('cast(nearest AS string)')}"
+    rare = _via_nearest(text, "decimal(19,0)", f"if({is_whole}, try_cast(nearest AS bigint), NULL)")
+    return _parse(text, _PLAIN_COUNT, "bigint", rare)
 
 
 def parse_amount(column: str) -> Column:
     """The text as decimal(18,2), halves away from zero. Blanks, junk and values out of range give null."""
-    return _parse(column, _PLAIN_AMOUNT, "decimal(18,2)", lambda text: _any_decimal(text, "decimal(18,2)"))
+    text = f"cast({quoted(column)} AS string)"
+    return _parse(text, _PLAIN_AMOUNT, "decimal(18,2)", _via_nearest(text, "decimal(18,2)", "nearest"))
 
 
-def _parse(column: str, plain: str, data_type: str, parse_any: Callable[[str], str]) -> Column:
-    # Patterns guard the casts, because a cast accepts more than a measure may hold and a failing one costs
-    # an exception. Rare spellings are handled in a lambda: written inline for ten columns, they make the
-    # generated method too large for the JVM to compile, and cleaning takes half as long again.
-    text = f"cast({quoted(column)} AS string)"
+def _parse(text: str, plain: str, data_type: str, rare: str) -> Column:
+    # Patterns guard the casts, because a cast accepts more than a measure may hold and a failing one costs an
+    # exception.
     return F.expr(f"""
         CASE WHEN {text} = '' THEN NULL
              WHEN {text} RLIKE r'{plain}' THEN cast({text} AS {data_type})
-             WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN transform(array({text}), text -> {parse_any("text")})[0]
+             WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN {rare}
         END""")
 
 
-def _significant_digits(text: str) -> str:
-    return rf"btrim(regexp_replace({text}, r'[eE].*|\D', ''), '0')"
-
+def _via_nearest(text: str, decimal_type: str, result: str) -> str:
+    """SQL for ``result``, in which ``nearest`` is the closest value of the type to a number in any spelling.
 
-def _any_decimal(text: str, data_type: str) -> str:
-    # The cast rejects '0e50', and would spend minutes on scaling '1e-99999999'. Both are zero.
-    vanishes = rf"cast(regexp_substr({text}, r'(?<=[eE]-)\d+') AS double) > length({text}) + 2"
-    return f"try_cast(if({_significant_digits(text)} = '' OR {vanishes}, '0', {text}) AS {data_type})"
+    The lambda keeps these rare spellings out of the generated code. Inline for ten columns, they make a method
+    too large for the JVM to compile, and parsing takes half as long again.
+    """
+    # The cast rejects '0e50', spends minutes on '1e-99999999' and throws on '1e2147483647', so it is not asked
+    # about zeros, or about exponents that no digits of the text could make up for.
+    exponent, far = rf"cast(regexp_substr({text}, r'(?<=[eE])[+-]?\d+') AS double)", f"(length({text}) + 20)"
+    is_zero = f"{_significant_digits(text)} = '' OR {exponent} < -{far}"
+    nearest = f"try_cast(if({is_zero}, '0', if({exponent} > {far}, NULL, {text})) AS {decimal_type})"
+    return f"transform(array({nearest}), nearest -> {result})[0]"
 
 
-def _any_count(text: str) -> str:
-    # A number is whole exactly if the nearest integer has the same significant digits.
-    nearest = _any_decimal(text, "decimal(19,0)")
-    is_whole = f"{_significant_digits(text)} = {_significant_digits(f'cast({nearest} AS string)')}"
-    return f"if({is_whole}, try_cast({nearest} AS bigint), NULL)"
+def _significant_digits(text: str) -> str:
+    return rf"btrim(regexp_replace({text}, r'[eE].*|\D', ''), '0')"
 
 
 def ratio(numerator: str, denominator: str) -> Column:

@@ -16,12 +16,10 @@ def quoted(name: str) -> str:
 
 def standard_name(column: str) -> Column:
     """The text without outer white space of any kind, in full Unicode upper case."""
-    return F.expr(f"upper(btrim({quoted(column)}, '{WHITE_SPACE}'))")
-
-
-def all_filled(*columns: str) -> Column:
-    """Whether none of the text columns is null or empty. Never null itself."""
-    return F.expr(" AND ".join(f"coalesce({quoted(column)}, '') <> ''" for column in columns))
+    name = quoted(column)
+    # Trimming by a list of characters is slow, and needless for text that starts and ends in visible ASCII.
+    is_bare = f"{name} BETWEEN '!' AND '~' AND substring({name}, -1) BETWEEN '!' AND '~'"
+    return F.expr(f"upper(if({is_bare}, {name}, btrim({name}, '{WHITE_SPACE}')))")
 
 
 def hash_sql(values: Iterable[str]) -> str:
@@ -44,4 +42,4 @@ def folder_token(column: str) -> Column:
     Spark's own partition folders merge null with empty text, and some file systems ignore case.
     """
     readable = f"left(regexp_replace(lower(coalesce({quoted(column)}, '')), '[^a-z0-9]+', '_'), 24)"
-    return F.expr(f"concat({readable}, '-', lower(left(hex({fingerprint_sql([quoted(column)])}), 16)))")
+    return F.expr(f"concat({readable}, '-', lower(hex({hash_sql([quoted(column)])})))")

@@ -16,7 +16,7 @@ from claimloom.operators.profiling import flag_columns, null_count_sql
 from claimloom.operators.slices import FILTER, Slice
 from claimloom.schema import RECORD_FIELDS, YEAR
 from claimloom.sinks.csv_snapshot import write_snapshot
-from claimloom.sinks.parquet import write_dataset
+from claimloom.sinks.parquet import write_and_read, write_dataset
 from claimloom.sources.pages import failed_responses, records_of, traced_records
 from claimloom.workspace import materialize, materialize_measured, observed, run_together
 
@@ -116,7 +116,7 @@ def store_slice(raw: DataFrame, wanted: Slice, raw_dir: str, clean_dir: str) ->
     _, written, sample = run_together(
         raw.sparkSession,
         lambda: write_snapshot(snapshot, raw_path),
-        lambda: write_dataset(cleaned, clean_path),
+        lambda: write_and_read(cleaned, clean_path),
         lambda: raw.take(_SAMPLE_ROWS),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimloom.functions.aggregates import named, visible_totals
 from claimloom.operators.cleaning import clean
 from claimloom.operators.slices import FILTER, slice_members
-from claimloom.sinks.parquet import write_dataset
+from claimloom.sinks.parquet import write_and_read
 from claimloom.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ def fan_out_slices(source: DataFrame, slices: DataFrame, output_dir: str) -> Dat
     Folders are named by id, so no filter value can make two collide or escape. A rerun replaces them all.
     """
     members = slice_members(source, slices.select("slice_id", *FILTER)).drop(*FILTER)
-    written = write_dataset(clean(members), output_dir, ["slice_id"])
+    written = write_and_read(clean(members), output_dir, ["slice_id"])
 
     summary, found = materialize_measured(
         slices.select("slice_id", *FILTER)

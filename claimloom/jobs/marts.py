@@ -5,19 +5,19 @@ from pyspark.sql import DataFrame
 from claimloom.reports.dashboard import chart_data
 from claimloom.reports.prescribers import prescriber_history
 from claimloom.reports.sketches import reach_sketches
-from claimloom.sinks.parquet import write_dataset
+from claimloom.sinks.parquet import write_and_read
 
 
 def refresh_dashboard(records: DataFrame, output_dir: str) -> DataFrame:
     """Write one data set per chart, at ``output_dir/chart=<name>``, and return them all as read back."""
-    return write_dataset(chart_data(records), output_dir, ["chart"])
+    return write_and_read(chart_data(records), output_dir, ["chart"])
 
 
 def refresh_history(records: DataFrame, table_path: str) -> DataFrame:
     """Write the history of prescribers' states and specialties, and return it as read back."""
-    return write_dataset(prescriber_history(records), table_path)
+    return write_and_read(prescriber_history(records), table_path)
 
 
 def refresh_reach_sketches(records: DataFrame, table_path: str) -> DataFrame:
     """Write each drug's and year's sketch of prescribers, and return the sketches as read back."""
-    return write_dataset(reach_sketches(records), table_path)
+    return write_and_read(reach_sketches(records), table_path)

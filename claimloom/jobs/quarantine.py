@@ -9,7 +9,7 @@ from claimloom.errors import ReconciliationError
 from claimloom.operators.cleaning import clean
 from claimloom.operators.rules import with_broken_rules
 from claimloom.sinks import files
-from claimloom.sinks.parquet import write_dataset
+from claimloom.sinks.parquet import write_and_read
 from claimloom.workspace import materialize_measured, run_together
 
 log = logging.getLogger(__name__)
@@ -30,7 +30,7 @@ def load_with_quarantine(source: DataFrame, table_path: str, quarantine_path: st
     judged, cleaned = materialize_measured(with_broken_rules(clean(source)))
 
     def store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-        written = write_dataset(rows, path)
+        written = write_and_read(rows, path)
         return written, written.count()
 
     (table, passed), (quarantine, held) = run_together(

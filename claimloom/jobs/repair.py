@@ -1,7 +1,6 @@
 """Repair a faulty warehouse table by reloading only the years and states that differ from the extract."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.errors import ReconciliationError
 from claimloom.functions.aggregates import named
@@ -22,7 +21,7 @@ def repair_table(source: DataFrame, initial: DataFrame, table_path: str) -> Data
     Each year and state is a folder, and only folders whose rows differ are written. Returns each group's
     ``action`` and its rows before and after. The job fails if the table still differs afterwards.
     """
-    table = PartitionedTable.open(table_path, FOLDERS, _in_folders(initial))
+    table = PartitionedTable.open(table_path, FOLDERS, _in_folders(initial), clustered=True)
     plan = make_lookup(_compare_groups(source, table.read()), GROUP, faulty="count_if(action <> 'kept')")
     outcome = plan.rows
 
@@ -50,10 +49,4 @@ def _compare_groups(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _in_folders(records: DataFrame) -> DataFrame:
-    """Add the folder column, and arrange that a small group makes one file while a large one gets many tasks."""
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        records.withColumns({"state_folder": folder_token(STATE), "_origin": F.spark_partition_id()})
-        .repartitionByRange(tasks, *GROUP, "_origin")
-        .drop("_origin")
-    )
+    return records.withColumn("state_folder", folder_token(STATE))

@@ -28,7 +28,7 @@ from claimloom.schema import (
 
 # A small record shows its patients only if it has unusually many per claim. Ratios of counts that are often
 # hidden are therefore taken from records so large that hiding hardly happens.
-_LARGE_RECORD = f"{CLAIMS} >= {6 * LARGEST_HIDDEN_COUNT}"
+_LARGE_RECORD = f"{CLAIMS} >= {10 * LARGEST_HIDDEN_COUNT}"
 _PRIOR_RECORDS = 5
 
 # Each ratio's numerator, its denominator, and the records that it is learnt from.
@@ -49,13 +49,25 @@ class _Hidden:
     high: str = str(LARGEST_HIDDEN_COUNT)
 
 
+def _small_count(guess: str, spread: str) -> str:
+    """The middle of the values that are both within ``spread`` of the guess and small enough to be hidden.
+
+    Merely capping the guess would put every record that is expected above the limit right at it.
+    """
+    low, high = (
+        f"greatest({SMALLEST_HIDDEN_COUNT}, least({LARGEST_HIDDEN_COUNT}, {guess} {sign} {spread}))" for sign in "-+"
+    )
+    return f"nvl2({guess}, ({low} + {high}) / 2, NULL)"
+
+
 def _senior_count(whole: str, flag: str, share: str) -> _Hidden:
     # '*' marks a count that is small itself. '#' marks one that would give away a small count of younger
     # patients, which guides the guess but is not relied on for the bounds.
-    guess = f"{whole}_estimate * {share}"
-    younger = f"greatest({SMALLEST_HIDDEN_COUNT}, least({LARGEST_HIDDEN_COUNT}, {whole}_estimate - {guess}))"
+    guess, spread = f"{whole}_estimate * {share}", f"{whole}_estimate * senior_spread"
+    few = _small_count(guess, spread)
+    all_but_few = f"{whole}_estimate - {_small_count(f'{whole}_estimate - {guess}', spread)}"
     return _Hidden(
-        guess=f"if({flag} = '#', {whole}_estimate - {younger}, {guess})",
+        guess=f"CASE {flag} WHEN '*' THEN {few} WHEN '#' THEN {all_but_few} ELSE {guess} END",
         low=f"if({flag} = '*', {SMALLEST_HIDDEN_COUNT}, 0)",
         high=f"least({whole}_high, if({flag} = '*', {LARGEST_HIDDEN_COUNT}, NULL))",
     )
@@ -107,7 +119,10 @@ def estimate_totals(records: DataFrame) -> DataFrame:
 
 def _with_drug_ratios(records: DataFrame) -> DataFrame:
     """Add each drug's ratios, shrunk towards those of all drugs where it has few records to show them."""
-    sums, overall = {}, {}
+    senior_share = f"if({SENIOR_CLAIMS} BETWEEN 0 AND {CLAIMS} AND {_LARGE_RECORD}, {SENIOR_CLAIMS} / {CLAIMS}, NULL)"
+    sums = {"senior_variance": f"var_samp({senior_share})"}
+    # Half the width of an even spread with the variance that senior shares have within a drug.
+    overall = {"senior_spread": "coalesce(sqrt(3 * avg(senior_variance)), 0)"}
     for name, (part, whole, condition) in _RATIOS.items():
         usable = f"FILTER (WHERE {part} >= 0 AND {whole} > 0 AND {condition})"
         sums[f"{name}_records"] = f"count(*) {usable}"
@@ -116,7 +131,7 @@ def _with_drug_ratios(records: DataFrame) -> DataFrame:
         overall[name] = f"sum({name}_part) / sum({name}_whole)"
     drugs = make_lookup(records.groupBy(DRUG).agg(*named(**sums)), [DRUG], **overall)
 
-    ratios = {}
+    ratios = {"senior_spread": f"{drugs.metrics['senior_spread']!r}D"}
     for name in _RATIOS:
         prior = "NULL" if drugs.metrics[name] is None else f"{drugs.metrics[name]!r}D"
         own = f"coalesce({name}_records * {name}_part / {name}_whole, 0)"

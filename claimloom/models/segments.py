@@ -34,5 +34,6 @@ def segment_prescribers(records: DataFrame, segments: int = 8, seed: int = 0) ->
         f"(ln({trait}) - {moments[f'mean_{trait}']!r}D) / {moments[f'spread_{trait}'] or 1.0!r}D" for trait in TRAITS
     ]
     points = prescribers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails on fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

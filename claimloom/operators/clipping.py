@@ -1,92 +1,112 @@
-"""Repeated trimming of values that lie far from their group's mean, until nothing more falls out."""
+"""Repeated trimming of values that lie far from their group's mean, until nothing more falls out.
+
+Trimming can take dozens of steps, too many for a Spark job each. But a step only ever removes a group's lowest
+and highest values. So a task is given those *tails*, as many as it can hold, and just the count, mean and
+variance of the *core* between them. It takes all the steps that stay within the tails. A small group is all
+tails and settles at once. A large one needs another pass only after it has lost a whole tail.
+"""
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.aggregates import named
-from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
+from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.session import rows_per_task
 from claimloom.shipping import ship_with_tasks
-from claimloom.workspace import materialize
 
 ship_with_tasks(__name__)
 
 # A lone odd value among ten lies exactly three deviations out. Floating-point error must not drop it.
 _TIE_TOLERANCE = 1e-10
-_RESULT = ("size", "kept", "mean", "highest")
+_OUTCOME = {"kept": "bigint", "mean": "double", "low": "double", "high": "double", "settled": "boolean"}
 
 
 def sigma_clip(rows: DataFrame, keys: Sequence[str], column: str, deviations: float = 3.0) -> DataFrame:
-    """Per group: its ``size``, the number of values ``kept``, and their ``mean`` and ``highest``.
+    """Per group: its ``size``, the number of values ``kept``, and their ``mean``, ``low`` and ``high``.
 
     Each step drops all values more than ``deviations`` population standard deviations from the mean of those
-    that remain. Groups counted to fit one task take all their steps there, on a sorted array. Larger groups
-    take one distributed aggregation per step.
+    that remain.
     """
+    if deviations < 1:
+        raise ValueError("fewer than one deviation could drop a whole group")
     values = rows.selectExpr(*keys, f"double({column}) AS value")
-    reach = deviations * (1 + _TIE_TOLERANCE)
+    reach, limit = deviations * (1 + _TIE_TOLERANCE), rows_per_task(rows.sparkSession)
     sizes = values.groupBy(*keys).agg(*named(size="count(*)", low="min(value)", high="max(value)"))
-    large = make_lookup(sizes.where(f"size > {rows_per_task(rows.sparkSession)}"), keys)
-    if not large.metrics["row_count"]:
-        return _clip_in_tasks(values, keys, reach)
-
-    small_groups = _clip_in_tasks(lookup_join(values, large, "anti"), keys, reach)
-    large_groups = _clip_by_passes(materialize(lookup_join(values, large, "semi")), large, reach)
-    return reduce(DataFrame.union, large_groups, small_groups)
-
-
-def _clip_by_passes(values: DataFrame, bounds: Lookup, reach: float) -> Iterator[DataFrame]:
-    """Yield the groups that settle in each pass. What remains of a group is always an interval of it."""
-    keys = bounds.keys
-    while bounds.metrics["row_count"]:
-        figures = materialize(
-            lookup_join(values, bounds)
-            .where("value BETWEEN low AND high")
-            .groupBy(*keys, "size")
-            .agg(
-                *named(
-                    kept="count(*)",
-                    mean="avg(value)",
-                    spread=f"stddev_pop(value) * {reach!r}D",
-                    lowest="min(value)",
-                    highest="max(value)",
-                )
-            )
-            .select("*", *named(low="greatest(lowest, mean - spread)", high="least(highest, mean + spread)"))
-            .select("*", *named(settled="lowest = highest OR (low = lowest AND high = highest)"))
-        )
-        yield figures.where("settled").select(*keys, *_RESULT)
-        bounds = make_lookup(figures.where("NOT settled").select(*keys, "size", "low", "high"), keys)
-
-
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    groups = values.groupBy(*keys).agg(F.collect_list("value").alias("values"))
-    figures = StructType.fromDDL("size bigint, kept bigint, mean double, highest double")
-    schema = StructType([groups.schema[key] for key in keys] + figures.fields)
+    large = make_lookup(sizes.where(f"size > {limit}"), keys, unsettled="count(*)")
+
+    small = lookup_join(values, large, "anti") if large.metrics["unsettled"] else values
+    result = _take_steps(small.selectExpr("*", "NULL AS size", "false AS in_core"), keys, reach)
+    while large.metrics["unsettled"]:
+        remaining = lookup_join(values, large).where("value BETWEEN low AND high")
+        marked = lookup_join(remaining, make_lookup(_cores(remaining, keys, limit // 2), keys), "left")
+        marked = marked.selectExpr("*", "(value BETWEEN core_low AND core_high) IS TRUE AS in_core")
+        outcome = make_lookup(_take_steps(marked, keys, reach), keys, unsettled="count_if(NOT settled)")
+        result = result.union(outcome.rows.where("settled"))
+        large = outcome.with_rows(outcome.rows.where("NOT settled").select(*keys, "size", "low", "high"))
+    return result.drop("settled")
+
+
+def _cores(remaining: DataFrame, keys: Sequence[str], tail_size: int) -> DataFrame:
+    """The interval of each group that leaves at most ``tail_size`` values on either side."""
+    band = "floor(4 * (ln(value - low + 1e-300) - ln(high - value + 1e-300))) AS band"
+    from_below = Window.partitionBy(*keys).orderBy("band")
+    from_above = Window.partitionBy(*keys).orderBy(F.desc("band"))
+    return (
+        remaining.groupBy(*keys, F.expr(band))
+        .agg(*named(members="count(*)", lowest="min(value)", highest="max(value)"))
+        .withColumn("depth", F.least(F.sum("members").over(from_below), F.sum("members").over(from_above)))
+        .where(f"depth > {tail_size}")
+        .groupBy(*keys)
+        .agg(*named(core_low="min(lowest)", core_high="max(highest)"))
+    )
+
+
+def _take_steps(marked: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    core = ", ".join(f"{figure}(if(in_core, value, NULL)) AS {figure}" for figure in ("count", "avg", "var_pop", "min", "max"))
+    groups = marked.groupBy(*keys).agg(
+        *named(size="coalesce(max(size), count(*))", tails="collect_list(if(in_core, NULL, value))", core=f"struct({core})")
+    )
+    outcome = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME.items()))
+    schema = StructType(groups.drop("tails", "core").schema.fields + outcome.fields)
     return groups.mapInArrow(partial(_clip_batches, reach=reach), schema)
 
 
 def _clip_batches(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        figures = [_clip(group.values.to_numpy(), reach) for group in batch["values"]]
-        result = batch.drop_columns("values")
-        for name, column in zip(_RESULT, zip(*figures)):
+        groups = zip(batch["tails"], batch["core"].to_pylist())
+        outcomes = [_clip(np.sort(tails.values.to_numpy()), core, reach) for tails, core in groups]
+        result = batch.drop_columns(["tails", "core"])
+        for name, column in zip(_OUTCOME, zip(*outcomes)):
             result = result.append_column(name, pa.array(column))
         yield result
 
 
-def _clip(values: np.ndarray, reach: float) -> tuple[int, int, float, float]:
-    kept = np.sort(values)
-    while kept[0] < kept[-1]:
-        offsets = kept - kept[len(kept) // 2]
-        near = np.abs(offsets - offsets.mean()) <= reach * offsets.std()
-        if near.all():
-            break
-        kept = kept[near]
-    return len(values), len(kept), float(kept.mean()), float(kept[-1])
+def _clip(tails: np.ndarray, core: dict[str, Any], reach: float) -> tuple[int, float, float, float, bool]:
+    """Step until nothing falls out, or until a step cuts into the core and so gives the next pass its bounds."""
+    core_ends = [core["min"], core["max"]] if core["count"] else []
+    while True:
+        ends = [*tails[:1], *tails[-1:], *core_ends]
+        lowest, highest = min(ends), max(ends)
+        count, mean, deviation = _moments(tails, core)
+        low, high = max(lowest, mean - reach * deviation), min(highest, mean + reach * deviation)
+        if lowest == highest or (low, high) == (lowest, highest):
+            return count, mean, lowest, highest, True
+        if any(not low <= end <= high for end in core_ends):
+            return count, mean, low, high, False
+        tails = tails[tails.searchsorted(low) : tails.searchsorted(high, side="right")]
+
+
+def _moments(tails: np.ndarray, core: dict[str, Any]) -> tuple[int, float, float]:
+    """Count, mean and standard deviation. Measuring from a central value keeps nearly equal values exact."""
+    count = len(tails) + core["count"]
+    centre = core["avg"] if core["count"] else tails[len(tails) // 2]
+    shift = (tails - centre).sum() / count
+    squares = np.square(tails - centre - shift).sum() + core["count"] * ((core["var_pop"] or 0.0) + shift**2)
+    return count, centre + shift, np.sqrt(squares / count)

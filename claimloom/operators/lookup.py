@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from claimloom.functions.text import quoted
-from claimloom.session import broadcast_limit, rows_per_task
-from claimloom.workspace import materialize, materialize_measured
+from claimloom.operators.salting import hot_keys, with_every_salt, with_one_salt, with_salt_count
+from claimloom.session import broadcast_limit
+from claimloom.workspace import materialize_measured
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
-_MOST_SALTED_KEYS = 100_000
-_STREAM_SALTS = 16
+_STREAM_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -73,31 +73,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _salted_join(facts: DataFrame, lookup: Lookup, how: str) -> DataFrame:
-    facts, table = _with_salt_counts(facts, lookup)
-    # The input partition spreads even identical rows, and unlike a random salt it is the same on a retry.
-    facts = facts.withColumn("_salt", F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))"))
-    table = table.withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
-    keys = [*lookup.keys, "_salt"]
-    return null_safe_join(facts.drop("_salts"), table.drop("_salts").hint("merge"), keys, how).drop("_salt")
-
-
-def _with_salt_counts(facts: DataFrame, lookup: Lookup) -> list[DataFrame]:
-    """Both sides with ``_salts``, the number of tasks that share the row's key; null stands for one."""
-    sides = [facts, lookup.rows]
     if facts.isStreaming:
-        return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in sides]
-
-    limit = rows_per_task(facts.sparkSession)
-    key_hash = F.xxhash64(*[F.col(quoted(key)).cast("string") for key in lookup.keys])
-    # The limit bounds the broadcast. A key beyond it is joined without a salt, which gives the same rows.
-    hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"int(ceil(count(*) / {limit})) AS _salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_SALTED_KEYS)
-    )
-    return [
-        side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left").drop("_key_hash")
-        for side in sides
-    ]
+        # The keys of a stream cannot be counted beforehand, so all are salted.
+        facts, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup.rows))
+    else:
+        hot = hot_keys(facts, lookup.keys)
+        facts, table = (with_salt_count(side, lookup.keys, hot) for side in (facts, lookup.rows))
+    copies = with_every_salt(table).hint("merge")
+    return null_safe_join(with_one_salt(facts), copies, [*lookup.keys, "_salt"], how).drop("_salt")

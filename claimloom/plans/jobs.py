@@ -10,7 +10,7 @@ from claimloom.jobs import end_to_end, explore, extract, fanout, load, marts, me
 from claimloom.operators.cleaning import clean
 from claimloom.plans.defaults import CANDIDATE_SLICES, EXPECTED_ROWS, TRACKED_SLICE
 from claimloom.sinks import catalog, csv_snapshot, parquet
-from claimloom.sources.tables import read_table, table_path
+from claimloom.sources.tables import read_on_all_cores, read_table, table_path
 from claimloom.workspace import scratch_folder
 
 
@@ -18,6 +18,10 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_records")
 
 
+def _spread_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_on_all_cores(spark, data_dir, "source_records")
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_records")
 
@@ -80,7 +84,7 @@ def raw_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cleaned source as typed Parquet and read it back."""
-    return parquet.write_dataset(clean(_source(spark, data_dir)), scratch_folder(spark, "clean"))
+    return parquet.write_and_read(clean(_spread_source(spark, data_dir)), scratch_folder(spark, "clean"))
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +129,13 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean and write every requested slice in one run."""
     slices = read_table(spark, data_dir, "candidate_slices")
-    return fanout.fan_out_slices(_source(spark, data_dir), slices, scratch_folder(spark, "slices"))
+    return fanout.fan_out_slices(_spread_source(spark, data_dir), slices, scratch_folder(spark, "slices"))
 
 
 def yearly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned source into the multi-year table, and sum the table up by year and state."""
     path = scratch_folder(spark, "warehouse")
-    table = yearly_load.load_years(_source(spark, data_dir), _staged(spark, data_dir), path)
+    table = yearly_load.load_years(_spread_source(spark, data_dir), _staged(spark, data_dir), path)
     return yearly_load.year_state_summary(table)
 
 
@@ -144,7 +148,7 @@ def merge_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned source, and return the records held back for breaking its rules."""
-    source, folder = _source(spark, data_dir), scratch_folder(spark, "screened")
+    source, folder = _spread_source(spark, data_dir), scratch_folder(spark, "screened")
     return quarantine.load_with_quarantine(source, f"{folder}/table", f"{folder}/quarantine").quarantine
 
 

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.operators import cleaning, profiling, sampling, slices
 from claimloom.plans.defaults import CANDIDATE_SLICES, TRACKED_SLICE
 from claimloom.schema import STATE, YEAR
-from claimloom.sources.tables import read_table
+from claimloom.sources.tables import read_on_all_cores, read_table
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_records")
 
 
+def _spread_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_on_all_cores(spark, data_dir, "source_records")
+
+
 def source_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the unfiltered source."""
     return _source(spark, data_dir).selectExpr("count(*) AS total_rows")
@@ -74,17 +78,17 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty values, distinct values and the greatest length of each raw field."""
-    return profiling.profile_columns(_source(spark, data_dir))
+    return profiling.profile_columns(_spread_source(spark, data_dir))
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and measure, values that the source hid against junk that parsing turns into nulls."""
-    return profiling.coercion_loss(_source(spark, data_dir))
+    return profiling.coercion_loss(_spread_source(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the rows that deduplication removes and how many of them only cleaning reveals."""
-    return profiling.duplicate_count(_source(spark, data_dir))
+    return profiling.duplicate_count(_spread_source(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +113,4 @@ def flag_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source typed, standardised, deduplicated and flagged."""
-    return cleaning.clean(_source(spark, data_dir))
+    return cleaning.clean(_spread_source(spark, data_dir))

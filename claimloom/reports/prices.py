@@ -50,7 +50,7 @@ def trimmed_cost_baseline(records: DataFrame, deviations: float = 3.0) -> DataFr
         "kept AS kept_records",
         "size - kept AS dropped_records",
         "mean AS mean_rate",
-        "highest AS max_rate",
+        "high AS max_rate",
     )
 
 

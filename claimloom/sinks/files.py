@@ -1,12 +1,13 @@
 """Small operations on any file system that Spark can write to."""
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent`` that is removed again when the application exits."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
     system, location = _locate(spark, path)

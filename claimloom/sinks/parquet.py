@@ -16,9 +16,14 @@ _WHOLE_WRITE = {
 }
 
 
-def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the data set at ``path`` and return it as read back."""
+def write_dataset(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the data set at ``path``."""
     rows.write.mode("overwrite").options(**_WHOLE_WRITE).partitionBy(*partition_by).parquet(path)
+
+
+def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the data set at ``path`` and return it as read back."""
+    write_dataset(rows, path, partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
@@ -28,4 +33,4 @@ def publish_dataset(spark: SparkSession, clean_path: str, storage_path: str) ->
     if not files.exists(spark, clean_path):
         raise MissingInputError(f"there is no clean data set at {clean_path}; extract and clean it first")
     files.require_apart(spark, clean_path, storage_path)
-    return write_dataset(spark.read.parquet(clean_path), storage_path)
+    return write_and_read(spark.read.parquet(clean_path), storage_path)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimloom.operators.salting import cluster_by
 from claimloom.sinks import files
 from claimloom.sinks.parquet import write_dataset
 
@@ -17,23 +18,30 @@ _FILLING = "filling"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet folder. Its partition values must be whole numbers or text that is safe in a path."""
+    """A plain Parquet folder. Its partition values must be whole numbers or text that is safe in a path.
+
+    A table with many partitions should be ``clustered``: rows are then shuffled by partition before a write,
+    so that not every task makes a small file in every folder.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
+    clustered: bool = False
 
     @classmethod
-    def open(cls, path: str, partition_by: tuple[str, ...], initial: DataFrame) -> "PartitionedTable":
+    def open(
+        cls, path: str, partition_by: tuple[str, ...], initial: DataFrame, clustered: bool = False
+    ) -> "PartitionedTable":
         """The table at ``path``: filled with ``initial`` if it is new, and completed if a rewrite stopped."""
-        table = cls(initial.sparkSession, path.rstrip("/"), initial.schema, partition_by)
+        table = cls(initial.sparkSession, path.rstrip("/"), initial.schema, partition_by, clustered)
         unfinished = files.read_note(table.spark, table._note_path)
         if unfinished not in ("", _FILLING):
             table._publish_staged(json.loads(unfinished))
         elif unfinished or not files.matching(table.spark, f"{table.path}/*"):
             table._note(_FILLING)
-            write_dataset(initial, path, partition_by)
+            write_dataset(table._arranged(initial), path, partition_by)
             table._note("")
         return table
 
@@ -46,7 +54,7 @@ class PartitionedTable:
 
         Repeating the call repairs a stop, so ``rows`` must not come from this table; see :meth:`rewrite`.
         """
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         for partition in emptied:
             write_dataset(rows.drop(*self.partition_by).limit(0), self._folder(self.path, partition))
@@ -81,6 +89,9 @@ class PartitionedTable:
         self.replace(self._read(self._staging_path), emptied)
         self._note("")
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return cluster_by(rows, self.partition_by) if self.clustered else rows
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
 

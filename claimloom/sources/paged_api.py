@@ -38,6 +38,9 @@ _RESPONSES = StructType([field for field in SAVED_PAGES if field.name != "page_i
 _ARROW_RESPONSES = to_arrow_schema(_RESPONSES)
 _BYTES_PER_ARROW_BATCH = 16 * 2**20
 
+# Bodies are large and compress well, and a reader may unpack a whole row group at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.max": 100}
+
 
 def fetch_runs(
     runs: DataFrame, endpoint: Endpoint, pages_path: str, concurrency: int = 8, pages_per_lane: int = 500
@@ -67,7 +70,7 @@ def fetch_runs(
             .selectExpr(f"{next_id}L + monotonically_increasing_id() AS page_id", "*"),
             last_id="max(page_id)",
         )
-        responses.write.mode("append").parquet(pages_path)
+        responses.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(pages_path)
 
         shortest = _saved_since(spark, pages_path, next_id).groupBy("run_id").agg(*named(shortest="min(records)"))
         cursors, found = materialize_measured(

@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table for work that is costly per row. One that is too small to give each core a split is dealt out."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores, table.columns[0]) if 4 * table.rdd.getNumPartitions() <= cores else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that arrive in it."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])

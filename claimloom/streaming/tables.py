@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from claimloom.operators.lookup import Lookup, lookup_join
 from claimloom.sinks import files
-from claimloom.sinks.parquet import SUCCESS_MARKER, write_dataset
+from claimloom.sinks.parquet import SUCCESS_MARKER, write_and_read, write_dataset
 
 DELETED = "_deleted"
 _BATCH = "_batch"
@@ -35,7 +35,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch's rows, and return them as read back."""
-        return write_dataset(rows, f"{self.path}/batch={batch_id}")
+        return write_and_read(rows, f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""

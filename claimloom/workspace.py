@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.errors import JobError
+from claimloom.sinks import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -36,8 +36,8 @@ def local_folder(master: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until the application exits."""
+    return f"{files.temporary_folder(spark, shared_folder(spark))}/{purpose}"
 
 
 def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
