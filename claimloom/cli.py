@@ -120,7 +120,8 @@ def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("load", "--clean", "--output", "--table", "--expected-rows")
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a clean data set, replace the warehouse table with it and check the table."""
-    return load.load_and_validate(spark, args.clean, f"{args.output}/{args.table}", args.table, args.expected_rows).checks
+    storage_path = f"{args.output}/published/{args.table}"
+    return load.load_and_validate(spark, args.clean, storage_path, args.table, args.expected_rows).checks
 
 
 @_command("end-to-end", "--data", "--output", "--table", "--slice")

@@ -14,6 +14,8 @@ from claimloom.workspace import materialize_measured
 GROUP = (YEAR, STATE)
 FOLDERS = (YEAR, "state_folder")
 
+_FAULTY_GROUPS = "count_if(action <> 'kept')"
+
 
 def repair_table(source: DataFrame, initial: DataFrame, table_path: str) -> DataFrame:
     """Make the table, which starts as ``initial`` if it is new, hold exactly the rows of ``source``.
@@ -22,14 +24,14 @@ def repair_table(source: DataFrame, initial: DataFrame, table_path: str) -> Data
     ``action`` and its rows before and after. The job fails if the table still differs afterwards.
     """
     table = PartitionedTable.open(table_path, FOLDERS, _in_folders(initial), clustered=True)
-    plan = make_lookup(_compare_groups(source, table.read()), GROUP, faulty="count_if(action <> 'kept')")
+    plan = make_lookup(_compare_groups(source, table.read()), GROUP, faulty=_FAULTY_GROUPS)
     outcome = plan.rows
 
     if plan.metrics["faulty"]:
         reloaded = lookup_join(source, plan.with_rows(plan.rows.where("action <> 'kept'")), "semi")
         strays = plan.rows.where("action = 'removed'").select(YEAR, folder_token(STATE))
         table.replace(_in_folders(reloaded), emptied=map(tuple, strays.toLocalIterator()))
-        outcome, found = materialize_measured(_compare_groups(source, table.read()), faulty="count_if(action <> 'kept')")
+        outcome, found = materialize_measured(_compare_groups(source, table.read()), faulty=_FAULTY_GROUPS)
         if found["faulty"]:
             raise ReconciliationError(f"{found['faulty']} groups of {table_path} still differ from the extract")
 

@@ -53,8 +53,9 @@ def _forecast_from(series: DataFrame, first_example: int | None, base_year: int)
     if first_example is not None and first_example < base_year:
         examples = series.where(f"{YEAR} < {base_year} AND next_claims IS NOT NULL")
         regression = fit_linear(LinearRegression(solver="normal", regParam=0.01), examples, _FEATURES, _GROWTH)
-        trends = examples.groupBy(DRUG).agg(*named(trend=f"sum({_GROWTH} - {regression}) / (count(*) + {_PRIOR_PAIRS})"))
-        base, growth = lookup_join(base, make_lookup(trends, [DRUG]), "left"), f"{regression} + coalesce(trend, 0)"
+        trend = f"sum({_GROWTH} - {regression}) / (count(*) + {_PRIOR_PAIRS})"
+        base = lookup_join(base, make_lookup(examples.groupBy(DRUG).agg(*named(trend=trend)), [DRUG]), "left")
+        growth = f"{regression} + coalesce(trend, 0)"
     return base.selectExpr(
         NPI, DRUG, f"{YEAR} AS base_year", "claims", "next_claims", f"claims * exp({growth}) AS predicted_claims"
     )

@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 
 # A lone odd value among ten lies exactly three deviations out. Floating-point error must not drop it.
 _TIE_TOLERANCE = 1e-10
+_CORE_FIGURES = ("count", "avg", "var_pop", "min", "max")
 _OUTCOME = {"kept": "bigint", "mean": "double", "low": "double", "high": "double", "settled": "boolean"}
 
 
@@ -69,10 +70,9 @@ def _cores(remaining: DataFrame, keys: Sequence[str], tail_size: int) -> DataFra
 
 
 def _take_steps(marked: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
-    core = ", ".join(f"{figure}(if(in_core, value, NULL)) AS {figure}" for figure in ("count", "avg", "var_pop", "min", "max"))
-    groups = marked.groupBy(*keys).agg(
-        *named(size="coalesce(max(size), count(*))", tails="collect_list(if(in_core, NULL, value))", core=f"struct({core})")
-    )
+    core = ", ".join(f"{figure}(if(in_core, value, NULL)) AS {figure}" for figure in _CORE_FIGURES)
+    tails = "collect_list(if(in_core, NULL, value))"
+    groups = marked.groupBy(*keys).agg(*named(size="nvl(max(size), count(*))", tails=tails, core=f"struct({core})"))
     outcome = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in _OUTCOME.items()))
     schema = StructType(groups.drop("tails", "core").schema.fields + outcome.fields)
     return groups.mapInArrow(partial(_clip_batches, reach=reach), schema)

@@ -1,6 +1,8 @@
 WITH leaders AS (
     SELECT prscrbr_npi, gnrc_name, data_year, first(brnd_name ORDER BY total_claims DESC, brnd_name) AS brand
-    FROM (SELECT prscrbr_npi, gnrc_name, data_year, brnd_name, ${record_totals} FROM (${attributed_claims}) GROUP BY ALL)
+    FROM (
+        SELECT prscrbr_npi, gnrc_name, data_year, brnd_name, ${record_totals} FROM (${attributed_claims}) GROUP BY ALL
+    )
     WHERE brnd_name <> '' AND gnrc_name <> ''
     GROUP BY ALL
 )

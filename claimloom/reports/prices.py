@@ -81,7 +81,8 @@ def peer_cost_benchmark(records: DataFrame) -> DataFrame:
 def unbranded_savings(records: DataFrame) -> DataFrame:
     """Per year and state: branded spending, and what it would be at the national unbranded rate per fill."""
     used = filled(unsuppressed(records), BRAND, DRUG).where(f"{FILLS} > 0 AND {COST} > 0")
-    rates = used.where(f"{BRAND} = {DRUG}").groupBy(DRUG, YEAR).agg(ratio(f"sum({COST})", f"sum({FILLS})").alias("rate"))
+    unbranded = used.where(f"{BRAND} = {DRUG}")
+    rates = unbranded.groupBy(DRUG, YEAR).agg(ratio(f"sum({COST})", f"sum({FILLS})").alias("rate"))
     branded = used.where(f"{BRAND} <> {DRUG}").select(DRUG, YEAR, STATE, FILLS, COST)
     return (
         lookup_join(branded, make_lookup(rates, [DRUG, YEAR]))

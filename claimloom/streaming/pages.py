@@ -58,7 +58,12 @@ def track_run_completion(pages: DataFrame, runs: DataFrame, output_dir: str) ->
         touched = make_lookup(seen.append(batch, batch_id).select("run_id").distinct(), ["run_id"])
         latest = latest_good_pages(lookup_join(seen.read(), touched, "semi"), ["page_size", "fetched_at"])
         entries = follow_runs(latest).selectExpr(
-            "run_id", "pages", "records", "fetched_at AS completed_at", "records = 0 AS is_empty", f"NOT ended AS {DELETED}"
+            "run_id",
+            "pages",
+            "records",
+            "fetched_at AS completed_at",
+            "records = 0 AS is_empty",
+            f"NOT ended AS {DELETED}",
         )
         complete.upsert(entries, batch_id)
 

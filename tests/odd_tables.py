@@ -15,10 +15,10 @@ _IDS = [None, "", "12345", " 0000000001", "0000000001\n", *(f"{number:010d}" for
 _STATES = [None, "", "MD", "MD", "MD", "md", "MD ", "TX", "../a=b"]
 _SPECIALTIES = [None, "", "Internal Medicine", "Internal Medicine", "internal medicine", "Endocrinology", "～", "😀"]
 _SURNAMES = [None, "", "Null", "NA", "\\N", " Ames\t", "ames", "Straße", 'O"Neil, Jr.\\', "two\r\nlines", "x" * 2500]
-_DRUGS = [None, "", " ", "semaglutide", " Semaglutide", "Oxycodone Hcl", "A,b.C", "Éa", "😀", "～", "Zed"]
+_DRUGS = [None, "", " ", "semaglutide", "\u00a0Semaglutide", "Oxycodone Hcl", "A,b.C", "Éa", "😀", "～", "Zed"]
 _NUMBERS = [None, "", " ", "*", "NaN", "inf", "1e25", "1,020", "12d", "12.5", "12.345", "-3", "0", "7"]
 _TWELVES = ["12", " 12 ", "+012", "12.", "12.0", ".12E2"]
-_BAD_BODIES = [None, "", "<html></html>", '{"error": "busy"}', '[{"prscrbr_npi": "1"}, {"pr', "[1]", "[{}, null]", "[]x"]
+_BAD_BODIES = [None, "", "<html>", '{"error": "busy"}', '[{"prscrbr_npi": "1"}, {"pr', "[1]", "[{}, null]", "[]x"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[Record]]) -> Path:

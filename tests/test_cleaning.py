@@ -62,7 +62,7 @@ def test_extreme_exponents_neither_fail_nor_hang(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(WHITE_SPACE + "aZ~!ßŉéǆﬁ​﻿\x00😀", max_size=6), min_size=150, max_size=150))
+@given(st.lists(st.text(WHITE_SPACE + "aZ~!ßŉéǆﬁ\u200b\ufeff\x00😀", max_size=6), min_size=150, max_size=150))
 def test_names_are_stripped_and_upper_cased_as_unicode_defines_it(spark, names):
     standard = rows_of(texts(spark, names).select(standard_name("text")))
     assert standard == [(name.strip().upper(),) for name in names]

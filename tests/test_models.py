@@ -77,7 +77,8 @@ def share_of_best_similarity(records):
     shared, sizes = sets.to_numpy() @ sets.to_numpy().T, sets.to_numpy().sum(axis=1)
     exact = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sets))
 
-    found = local(similar_prescribers(records)).sort_values([NPI, "similarity", "peer_npi"], ascending=[True, False, True])
+    found = local(similar_prescribers(records))
+    found = found.sort_values([NPI, "similarity", "peer_npi"], ascending=[True, False, True])
     own, peer = sets.index.get_indexer(found[NPI]), sets.index.get_indexer(found.peer_npi)
     assert min(*own, *peer) >= 0 and not found.duplicated([NPI, "peer_npi"]).any()
     assert all_positive(found.similarity) and np.array_equal(found.similarity, exact[own, peer])
@@ -198,7 +199,8 @@ def test_segments_cover_odd_rows(odd_records, odd_dir):
         SELECT prscrbr_npi, sum(tot_clms)::BIGINT AS total_claims, count(DISTINCT gnrc_name) AS drugs,
                sum(tot_drug_cst)::DOUBLE / total_claims AS cost_per_claim
         FROM staged_records WHERE {PRICED} AND gnrc_name <> '' GROUP BY 1"""
-    assert_matches_sql(segment_prescribers(odd_records).where("segment BETWEEN 0 AND 7").drop("segment"), odd_dir, expected)
+    segmented = segment_prescribers(odd_records).where("segment BETWEEN 0 AND 7")
+    assert_matches_sql(segmented.drop("segment"), odd_dir, expected)
 
 
 @pytest.mark.parametrize("npi", ["1", "0"])

@@ -84,7 +84,7 @@ def test_percentiles_are_exact(spark, any_size):
     }
     fractions = {"lowest": 0, "p33": 0.33, "median": 0.5, "p95": 0.95, "highest": 1}
     result = exact_percentiles(grouped_values(spark, groups), ["key"], "x", fractions)
-    expected = [(key, len(x), *np.quantile(np.array(x, float), list(fractions.values())).tolist()) for key, x in groups.items()]
+    expected = [(key, len(x), *np.quantile(x, list(fractions.values())).tolist()) for key, x in groups.items()]
     assert rows_of(result.where("key = 'crowded'").select("median")) == [(groups["crowded"][150],)]
     assert_same_rows(result, expected)
 

@@ -18,8 +18,8 @@ def numbers(spark, count=6):
 
 
 def test_csv_snapshot_changes_no_value_and_a_rerun_replaces_it(spark, tmp_path):
-    values = [None, "", " ", "a", "NULL", "\\N", "NaN", "007", '"', '""', "\\", '\\"', ",", "#x", "﻿a", "\x00"]
-    values += ["\n", "\r", "a\r\nb", "a\n", " ", " é😀\t", "x" * 5000]
+    values = [None, "", " ", "a", "NULL", "\\N", "NaN", "007", '"', '""', "\\", '\\"', ",", "#x", "\ufeffa", "\x00"]
+    values += ["\n", "\r", "a\r\nb", "a\n", "\u2028", " é😀\t", "x" * 5000]
     pairs = list(product(values, repeat=2))
     records = spark.createDataFrame(pa.table(list(zip(*pairs)), ["a", "b"]))
     for _ in range(2):

@@ -18,7 +18,8 @@ def folder(request, data_root, odd_dir):
 
 def test_prescriber_reach_is_close_per_year_and_over_all_years(spark, folder):
     prescribers = defaultdict(set)
-    for drug, year, npi in rows_of(read_table(spark, folder, "staged_records").select(DRUG, YEAR, NPI).dropna(subset=NPI)):
+    records = read_table(spark, folder, "staged_records").dropna(subset=NPI)
+    for drug, year, npi in rows_of(records.select(DRUG, YEAR, NPI)):
         prescribers[drug, year].add(npi)
         prescribers[drug, None].add(npi)
 

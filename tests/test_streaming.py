@@ -94,7 +94,8 @@ def test_unusable_responses_are_quarantined_with_their_reason(spark, tmp_path, a
     responses = [page(1, 1, 0, [raw()]), page(2, 1, 0, "["), page(3, 1, 0, None, status=None), page(4, 9, 0, [raw()])]
     assert pages.ingest_pages(arrive(responses * 2, PAGES), frame(spark, [run(1)], RUNS), str(tmp_path)).count() == 1
     quarantine = UpsertTable(spark, str(tmp_path / "quarantine"), PAGES[:].add("reason", "string"), ("page_id",))
-    assert_same_rows(quarantine.read().select("page_id", "reason"), [(2, "bad_body"), (3, "timeout"), (4, "unknown_run")])
+    reasons = quarantine.read().select("page_id", "reason")
+    assert_same_rows(reasons, [(2, "bad_body"), (3, "timeout"), (4, "unknown_run")])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
