@@ -155,8 +155,8 @@ def _load_years(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("screen", "--data", "--output")
 def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the cleaned source, holding back the records that break its rules."""
-    folders = f"{args.output}/table", f"{args.output}/quarantine"
-    return quarantine.load_with_quarantine(*_tables(spark, args, "source_records"), *folders).quarantine
+    (source,) = _tables(spark, args, "source_records")
+    return quarantine.load_with_quarantine(source, f"{args.output}/screened").quarantine
 
 
 @_command("merge", "--data", "--output")
@@ -170,7 +170,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reload the years and states in which a drug's table differs from staged_records."""
     staged, loaded = _tables(spark, args, "staged_records", "loaded_slice")
-    return repair.repair_table(staged.where(F.col(DRUG) == args.drug), loaded, f"{args.output}/table")
+    return repair.repair_table(staged.where(F.col(DRUG) == args.drug), loaded, f"{args.output}/repaired")
 
 
 @_command("refresh", "--data", "--output")

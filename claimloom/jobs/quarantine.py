@@ -1,6 +1,7 @@
 """Load the cleaned source while holding back the records that contradict its own rules."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,8 @@ from pyspark.sql import DataFrame
 from claimloom.errors import ReconciliationError
 from claimloom.operators.cleaning import clean
 from claimloom.operators.rules import with_broken_rules
-from claimloom.sinks import files
 from claimloom.sinks.parquet import write_and_read
-from claimloom.workspace import materialize_measured, run_together
+from claimloom.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +23,21 @@ class ScreenedLoad:
     quarantine: DataFrame
 
 
-def load_with_quarantine(source: DataFrame, table_path: str, quarantine_path: str) -> ScreenedLoad:
-    """Replace the table and the quarantine. The job fails if they do not add up to the cleaned rows."""
-    spark = source.sparkSession
-    files.require_apart(spark, table_path, quarantine_path)
-    judged, cleaned = materialize_measured(with_broken_rules(clean(source)))
+def load_with_quarantine(source: DataFrame, output_dir: str) -> ScreenedLoad:
+    """Replace the table at ``output_dir/verdict=loaded`` and the quarantine at ``output_dir/verdict=held``.
 
-    def store(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-        written = write_and_read(rows, path)
-        return written, written.count()
+    One write makes both, so the source is cleaned once and they always stem from the same run. The job fails if
+    they do not read back as the cleaned rows.
+    """
+    verdict = "if(reasons = '', 'loaded', 'held') AS verdict"
+    judged, cleaned = observed(with_broken_rules(clean(source)).selectExpr("*", verdict))
+    stored = write_and_read(judged, output_dir, ["verdict"])
 
-    (table, passed), (quarantine, held) = run_together(
-        spark,
-        lambda: store(judged.where("reasons = ''").drop("reasons"), table_path),
-        lambda: store(judged.where("reasons <> ''"), quarantine_path),
+    counts = Counter(dict(stored.groupBy("verdict").count().collect()))
+    if counts.total() != cleaned.get["row_count"]:
+        raise ReconciliationError(f"{counts.total()} rows are stored where {cleaned.get['row_count']} were cleaned")
+    log.info("loaded %d rows and held back %d", counts["loaded"], counts["held"])
+    return ScreenedLoad(
+        table=stored.where("verdict = 'loaded'").drop("verdict", "reasons"),
+        quarantine=stored.where("verdict = 'held'").drop("verdict"),
     )
-    if passed + held != cleaned["row_count"]:
-        raise ReconciliationError(f"{passed} loaded and {held} held rows are not the {cleaned['row_count']} cleaned")
-    log.info("loaded %d rows and held back %d", passed, held)
-    return ScreenedLoad(table, quarantine)

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.functions.aggregates import named, visible_totals
 from claimloom.functions.text import WHITE_SPACE
 from claimloom.operators.cleaning import flag_suppressed, normalize
-from claimloom.schema import BRAND, DRUG, NPI, RECORD_KEY
+from claimloom.operators.lookup import lookup_join, make_lookup
+from claimloom.operators.ranking import with_position
+from claimloom.schema import BRAND, CLAIMS, COST, DRUG, NPI, RECORD_KEY, SUPPRESSED, YEAR
 
 PRECEDENCE = ("published_at", "revision_id")
 
@@ -35,3 +38,40 @@ def latest_revisions(accepted: DataFrame) -> DataFrame:
     others = [column for column in accepted.columns if column not in (*RECORD_KEY, *PRECEDENCE)]
     latest = F.expr(f"max(struct({', '.join([*PRECEDENCE, *others])})) AS latest")
     return accepted.groupBy(*RECORD_KEY).agg(latest).selectExpr(*RECORD_KEY, "latest.*")
+
+
+def revision_impact(loaded: DataFrame, revisions: DataFrame) -> DataFrame:
+    """A dry run of the merge. Per year and drug: keys it would add, replace and withdraw, and the change in totals."""
+    figures = (*RECORD_KEY, CLAIMS, COST, SUPPRESSED)
+    winners = latest_revisions(accepted_revisions(revisions).select(*figures, *PRECEDENCE, "withdrawn"))
+    revised = make_lookup(winners.drop(*PRECEDENCE), RECORD_KEY)
+    replaced = lookup_join(loaded.select(*figures), revised, "semi").groupBy(*RECORD_KEY)
+    is_counted = "NOT withdrawn AND NOT is_suppressed"
+    return (
+        revised.rows.join(replaced.agg(*named(is_loaded="true"), *visible_totals()), list(RECORD_KEY), "left")
+        .where("is_loaded OR NOT withdrawn")
+        .groupBy(YEAR, DRUG)
+        .agg(
+            *named(
+                keys_added="count_if(is_loaded IS NULL)",
+                keys_replaced="count_if(is_loaded AND NOT withdrawn)",
+                keys_withdrawn="count_if(withdrawn)",
+                claims_change=f"sum(if({is_counted}, {CLAIMS}, 0) - nvl(total_claims, 0))",
+                cost_change=f"cast(sum(if({is_counted}, nvl({COST}, 0), 0) - nvl(total_cost, 0)) AS decimal(28,2))",
+            )
+        )
+    )
+
+
+def revision_timeline(revisions: DataFrame) -> DataFrame:
+    """Each accepted revision once, with the time at which, and the revision by which, it was superseded.
+
+    The version of a record that held at any past moment is then one filter away. Successors are found by
+    position in one overall order, since a window would put all revisions of a key into one task.
+    """
+    versions = accepted_revisions(revisions).select(*RECORD_KEY, *PRECEDENCE, "withdrawn").distinct()
+    ordered = with_position(versions, [F.asc(column) for column in (*RECORD_KEY, *PRECEDENCE)])
+    successors = ordered.selectExpr(
+        *RECORD_KEY, "position - 1 AS position", "published_at AS superseded_at", "revision_id AS superseded_by"
+    )
+    return ordered.join(successors, [*RECORD_KEY, "position"], "left").drop("position")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom import schema
 from claimloom.functions.aggregates import named
-from claimloom.operators.cleaning import clean, standardize_names
+from claimloom.operators.cleaning import clean, coerce_measures, standardize_names
 from claimloom.operators.filters import filled
 from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.schema import BRAND, DRUG, MEASURES, NPI, RECORD_FIELDS, RECORD_KEY, TOTAL_FIELDS
@@ -22,6 +22,15 @@ RULES = {
     "senior_over_total": [f"ge65_{total} > {total}" for total in TOTAL_FIELDS],
 }
 
+# Each measure for age 65+, and the flag that says when it is hidden.
+_FLAG_OF = {
+    schema.SENIOR_CLAIMS: schema.SENIOR_FLAG,
+    schema.SENIOR_FILLS: schema.SENIOR_FLAG,
+    schema.SENIOR_COST: schema.SENIOR_FLAG,
+    schema.SENIOR_DAYS: schema.SENIOR_FLAG,
+    schema.SENIOR_PATIENTS: schema.SENIOR_PATIENT_FLAG,
+}
+
 
 def with_broken_rules(records: DataFrame) -> DataFrame:
     """Add ``reasons``, the names of the rules that a record breaks, joined by commas; empty if none."""
@@ -29,6 +38,30 @@ def with_broken_rules(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", f"concat_ws(',', {broken}) AS reasons")
 
 
+def flag_agreement(source: DataFrame) -> DataFrame:
+    """Per year and measure for age 65+: how often a flag and a missing value come together, and how often not.
+
+    A value that is missing without a flag was lost rather than hidden. One that is there despite a flag may be a
+    small count that should not have been published.
+    """
+    cases = ", ".join(
+        f"'{measure}', ({flag} IN ('*', '#')) IS TRUE, {measure} IS NULL" for measure, flag in _FLAG_OF.items()
+    )
+    return (
+        coerce_measures(source)
+        .selectExpr(schema.YEAR, f"stack({len(_FLAG_OF)}, {cases}) AS (column_name, flagged, missing)")
+        .groupBy(schema.YEAR, "column_name")
+        .agg(
+            *named(
+                shown="count_if(NOT flagged AND NOT missing)",
+                hidden="count_if(flagged AND missing)",
+                missing_without_flag="count_if(NOT flagged AND missing)",
+                shown_despite_flag="count_if(flagged AND NOT missing)",
+            )
+        )
+    )
+
+
 def grain_violations(source: DataFrame) -> DataFrame:
     """The record keys that still have several rows after cleaning, and the columns in which these differ."""
     keyed = filled(standardize_names(source, [BRAND, DRUG]), NPI, BRAND, DRUG)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.jobs.repair import repair_table
-from claimloom.operators import page_audits, reconcile, rules
+from claimloom.operators import page_audits, reconcile, revisions, rules
 from claimloom.plans.defaults import TRACKED_DRUG
 from claimloom.schema import DRUG
 from claimloom.sources.tables import read_table
@@ -59,3 +59,18 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_loaded_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair a copy of the loaded table by reloading only the years and states that differ."""
     return repair_table(*_extract_and_load(spark, data_dir), scratch_folder(spark, "warehouse"))
+
+
+def suppression_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the source's suppression flags agree with the values that are missing."""
+    return rules.flag_agreement(read_table(spark, data_dir, "source_records"))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the revisions would do to each drug's keys, claims and cost, without merging them."""
+    return revisions.revision_impact(*_tables(spark, data_dir, "staged_records", "record_revisions"))
+
+
+def revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each revision was its record's current version."""
+    return revisions.revision_timeline(read_table(spark, data_dir, "record_revisions"))

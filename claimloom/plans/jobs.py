@@ -149,7 +149,7 @@ def merge_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned source, and return the records held back for breaking its rules."""
     source, folder = _spread_source(spark, data_dir), scratch_folder(spark, "screened")
-    return quarantine.load_with_quarantine(source, f"{folder}/table", f"{folder}/quarantine").quarantine
+    return quarantine.load_with_quarantine(source, folder).quarantine
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:

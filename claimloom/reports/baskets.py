@@ -21,20 +21,25 @@ DRUGS_PER_TASK = 256
 def _baskets(records: DataFrame) -> tuple[DataFrame, int]:
     """Every drug of every basket as the start of a set, and the number of baskets.
 
-    A row has ``drug_1``, the basket's sorted ``drugs``, and ``taken``, the number of them up to that drug.
+    A row has ``drug_1``, the basket's sorted ``drugs``, and ``taken``, the number of them up to that drug. Equal
+    baskets are worked on once, with their number of ``copies``.
     """
     grouped = filled(records, NPI, DRUG).groupBy(NPI, YEAR).agg(*named(drugs=f"sort_array(collect_set({DRUG}))"))
-    baskets, found = materialize_measured(grouped.select("drugs"), largest="max(size(drugs))")
+    baskets, found = materialize_measured(
+        grouped.groupBy("drugs").agg(*named(copies="count(*)")),
+        baskets="coalesce(sum(copies), 0)",
+        largest="coalesce(max(size(drugs)), 0)",
+    )
 
     def starts(rows: DataFrame) -> DataFrame:
-        return _extend(rows.selectExpr("drugs", "0 AS taken"), "drug_1")
+        return _extend(rows.selectExpr("*", "0 AS taken"), "drug_1")
 
-    if (found["largest"] or 0) <= DRUGS_PER_TASK:
-        return starts(baskets), found["row_count"]
+    if found["largest"] <= DRUGS_PER_TASK:
+        return starts(baskets), found["baskets"]
     # The work on a basket grows faster than its size, so the starts of a large one are dealt out to all tasks.
     is_large = F.expr(f"size(drugs) > {DRUGS_PER_TASK}")
     dealt_out = starts(baskets.where(is_large)).repartition(records.sparkSession.sparkContext.defaultParallelism)
-    return starts(baskets.where(~is_large)).union(dealt_out), found["row_count"]
+    return starts(baskets.where(~is_large)).union(dealt_out), found["baskets"]
 
 
 def _extend(sets: DataFrame, column: str) -> DataFrame:
@@ -48,7 +53,7 @@ def _extend(sets: DataFrame, column: str) -> DataFrame:
 
 
 def _count_sets(sets: DataFrame, columns: list[str]) -> DataFrame:
-    return sets.groupBy(*columns).agg(*named(baskets="count(*)"))
+    return sets.groupBy(*columns).agg(*named(baskets="sum(copies)"))
 
 
 def co_prescribed_drugs(records: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def frequent_drug_sets(
         if frequent:
             sets = _extend(lookup_join(sets, frequent[-1], "semi"), columns[size - 1])
             without_first = frequent[-1].renamed(dict(zip(columns, columns[1:])))
-            candidates = lookup_join(sets.select(*columns[:size]), without_first, "semi")
+            candidates = lookup_join(sets.select(*columns[:size], "copies"), without_first, "semi")
         else:
             candidates = sets
         counted = _count_sets(candidates, columns[:size]).where(f"baskets >= {needed}")

@@ -20,10 +20,12 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER, None) or local_folder(context.master))
-    return context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get(SHARED_FOLDER, None)
+    current = context.getCheckpointDir()
+    if current is None or (configured and not current.startswith(files.qualified(spark, configured))):
+        context.setCheckpointDir(configured or local_folder(context.master))
+        return context.getCheckpointDir()
+    return current
 
 
 def local_folder(master: str) -> str:

@@ -36,9 +36,9 @@ def api(monkeypatch):
         (["end-to-end", "--table", "from_cli", *SLICE], "published/drugx", 2),
         (["fan-out"], "slices/slice_id=7", 2),
         (["load-years"], "table", 3),
-        (["screen"], "quarantine", 1),
+        (["screen"], "screened/verdict=held", 1),
         (["merge"], "table", 2),
-        (["repair", "--drug", "DRUGX"], "table", 1),
+        (["repair", "--drug", "DRUGX"], "repaired", 1),
         (["refresh"], "charts", 3),
         (["stream", "revision-monitor"], "revision-monitor/weekly/changes", 7),
     ],

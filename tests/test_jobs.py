@@ -176,15 +176,14 @@ def test_merge_counts_its_changes_survives_a_stop_and_is_idle_the_second_time(sp
 
 
 def test_quarantine_load_splits_the_cleaned_rows_and_notices_a_loss(source, tmp_path, monkeypatch):
-    paths = str(tmp_path / "table"), str(tmp_path / "held")
     for _ in range(2):
-        result = quarantine.load_with_quarantine(source, *paths)
+        result = quarantine.load_with_quarantine(source, str(tmp_path))
     assert (result.table.columns, result.table.count()) == (CLEAN_RECORDS.names, 3)
     assert rows_of(result.quarantine.select(NPI, "reasons")) == [("2", "bad_npi")]
 
-    monkeypatch.setattr(quarantine, "write_and_read", lambda rows, path: write_and_read(rows.limit(2), path))
+    monkeypatch.setattr(quarantine, "write_and_read", lambda *args: write_and_read(*args).where("NOT is_suppressed"))
     with pytest.raises(ReconciliationError):
-        quarantine.load_with_quarantine(source, *paths)
+        quarantine.load_with_quarantine(source, str(tmp_path))
 
 
 def test_repair_writes_only_faulty_groups_and_nothing_the_second_time(spark, tmp_path):
