@@ -9,7 +9,6 @@ from claimloom.functions.text import quoted
 _ANY_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _PLAIN_COUNT = r"\A\d{1,18}\z"
 _PLAIN_AMOUNT = r"\A\d{1,15}+(?:\.\d*+)?\z"
-BLANK = r"\A\s*+\z"
 
 # Doubles this close, relatively, differ by floating-point error only.
 _TIE_TOLERANCE = 1e-14

@@ -95,7 +95,8 @@ def _clip(tails: np.ndarray, core: dict[str, Any], reach: float) -> tuple[int, f
         ends = [*tails[:1], *tails[-1:], *core_ends]
         lowest, highest = min(ends), max(ends)
         count, mean, deviation = _moments(tails, core)
-        low, high = max(lowest, mean - reach * deviation), min(highest, mean + reach * deviation)
+        distance = reach * deviation + 4 * np.spacing(abs(mean))
+        low, high = max(lowest, mean - distance), min(highest, mean + distance)
         if lowest == highest or (low, high) == (lowest, highest):
             return count, mean, lowest, highest, True
         if any(not low <= end <= high for end in core_ends):

@@ -1,8 +1,8 @@
 """Exact percentiles per group, for groups of any size.
 
-Spark's ``percentile`` gathers a group's values in one task. Here they are never gathered or even shuffled:
-a histogram per group shows which *cells* of values hold the wanted ranks, and only those cells are split
-further, until each holds one value. Two passes are enough unless a cell is too large for one task.
+Spark's ``percentile`` gathers a group's values in one task. Here a histogram per group shows which
+*cells* of values hold the wanted ranks, and only those cells are split further, until each holds one value.
+Only counts are shuffled. Two passes are enough unless a cell is too large for one task.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +14,8 @@ from claimloom.functions.aggregates import named
 from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.session import rows_per_task
 
-_BANDS_PER_LOG_UNIT = 16
-_PARTS_PER_CELL = 1024
+_BANDS_PER_LOG_UNIT = 64
+_PARTS_PER_CELL = 256
 
 
 def exact_percentiles(

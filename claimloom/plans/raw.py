@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import cleaning, profiling, sampling, slices
 from claimloom.plans.defaults import CANDIDATE_SLICES, TRACKED_SLICE
+from claimloom.reports import totals
 from claimloom.schema import STATE, YEAR
 from claimloom.sources.tables import read_on_all_cores, read_table
 
@@ -114,3 +115,8 @@ def flag_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source typed, standardised, deduplicated and flagged."""
     return cleaning.clean(_spread_source(spark, data_dir))
+
+
+def tracked_drug_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states that spend most on the tracked drug, straight from the raw source."""
+    return totals.top_states_by_cost(cleaning.clean(slice_filter(spark, data_dir)))

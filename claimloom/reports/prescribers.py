@@ -121,21 +121,22 @@ def prescriber_concentration(records: DataFrame) -> DataFrame:
 
 def prescriber_retention(records: DataFrame) -> DataFrame:
     """Per drug and year: prescribers who continue, come back, start and lapse since the year before."""
-    used_now = f"array_contains(years, {YEAR})"
-    used_before = f"array_contains(years, {YEAR} - 1)"
+    reported = years_with_predecessor(records)
+    usage = ", ".join(f"struct({year}, max({YEAR} = {year}), max({YEAR} = {year - 1}))" for year in reported)
+    yearly_usage = f"cast(array({usage}) AS array<struct<{YEAR}: int, now: boolean, before: boolean>>)"
     return (
         filled(records, NPI, DRUG)
         .groupBy(DRUG, NPI)
-        .agg(*named(years=f"collect_set({YEAR})"))
-        .withColumn(YEAR, F.explode(F.lit(years_with_predecessor(records)).cast("array<int>")))
-        .where(f"{used_now} OR {used_before}")
+        .agg(*named(first_year=f"min({YEAR})", usage=yearly_usage))
+        .selectExpr(DRUG, "first_year", "inline(usage)")
+        .where("now OR before")
         .groupBy(DRUG, YEAR)
         .agg(
             *named(
-                continuing=f"count_if({used_now} AND {used_before})",
-                won_back=f"count_if(NOT {used_before} AND array_min(years) < {YEAR})",
-                first_time=f"count_if(array_min(years) = {YEAR})",
-                lapsed=f"count_if(NOT {used_now})",
+                continuing="count_if(now AND before)",
+                won_back=f"count_if(NOT before AND first_year < {YEAR})",
+                first_time=f"count_if(first_year = {YEAR})",
+                lapsed="count_if(NOT now)",
             )
         )
     )

@@ -19,6 +19,7 @@ from claimloom.models.segments import TRAITS, segment_prescribers
 from claimloom.models.similarity import similar_prescribers
 from claimloom.models.specialty import classify_specialties
 from claimloom.plans.defaults import TRACKED_DRUG
+from claimloom.plans.sql import statement
 from claimloom.schema import BRAND, CLAIMS, COST, DRUG, NPI, PATIENTS, PRODUCT_YEAR, SENIOR_CLAIMS, SPECIALTY, YEAR
 from claimloom.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -107,11 +108,7 @@ def test_cost_model_beats_the_products_average_on_held_out_prescribers(staged_re
 
 def test_cost_model_covers_odd_rows_and_never_sees_held_out_costs(odd_records, odd_dir):
     predicted = predict_costs(odd_records)
-    expected = """
-        SELECT prscrbr_npi, brnd_name, gnrc_name, data_year, tot_clms, tot_drug_cst,
-               coalesce(prscrbr_npi[-1] IN ('0', '5'), false) AS held_out
-        FROM staged_records WHERE NOT is_suppressed AND tot_clms > 0"""
-    assert_matches_sql(predicted.drop("predicted_cost"), odd_dir, expected)
+    assert_matches_sql(predicted.drop("predicted_cost"), odd_dir, statement("costable_records"))
     assert all_positive(local(predicted).predicted_cost)
 
     altered = odd_records.withColumn(COST, F.when(held_out(), 5).otherwise(F.col(COST)))
@@ -127,13 +124,7 @@ def test_forecast_beats_repeating_the_last_year(staged_records):
 
 def test_forecast_covers_odd_rows_and_never_sees_the_future(odd_records, odd_dir):
     forecasts = forecast_claims(odd_records)
-    expected = """
-        SELECT prscrbr_npi, gnrc_name, data_year AS base_year, sum(tot_clms)::BIGINT AS claims,
-               max(claims) OVER (PARTITION BY prscrbr_npi, gnrc_name ORDER BY data_year
-                                 RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS next_claims
-        FROM staged_records WHERE NOT is_suppressed AND tot_clms > 0 AND prscrbr_npi <> '' AND gnrc_name <> ''
-        GROUP BY 1, 2, 3 QUALIFY base_year >= 2020"""
-    assert_matches_sql(forecasts.drop("predicted_claims"), odd_dir, expected)
+    assert_matches_sql(forecasts.drop("predicted_claims"), odd_dir, statement("claims_of_base_years"))
     assert all_positive(local(forecasts).predicted_claims)
 
     altered = forecast_claims(odd_records.where(f"{YEAR} < 2021 OR tot_clms > 50"))
@@ -149,14 +140,7 @@ def test_adopters_are_ranked_above_the_others(staged_records):
 
 def test_adoption_covers_odd_rows_and_never_sees_the_future(odd_records, odd_dir):
     chances = predict_adoption(odd_records, TRACKED_DRUG)
-    expected = """
-        SELECT prscrbr_npi, data_year AS base_year,
-               if(data_year = 2021, NULL, prscrbr_npi IN (
-                   SELECT prscrbr_npi FROM staged_records
-                   WHERE data_year = 2021 AND gnrc_name = 'SEMAGLUTIDE' AND prscrbr_npi <> '')) AS adopted
-        FROM staged_records WHERE prscrbr_npi <> '' AND data_year >= 2020
-        GROUP BY 1, 2 HAVING count(*) FILTER (gnrc_name = 'SEMAGLUTIDE') = 0"""
-    assert_matches_sql(chances.drop("probability"), odd_dir, expected)
+    assert_matches_sql(chances.drop("probability"), odd_dir, statement("adoption_outcomes"))
     assert local(chances).probability.between(0, 1).all()
 
     altered = predict_adoption(odd_records.where(f"{YEAR} < 2021 OR gnrc_name = 'ZED'"), TRACKED_DRUG)
@@ -173,11 +157,7 @@ def test_specialties_of_held_out_prescribers_beat_the_commonest_label(staged_rec
 
 def test_specialties_cover_odd_rows_and_never_see_held_out_labels(odd_records, odd_dir):
     predicted = classify_specialties(odd_records)
-    expected = """
-        SELECT prscrbr_npi, first(prscrbr_type ORDER BY n DESC, prscrbr_type) FILTER (prscrbr_type <> '') AS stated_type
-        FROM (SELECT prscrbr_npi, prscrbr_type, count(*) AS n FROM staged_records WHERE prscrbr_npi <> '' GROUP BY ALL)
-        GROUP BY ALL"""
-    assert_matches_sql(predicted.select(NPI, "stated_type"), odd_dir, expected)
+    assert_matches_sql(predicted.drop("predicted_type"), odd_dir, statement("stated_specialties"))
 
     altered = odd_records.withColumn(SPECIALTY, F.when(held_out(), "Secret").otherwise(F.col(SPECIALTY)))
     assert_same_rows(classify_specialties(altered).drop("stated_type"), predicted.drop("stated_type"))
@@ -195,12 +175,8 @@ def test_segments_are_all_used_tight_and_settled(staged_records):
 
 
 def test_segments_cover_odd_rows(odd_records, odd_dir):
-    expected = f"""
-        SELECT prscrbr_npi, sum(tot_clms)::BIGINT AS total_claims, count(DISTINCT gnrc_name) AS drugs,
-               sum(tot_drug_cst)::DOUBLE / total_claims AS cost_per_claim
-        FROM staged_records WHERE {PRICED} AND gnrc_name <> '' GROUP BY 1"""
     segmented = segment_prescribers(odd_records).where("segment BETWEEN 0 AND 7")
-    assert_matches_sql(segmented.drop("segment"), odd_dir, expected)
+    assert_matches_sql(segmented.drop("segment"), odd_dir, statement("prescriber_traits"))
 
 
 @pytest.mark.parametrize("npi", ["1", "0"])

@@ -111,9 +111,10 @@ def test_clipping_goes_on_until_nothing_falls_out(spark, configure, rows_per_tas
 
 def test_floating_point_error_trims_no_record(spark, any_size):
     equal_rates = [staged(brand="EQUAL", claims=1, cost=0.1)] * 30 + [staged(brand="EQUAL", claims=3, cost=0.3)]
-    on_the_line = [staged(brand=f"LINE {n}", claims=7, cost=cost) for n in range(1, 30) for cost in [n / 10] * 9 + [99]]
+    costs = [(n / 10, 99) for n in range(1, 30)] + [(n * 1e7, n * 1e7 + 0.01) for n in range(1, 31)]
+    on_the_line = [staged(brand=str(usual), claims=7, cost=c) for usual, odd in costs for c in [usual] * 9 + [odd]]
     baselines = trimmed_cost_baseline(frame(spark, equal_rates + on_the_line))
-    assert rows_of(baselines.agg(F.count("*"), F.sum("dropped_records"))) == [(30, 0)]
+    assert rows_of(baselines.agg(F.count("*"), F.sum("dropped_records"))) == [(60, 0)]
 
 
 @pytest.mark.parametrize("rows_per_task", [40, 100_000])
