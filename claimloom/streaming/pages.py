@@ -34,7 +34,7 @@ def ingest_pages(pages: DataFrame, runs: DataFrame, output_dir: str) -> DataFram
     )
 
     records = AppendTable(spark, f"{output_dir}/records", cleaned.schema)
-    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", unusable.schema, ("page_id",))
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["page_id"], unusable.schema)
     catch_up(
         output_dir,
         Flow("records", first_arrivals(cleaned), records.append),
@@ -52,7 +52,7 @@ def track_run_completion(pages: DataFrame, runs: DataFrame, output_dir: str) ->
     spark = pages.sparkSession
     lengths = page_lengths(lookup_join(pages.where("http_status = 200"), run_lookup(runs, "page_size")))
     seen = AppendTable(spark, f"{output_dir}/page_lengths", lengths.schema)
-    complete = UpsertTable(spark, f"{output_dir}/complete_runs", StructType.fromDDL(_COMPLETE_RUNS), ("run_id",))
+    complete = UpsertTable(spark, f"{output_dir}/complete_runs", ["run_id"], StructType.fromDDL(_COMPLETE_RUNS))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         touched = make_lookup(seen.append(batch, batch_id).select("run_id").distinct(), ["run_id"])
@@ -85,6 +85,6 @@ def watch_fetch_health(pages: DataFrame, output_dir: str) -> DataFrame:
             records="coalesce(records, 0L)",
         ),
     )
-    hourly = UpsertTable(pages.sparkSession, f"{output_dir}/hourly", increments.schema, ("window_start",))
+    hourly = UpsertTable(pages.sparkSession, f"{output_dir}/hourly", ["window_start"], increments.schema)
     catch_up(output_dir, Flow("hourly", increments, partial(add_to_totals, hourly)))
     return hourly.read()

@@ -34,8 +34,8 @@ def upsert_revisions(revisions: DataFrame, output_dir: str) -> DataFrame:
     )
     rejected = rejected_revisions(revisions)
 
-    current = UpsertTable(spark, f"{output_dir}/current", changes.drop(DELETED).schema, RECORD_KEY)
-    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", rejected.schema, ("revision_id",))
+    current = UpsertTable(spark, f"{output_dir}/current", RECORD_KEY, changes.drop(DELETED).schema)
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["revision_id"], rejected.schema)
     catch_up(
         output_dir,
         Flow("current", changes, current.upsert),
@@ -55,8 +55,8 @@ def track_cost_by_state(revisions: DataFrame, loaded: DataFrame, output_dir: str
     figures = (*RECORD_KEY, STATE, CLAIMS, COST, SUPPRESSED)
     loaded = unsuppressed(loaded).select(*figures)
     winners = latest_revisions(accepted_revisions(revisions).select(*figures, *PRECEDENCE, "withdrawn"))
-    applied = UpsertTable(spark, f"{output_dir}/applied", winners.schema, RECORD_KEY)
-    totals = UpsertTable(spark, f"{output_dir}/totals", _contributions(loaded, 1).schema, (YEAR, STATE))
+    applied = UpsertTable(spark, f"{output_dir}/applied", RECORD_KEY, winners.schema)
+    totals = UpsertTable(spark, f"{output_dir}/totals", [YEAR, STATE], _contributions(loaded, 1).schema)
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
         revised = make_lookup(batch, RECORD_KEY)
@@ -112,7 +112,7 @@ def monitor_revisions(revisions: DataFrame, output_dir: str) -> DataFrame:
             late="bigint(is_late)",
         ),
     )
-    weekly = UpsertTable(revisions.sparkSession, f"{output_dir}/weekly", increments.schema, ("window_start", STATE))
+    weekly = UpsertTable(revisions.sparkSession, f"{output_dir}/weekly", ["window_start", STATE], increments.schema)
     catch_up(output_dir, Flow("weekly", increments, partial(add_to_totals, weekly)))
     return weekly.read()
 

@@ -1,11 +1,13 @@
 """Running streams until they have caught up."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.session import session_settings
+
 # No late row may be dropped, so state cannot expire. RocksDB keeps it on disk and checkpoints only changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,6 +16,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,10 @@ def catch_up(output_dir: str, *flows: Flow) -> None:
     Call it on a schedule to keep tables current. Each call reads the lookup tables afresh, which a query that
     never stops would not.
     """
-    queries = []
+    spark, queries = flows[0].stream.sparkSession, []
     try:
-        with _state_on_disk(flows[0].stream.sparkSession):
+        # A query copies the session's settings as it starts. Those that the caller has made are respected.
+        with _STARTING, session_settings(spark, _unset_state_settings(spark)):
             for flow in flows:
                 writer = flow.stream.writeStream.outputMode("update").foreachBatch(flow.write_batch)
                 checkpoint = f"{output_dir}/checkpoints/{flow.name}"
@@ -45,14 +49,5 @@ def catch_up(output_dir: str, *flows: Flow) -> None:
             query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves unset. A query copies them when it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _unset_state_settings(spark: SparkSession) -> dict[str, str]:
+    return {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}

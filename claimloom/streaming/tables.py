@@ -2,9 +2,12 @@
 
 Each micro-batch has a folder of its own, which counts only once it is complete. A batch that is replayed
 after a stop writes the same folder again, so nothing is lost or doubled and readers never see half a batch.
+
+A table needs its ``schema`` only to be readable before its first batch.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,12 +20,7 @@ from claimloom.sinks.parquet import SUCCESS_MARKER, write_and_read, write_datase
 
 DELETED = "_deleted"
 _BATCH = "_batch"
-
-
-def _complete_batches(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
-    markers = files.matching(spark, f"{root}/batch=*/{SUCCESS_MARKER}")
-    ids = sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
-    return {batch: f"{root}/batch={batch}" for batch in ids if before is None or batch < before}
+_BOOKKEEPING = [StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())]
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,7 @@ class AppendTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
+    schema: StructType | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch's rows, and return them as read back."""
@@ -39,7 +37,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return self.spark.read.schema(self.schema).parquet(*_complete_batches(self.spark, self.path).values())
+        return _read_folders(self.spark, list(_complete_batches(self.spark, self.path).values()), self.schema)
 
 
 @dataclass(frozen=True)
@@ -52,8 +50,8 @@ class UpsertTable:
 
     spark: SparkSession
     path: str
-    schema: StructType
-    keys: tuple[str, ...]
+    keys: Sequence[str]
+    schema: StructType | None = None
     compact_every: int = 50
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -65,14 +63,13 @@ class UpsertTable:
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
         """The table as it is now or was ``before`` a micro-batch: all of it, or ``only`` some keys."""
         folders = self._folders(before)
-        stored = StructType([*self.schema.fields, StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())])
-        rows = self.spark.read.schema(stored).parquet(*folders)
+        rows = _read_folders(self.spark, folders, self.schema and StructType(self.schema.fields + _BOOKKEEPING))
         if only is not None:
             rows = lookup_join(rows, only, "semi")
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
             rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.schema.names)
+        return rows.where(f"NOT {DELETED}").drop(DELETED, _BATCH, "_age")
 
     def is_new(self) -> bool:
         """Whether no batch has been written yet."""
@@ -87,4 +84,15 @@ class UpsertTable:
         return [snapshots[newest], *(folder for batch, folder in changes.items() if batch > newest)]
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        write_dataset(rows.selectExpr("*", f"{batch_id}L AS {_BATCH}"), f"{self.path}/{kind}/batch={batch_id}")
+        marked = rows if DELETED in rows.columns else rows.selectExpr("*", f"false AS {DELETED}")
+        write_dataset(marked.selectExpr("*", f"{batch_id}L AS {_BATCH}"), f"{self.path}/{kind}/batch={batch_id}")
+
+
+def _complete_batches(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    markers = files.matching(spark, f"{root}/batch=*/{SUCCESS_MARKER}")
+    ids = sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
+    return {batch: f"{root}/batch={batch}" for batch in ids if before is None or batch < before}
+
+
+def _read_folders(spark: SparkSession, folders: list[str], schema: StructType | None) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*folders)

@@ -23,8 +23,7 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows as tuples of plain values."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
@@ -36,15 +35,19 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert not differing and len(left) == len(right), f"{len(left)} rows against {len(right)}: {differing[:2]}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table | DataFrame, data_dir: str | Path, sql: str) -> None:
     """The same column names, column types and rows as the SQL gives over the folder's tables."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    result = actual.toArrow()
+    result = _as_arrow(actual)
     assert _columns(result) == _columns(expected), f"{_columns(result)} against {_columns(expected)}"
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

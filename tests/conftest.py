@@ -1,14 +1,18 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from claimloom.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, session_settings
 from claimloom.sources.tables import read_table
 from tests.odd_tables import odd_tables, write_tables
 
+# Small tables then take the paths meant for large ones: no broadcasts, and hot groups everywhere.
+NOTHING_IS_SMALL = {BROADCAST_BYTES: 0, ROWS_PER_TASK: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -17,6 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Most of a test's time goes into compiling generated code, so that is kept and shared.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -29,26 +36,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    previous: dict[str, str | None] = {}
-
-    def change(key: str, value: object) -> None:
-        previous.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def nothing_is_small(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the paths meant for large ones: no broadcasts, and hot groups everywhere."""
-    configure(BROADCAST_BYTES, 0)
-    configure(ROWS_PER_TASK, 4)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, NOTHING_IS_SMALL):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

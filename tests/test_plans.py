@@ -1,38 +1,59 @@
 """Every named plan against its SQL statement: on the usual tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimloom.errors import EmptyExtractError
 from claimloom.plans.catalog import named_plans
 from claimloom.plans.sql import has_statement, statement
+from claimloom.session import session_settings
 from tests.compare import assert_matches_sql
+from tests.conftest import NOTHING_IS_SMALL
 
 PLANS = named_plans()
 STATED = [name for name in PLANS if has_statement(name)]
 NEED_RECORDS = ["require_non_empty", "extract_clean_job", "end_to_end_job"]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, statement(name))
+def run_selected(request, spark, folder):
+    """Futures of the plans whose tests use the calling fixture. They run side by side, as each is mostly waiting."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda plan: plan(spark, folder).toArrow(), PLANS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def usual_results(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with session_settings(spark, NOTHING_IS_SMALL | {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_its_sql_on_odd_rows_when_nothing_is_small(spark, odd_dir, nothing_is_small, configure, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(PLANS[name](spark, odd_dir), odd_dir, statement(name))
+def test_matches_its_sql(usual_results, data_dir, name):
+    assert_matches_sql(usual_results[name].result(), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if name not in NEED_RECORDS])
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    result = PLANS[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, empty_dir, statement(name))
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("name", STATED)
+def test_matches_its_sql_on_odd_rows_when_nothing_is_small(odd_results, odd_dir, name):
+    assert_matches_sql(odd_results[name].result(), odd_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", NEED_RECORDS)
-def test_refuses_an_empty_extract(spark, empty_dir, name):
-    with pytest.raises(EmptyExtractError):
-        PLANS[name](spark, empty_dir)
+@pytest.mark.parametrize("name", PLANS)
+def test_copes_with_empty_tables(empty_results, empty_dir, name):
+    if name in NEED_RECORDS:
+        assert isinstance(empty_results[name].exception(), EmptyExtractError)
+    elif name in STATED:
+        assert_matches_sql(empty_results[name].result(), empty_dir, statement(name))
+    else:
+        assert empty_results[name].result().num_rows == 0

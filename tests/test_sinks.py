@@ -46,6 +46,13 @@ def test_a_replaced_table_takes_the_new_rows_and_schema(spark, tmp_path):
     assert rows_of(table_shape(spark, "replaced")) == [(2, 3)]
 
 
+def test_a_managed_table_stays_managed(spark, tmp_path):
+    spark.range(1).write.saveAsTable("managed")
+    write_dataset(numbers(spark), str(tmp_path))
+    assert_same_rows(replace_table(spark, "managed", str(tmp_path)), numbers(spark))
+    assert spark.catalog.getTable("managed").tableType == "MANAGED"
+
+
 def test_rewriting_partitions_leaves_the_files_of_the_others(spark, tmp_path):
     table = PartitionedTable.open(str(tmp_path / "table"), ("part",), numbers(spark))
     untouched = files_in(tmp_path / "table" / "part=2")

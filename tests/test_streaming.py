@@ -75,7 +75,7 @@ def test_a_late_revision_revives_nothing_and_a_rejected_one_is_quarantined_once(
     assert current_after(revision(1, hour=1, claims="11")) == [(11,)]
     assert current_after(revision(2, hour=3, withdrawn=True)) == []
     assert current_after(revision(3, hour=2, claims="22")) == []
-    quarantine = UpsertTable(spark, str(tmp_path / "quarantine"), REVISIONS, ("revision_id",))
+    quarantine = UpsertTable(spark, str(tmp_path / "quarantine"), ["revision_id"])
     assert rows_of(quarantine.read().select("revision_id")) == [(9,)]
 
 
@@ -93,7 +93,7 @@ def test_a_record_that_moves_leaves_its_old_totals(spark, tmp_path, arrive):
 def test_unusable_responses_are_quarantined_with_their_reason(spark, tmp_path, arrive):
     responses = [page(1, 1, 0, [raw()]), page(2, 1, 0, "["), page(3, 1, 0, None, status=None), page(4, 9, 0, [raw()])]
     assert pages.ingest_pages(arrive(responses * 2, PAGES), frame(spark, [run(1)], RUNS), str(tmp_path)).count() == 1
-    quarantine = UpsertTable(spark, str(tmp_path / "quarantine"), PAGES[:].add("reason", "string"), ("page_id",))
+    quarantine = UpsertTable(spark, str(tmp_path / "quarantine"), ["page_id"])
     reasons = quarantine.read().select("page_id", "reason")
     assert_same_rows(reasons, [(2, "bad_body"), (3, "timeout"), (4, "unknown_run")])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
@@ -103,7 +103,7 @@ def test_upsert_table_folds_changes_into_snapshots_and_ignores_half_written_batc
     def change(key, value):
         return spark.sql(f"SELECT {key} AS key, int({value}) AS value, {value} IS NULL AS {DELETED}")
 
-    table = UpsertTable(spark, str(tmp_path), change(0, 0).drop(DELETED).schema, ("key",), compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), ["key"], compact_every=3)
     for batch_id, row in enumerate([(1, 10), (2, 20), (1, 11), (2, "NULL"), (3, 30)]):
         table.upsert(change(*row), batch_id)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
