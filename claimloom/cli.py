@@ -18,7 +18,7 @@ from claimloom.schema import DRUG, RECORD_FIELDS, YEAR
 from claimloom.session import build_session
 from claimloom.sinks.parquet import write_and_read
 from claimloom.sources.endpoints import HttpEndpoint
-from claimloom.sources.paged_api import fetch_runs, scan_slice
+from claimloom.sources.paged_api import Pace, fetch_runs, scan_slice
 from claimloom.sources.tables import read_table, stream_table, table_path
 from claimloom.streaming import pages, revisions
 
@@ -101,7 +101,8 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pull one release's runs from the API and add the responses to api_pages."""
     runs = spark.read.parquet(args.runs or table_path(args.data, "extract_runs")).where(F.col(YEAR) == args.year)
-    return fetch_runs(runs, HttpEndpoint(args.url), table_path(args.data, "api_pages"), args.concurrency).drop("body")
+    saved = fetch_runs(runs, HttpEndpoint(args.url), table_path(args.data, "api_pages"), Pace(args.concurrency))
+    return saved.drop("body")
 
 
 @_command("resume", "--data", "--output")
@@ -134,7 +135,7 @@ def _end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("pull", "--url", "--year", "--output", "--table", "--slice", "--concurrency")
 def _pull(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take a slice straight from the API to a validated warehouse table."""
-    source = scan_slice(spark, HttpEndpoint(args.url), args.slice, concurrency=args.concurrency)
+    source = scan_slice(spark, HttpEndpoint(args.url), args.slice, pace=Pace(args.concurrency))
     config = end_to_end.SliceLoadConfig.under(args.output, args.slice, args.table)
     return end_to_end.load_slice(source.withColumn(YEAR, F.lit(args.year)), config).ledger
 

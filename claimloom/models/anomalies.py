@@ -2,8 +2,9 @@
 
 Four signals are taken per prescriber. Volume, supply and cost compare each record with others of the same
 product and year, so an expensive drug is not unusual in itself. The drug mix is how rarely the specialty
-prescribes the prescriber's drugs. Each signal becomes a z-score within the specialty, and the score is the
-length of the vector of z-scores.
+prescribes the prescriber's drugs. Signals that rest on few records are shrunk towards the usual, or chance would
+fill the list with tiny practices. Each becomes a z-score within the specialty, and the score is the length of
+the vector of z-scores.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +27,8 @@ SIGNALS = ("mix", *_RECORD_SIGNALS)
 
 # A small practice, or a very typical mix, is no reason for a review.
 _ONLY_WHEN_HIGH = ("mix", "volume")
-_PRIOR_RECORDS = 1
+_PRIOR_RECORDS = 10
+_PRIOR_DRUGS = 5
 _PRIOR_PEERS = 20
 
 
@@ -65,20 +67,23 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 
 def _with_mix(profiles: DataFrame) -> DataFrame:
-    """Add ``mix``: the mean surprisal, among the *other* members of the peer group, of the prescriber's drugs."""
+    """Add ``mix``: how much rarer than usual the prescriber's drugs are among the *others* in the peer group."""
     uses = profiles.selectExpr("* EXCEPT (drugs)", "posexplode(drugs) AS (place, drug)")
     overall = F.sum("users").over(Window.partitionBy("drug")) / profiles.agg(F.count("*")).scalar()
+    peers = Window.partitionBy("peer_group")
     share = f"(users - 1 + {_PRIOR_PEERS} * overall) / (members - 1 + {_PRIOR_PEERS})"
     surprisals = (
         uses.groupBy("peer_group", "drug")
         .agg(*named(users="count(*)", first_uses="count_if(place = 0)"))
-        .withColumns({"members": F.sum("first_uses").over(Window.partitionBy("peer_group")), "overall": overall})
-        .selectExpr("peer_group", "drug", f"-ln({share}) AS surprisal")
+        .withColumns({"members": F.sum("first_uses").over(peers), "overall": overall})
+        .withColumn("surprisal", F.expr(f"-ln({share})"))
+        .withColumn("usual", F.sum(F.expr("users * surprisal")).over(peers) / F.sum("users").over(peers))
+        .selectExpr("peer_group", "drug", "surprisal - usual AS excess")
     )
     return (
         lookup_join(uses, make_lookup(surprisals, ["peer_group", "drug"]))
         .groupBy(*profiles.drop("drugs").columns)
-        .agg(*named(mix="avg(surprisal)"))
+        .agg(*named(mix=f"sum(excess) / (count(*) + {_PRIOR_DRUGS})"))
     )
 
 

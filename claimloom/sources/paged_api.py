@@ -7,8 +7,10 @@ the next starts. A lost executor so repeats part of one wave, and nothing downst
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from math import ceil
 from typing import Any
 
 import pyarrow as pa
@@ -42,15 +44,21 @@ _BYTES_PER_ARROW_BATCH = 16 * 2**20
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.max": 100}
 
 
-def fetch_runs(
-    runs: DataFrame, endpoint: Endpoint, pages_path: str, concurrency: int = 8, pages_per_lane: int = 500
-) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """The most requests that are open at once, and how much one wave may fetch."""
+
+    concurrency: int = 8
+    runs_per_wave: int = 10_000
+    pages_per_lane: int = 500
+
+
+def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace = Pace()) -> DataFrame:
     """Fetch each run through its first short page, add the responses to ``pages_path`` and return them.
 
-    Runs start at their ``resume_offset`` if they have that column, else at 0. At most ``concurrency``
-    requests are open at once. A failed or malformed page fails the job; the waves before it stay saved.
+    Runs start at their ``resume_offset`` if they have that column, else at 0. A failed or malformed page fails
+    the job; the waves before it stay saved.
     """
-    spark = runs.sparkSession
     start = "resume_offset" if "resume_offset" in runs.columns else "0L"
     cursors, found = materialize_measured(
         runs.selectExpr("run_id", "data_year", "filter_field", "filter_value", "page_size", f"{start} AS start"),
@@ -59,28 +67,16 @@ def fetch_runs(
     if found["refused"]:
         raise ValueError(f"page sizes must be from 1 to {MAX_PAGE_SIZE}")
 
-    first_id = next_id = _next_page_id(spark, pages_path)
+    first_id = next_id = _next_page_id(runs.sparkSession, pages_path)
     while True:
-        lanes = -(-concurrency // max(found["row_count"], 1))
-        fetch = partial(_fetch_lanes, endpoint=endpoint, lanes=lanes, pages_per_lane=pages_per_lane)
-        responses, wave = observed(
-            cursors.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-            .repartition(concurrency)
-            .mapInArrow(fetch, _RESPONSES)
-            .selectExpr(f"{next_id}L + monotonically_increasing_id() AS page_id", "*"),
-            last_id="max(page_id)",
-        )
+        lanes = ceil(pace.concurrency / min(max(found["row_count"], 1), pace.runs_per_wave))
+        responses, wave = observed(_fetch_wave(cursors, endpoint, pace, lanes, next_id), last_id="max(page_id)")
         responses.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(pages_path)
 
-        shortest = _saved_since(spark, pages_path, next_id).groupBy("run_id").agg(*named(shortest="min(records)"))
-        cursors, found = materialize_measured(
-            cursors.join(shortest, "run_id")
-            .where("shortest >= page_size")
-            .withColumn("start", F.expr(f"start + page_size * {lanes * pages_per_lane}L"))
-            .drop("shortest")
-        )
+        saved = _saved_since(runs.sparkSession, pages_path, next_id)
+        cursors, found = materialize_measured(_still_open(cursors, saved))
         if not found["row_count"]:
-            return _saved_since(spark, pages_path, first_id)
+            return _saved_since(runs.sparkSession, pages_path, first_id)
         next_id = wave.get["last_id"] + 1
 
 
@@ -90,7 +86,7 @@ def scan_slice(
     wanted: Slice,
     schema: StructType | None = None,
     page_size: int = MAX_PAGE_SIZE,
-    concurrency: int = 8,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Every record of one slice, as served. Without a ``schema``, the first records' keys become text columns."""
     run = spark.range(1, numPartitions=1).select(
@@ -98,7 +94,7 @@ def scan_slice(
         F.lit(wanted.value).alias("filter_value"),
         *named(run_id="id", data_year="int(NULL)", page_size=f"{page_size:d}"),
     )
-    pages = fetch_runs(run, endpoint, scratch_folder(spark, "pages"), concurrency)
+    pages = fetch_runs(run, endpoint, scratch_folder(spark, "pages"), pace)
     last_offset = pages.where(f"records < {page_size}").agg(F.min("page_offset")).scalar()
     schema = schema or text_schema(served_fields(endpoint))
     return pages.where(F.col("page_offset") <= last_offset).select(F.inline(page_records(schema)))
@@ -110,6 +106,29 @@ def served_fields(endpoint: Endpoint, sample_size: int = 10) -> list[str]:
     return list({key: None for record in _decode(endpoint(request), request) for key in record})
 
 
+def _fetch_wave(cursors: DataFrame, endpoint: Endpoint, pace: Pace, lanes: int, first_id: int) -> DataFrame:
+    fetch = partial(_fetch_lanes, endpoint=endpoint, lanes=lanes, pages_per_lane=pace.pages_per_lane)
+    return (
+        cursors.orderBy("run_id")
+        .limit(pace.runs_per_wave)
+        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        .repartition(pace.concurrency)
+        .mapInArrow(fetch, _RESPONSES)
+        .selectExpr(f"{first_id}L + monotonically_increasing_id() AS page_id", "*")
+    )
+
+
+def _still_open(cursors: DataFrame, saved: DataFrame) -> DataFrame:
+    """The runs that met no short page in a wave, moved on by its pages. Runs that were not in it wait."""
+    progress = saved.groupBy("run_id").agg(*named(pages="count(*)", shortest="min(records)"))
+    return (
+        cursors.join(progress, "run_id", "left")
+        .where("(shortest < page_size) IS NOT TRUE")
+        .withColumn("start", F.expr("start + page_size * coalesce(pages, 0)"))
+        .drop("pages", "shortest")
+    )
+
+
 def _saved_since(spark: SparkSession, pages_path: str, page_id: int) -> DataFrame:
     return spark.read.schema(SAVED_PAGES).parquet(pages_path).where(f"page_id >= {page_id}")
 

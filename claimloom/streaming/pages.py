@@ -20,6 +20,7 @@ from claimloom.sources.pages import records_of
 from claimloom.streaming.runner import Flow, catch_up
 from claimloom.streaming.state import add_to_totals, first_arrivals
 from claimloom.streaming.tables import DELETED, AppendTable, UpsertTable
+from claimloom.workspace import materialize
 
 _COMPLETE_RUNS = "run_id bigint, pages bigint, records bigint, completed_at timestamp, is_empty boolean"
 
@@ -51,12 +52,16 @@ def track_run_completion(pages: DataFrame, runs: DataFrame, output_dir: str) ->
     """
     spark = pages.sparkSession
     lengths = page_lengths(lookup_join(pages.where("http_status = 200"), run_lookup(runs, "page_size")))
-    seen = AppendTable(spark, f"{output_dir}/page_lengths", lengths.schema)
+    seen = UpsertTable(spark, f"{output_dir}/page_lengths", ["run_id", "page_id"], lengths.schema)
     complete = UpsertTable(spark, f"{output_dir}/complete_runs", ["run_id"], StructType.fromDDL(_COMPLETE_RUNS))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        touched = make_lookup(seen.append(batch, batch_id).select("run_id").distinct(), ["run_id"])
-        latest = latest_good_pages(lookup_join(seen.read(), touched, "semi"), ["page_size", "fetched_at"])
+        arrived = materialize(batch.distinct())
+        seen.upsert(arrived, batch_id)
+        touched = make_lookup(arrived.select("run_id").distinct(), ["run_id"], low="min(run_id)", high="max(run_id)")
+        # Run ids rise with time, so their range lets the scan skip the files of old runs.
+        in_range = F.col("run_id").between(F.lit(touched.metrics["low"]), F.lit(touched.metrics["high"]))
+        latest = latest_good_pages(seen.read(only=touched).where(in_range), ["page_size", "fetched_at"])
         entries = follow_runs(latest).selectExpr(
             "run_id",
             "pages",

@@ -59,9 +59,10 @@ def track_cost_by_state(revisions: DataFrame, loaded: DataFrame, output_dir: str
     totals = UpsertTable(spark, f"{output_dir}/totals", [YEAR, STATE], _contributions(loaded, 1).schema)
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
-        revised = make_lookup(batch, RECORD_KEY)
+        revised = make_lookup(batch, RECORD_KEY, first=f"min({YEAR})", last=f"max({YEAR})")
+        in_years = F.col(YEAR).between(F.lit(revised.metrics["first"]), F.lit(revised.metrics["last"]))
         replaced = make_lookup(applied.read(before=batch_id, only=revised), RECORD_KEY)
-        replaced_loaded = lookup_join(lookup_join(loaded, revised, "semi"), replaced, "anti")
+        replaced_loaded = lookup_join(lookup_join(loaded.where(in_years), revised, "semi"), replaced, "anti")
         increments = (
             _contributions(revised.rows.where("NOT withdrawn"), 1)
             .union(_contributions(replaced.rows.where("NOT withdrawn"), -1))

@@ -239,6 +239,7 @@ def test_planted_anomalies_lead_the_review_list_with_their_reasons(spark):
         *practice("volume", "Eye", volume=8),
         *practice("supply", "Heart", supply=0.3),
         *practice("cost", "Heart", cost=3),
+        next(practice("a single odd record", "Heart", cost=4)),
     ]
     leaders = score_prescribers(frame(spark, usual + planted)).where("review_rank <= 4")
     assert_same_rows(leaders.select(NPI, "main_reason"), [(name, name) for name in ("mix", "volume", "supply", "cost")])

@@ -8,10 +8,11 @@ from pyspark.errors import PythonException
 
 from claimloom.errors import PageError
 from claimloom.jobs.extract import plan_resumption
+from claimloom.operators.extracts import run_status
 from claimloom.operators.slices import Slice
 from claimloom.schema import PAGES, RUNS
 from claimloom.sources.endpoints import HttpEndpoint, PageRequest
-from claimloom.sources.paged_api import fetch_runs, scan_slice
+from claimloom.sources.paged_api import Pace, fetch_runs, scan_slice
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame, run
 
@@ -32,18 +33,18 @@ def serving(records, broken=None):
 
 @pytest.mark.parametrize(("page_size", "concurrency"), [(3, 1), (5, 2), (1, 3), (5000, 4)])
 def test_the_result_depends_neither_on_page_size_nor_on_concurrency(spark, page_size, concurrency):
-    records = scan_slice(spark, serving(RECORDS), WANTED, page_size=page_size, concurrency=concurrency)
+    records = scan_slice(spark, serving(RECORDS), WANTED, page_size=page_size, pace=Pace(concurrency))
     assert records.columns == ["gnrc_name", "Note"]
     assert_same_rows(records, [tuple(record.values()) for record in RECORDS[:10]])
 
 
 def test_no_match_gives_no_rows(spark):
-    assert scan_slice(spark, serving(RECORDS), Slice("gnrc_name", "None"), concurrency=2).count() == 0
+    assert scan_slice(spark, serving(RECORDS), Slice("gnrc_name", "None"), pace=Pace(2)).count() == 0
 
 
 def test_nothing_after_the_first_short_page_counts(spark):
     endpoint = serving(RECORDS, {2: json.dumps(RECORDS[2:3])})
-    assert scan_slice(spark, endpoint, WANTED, page_size=2, concurrency=3).count() == 3
+    assert scan_slice(spark, endpoint, WANTED, page_size=2, pace=Pace(3)).count() == 3
 
 
 @pytest.mark.parametrize("page_size", [0, 5001])
@@ -55,7 +56,7 @@ def test_page_sizes_that_the_api_would_not_honour_are_refused(spark, page_size):
 @pytest.mark.parametrize("body", ['[{"gnrc_name": "Dr', '{"error": "busy"}'])
 def test_a_bad_page_fails_the_read(spark, body):
     with pytest.raises(PythonException, match="PageError"):
-        scan_slice(spark, serving(RECORDS, {4: body}), WANTED, page_size=2, concurrency=2)
+        scan_slice(spark, serving(RECORDS, {4: body}), WANTED, page_size=2, pace=Pace(2))
 
 
 def test_a_failed_fetch_keeps_its_finished_waves_and_resumes_after_them(spark, tmp_path):
@@ -68,14 +69,21 @@ def test_a_failed_fetch_keeps_its_finished_waves_and_resumes_after_them(spark, t
         return plan_resumption(runs, saved, unfinished_path).select("run_id", "records_done", "resume_offset")
 
     with pytest.raises(PythonException):
-        fetch_runs(runs, serving(RECORDS, {6: "<html>"}), pages_path, concurrency=1, pages_per_lane=2)
+        fetch_runs(runs, serving(RECORDS, {6: "<html>"}), pages_path, Pace(1, pages_per_lane=2))
     assert_same_rows(status(), [(1, 4, 4), (2, 10, None)])
 
-    added = fetch_runs(spark.read.parquet(unfinished_path), serving(RECORDS), pages_path, 1, pages_per_lane=2)
+    added = fetch_runs(spark.read.parquet(unfinished_path), serving(RECORDS), pages_path, Pace(1, pages_per_lane=2))
     assert rows_of(added.orderBy("page_id").select("page_offset")) == [(4,), (6,), (8,), (10,)]
     assert_same_rows(status(), [(1, 10, None), (2, 10, None)])
 
 
+def test_runs_that_do_not_fit_a_wave_are_fetched_in_later_ones(spark, tmp_path):
+    runs = frame(spark, [run(1, page_size=1), run(2, page_size=20), run(3, value="None")], RUNS)
+    pages = fetch_runs(runs, serving(RECORDS), str(tmp_path), Pace(3, runs_per_wave=2, pages_per_lane=2))
+    status = run_status(runs, pages).select("run_id", "status", "records_done")
+    assert_same_rows(status, [(1, "complete", 10), (2, "complete", 10), (3, "complete", 0)])
+
+
 def test_http_requests_carry_filter_size_offset_and_timeout(monkeypatch):
     calls = []
 
