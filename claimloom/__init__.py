@@ -1,3 +1 @@
 """Extract, clean, load, validate and analyse prescribing records on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -19,7 +19,7 @@ from claimloom.session import build_session
 from claimloom.sinks.parquet import write_and_read
 from claimloom.sources.endpoints import HttpEndpoint
 from claimloom.sources.paged_api import Pace, fetch_runs, scan_slice
-from claimloom.sources.tables import read_table, stream_table, table_path
+from claimloom.sources.tables import read_table, register_tables, stream_table, table_path
 from claimloom.streaming import pages, revisions
 
 log = logging.getLogger(__name__)
@@ -52,6 +52,7 @@ _STREAMS = {
 _SLICE = {"type": _slice, "metavar": "FIELD=VALUE"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "plan": {"choices": named_plans(), "metavar": "PLAN", "help": "a name that 'plans' lists"},
+    "statement": {},
     "stream": {"choices": _STREAMS},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--output": {"required": True, "help": "folder that the job writes to"},
@@ -91,12 +92,27 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_and_read(result, args.save) if args.save else result
 
 
+@_command("sql", "statement", "--data", "--save")
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the input tables and the catalog."""
+    register_tables(spark, args.data)
+    result = spark.sql(args.statement)
+    return write_and_read(result, args.save) if args.save else result
+
+
 @_command("explore", "--data", "--candidates", "--sample-size")
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Size the source and some candidate slices."""
     return explore.explore(*_tables(spark, args, "source_records"), args.candidates, args.sample_size).sizes
 
 
+@_command("explore-api", "--url", "--candidates", "--sample-size", "--concurrency")
+def _explore_api(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Size some candidate slices by paging through the API."""
+    endpoint, pace = HttpEndpoint(args.url), Pace(args.concurrency)
+    return explore.explore_api(spark, endpoint, args.candidates, args.sample_size, pace).sizes
+
+
 @_command("fetch", "--data", "--url", "--year", "--runs", "--concurrency")
 def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pull one release's runs from the API and add the responses to api_pages."""

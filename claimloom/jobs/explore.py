@@ -3,27 +3,47 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.slices import Slice, compare_slices
+from claimloom.operators.extracts import run_status
+from claimloom.operators.slices import FILTER, Slice, compare_slices
+from claimloom.sources.endpoints import Endpoint
+from claimloom.sources.paged_api import USUAL_PACE, Pace, fetch_runs, first_records, slice_runs
+from claimloom.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Exploration:
-    """``sizes`` has the row count of each candidate, and of the whole source as the slice ``* = *``."""
+    """The source's columns, a few of its records, and each candidate's ``row_count`` in ``sizes``."""
 
     columns: list[str]
-    sample: list[Row]
+    sample: list[dict[str, Any]]
     sizes: DataFrame
 
 
 def explore(source: DataFrame, candidates: Sequence[Slice], sample_size: int = 10) -> Exploration:
-    """Report the source's columns and a few unfiltered rows, and size all candidates in one scan."""
-    sample = source.take(sample_size)
-    log.info("the source has %d columns: %s", len(source.columns), ", ".join(source.columns))
-    for row in sample:
-        log.info("sample: %s", row.asDict())
-    return Exploration(source.columns, sample, compare_slices(source, candidates, with_total=True))
+    """Explore a stored source in one scan. Its whole size is reported as the slice ``* = *``."""
+    sample = [row.asDict() for row in source.take(sample_size)]
+    return _reported(Exploration(source.columns, sample, compare_slices(source, candidates, with_total=True)))
+
+
+def explore_api(
+    spark: SparkSession, endpoint: Endpoint, candidates: Sequence[Slice], sample_size: int = 10, pace: Pace = USUAL_PACE
+) -> Exploration:
+    """Explore a source that has not been stored, by paging through all the candidates side by side."""
+    sample = first_records(endpoint, sample_size)
+    columns = list({key: None for record in sample for key in record})
+    runs = slice_runs(spark, candidates)
+    status = run_status(runs, fetch_runs(runs, endpoint, scratch_folder(spark, "pages"), pace))
+    return _reported(Exploration(columns, sample, status.selectExpr(*FILTER, "records_done AS row_count")))
+
+
+def _reported(found: Exploration) -> Exploration:
+    log.info("the source has %d columns: %s", len(found.columns), ", ".join(found.columns))
+    for record in found.sample:
+        log.info("sample: %s", record)
+    return found

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimloom.errors import EmptyExtractError
-from claimloom.functions.json_pages import page_length, page_maps
+from claimloom.functions.json_pages import page_length
 from claimloom.operators.cleaning import clean
 from claimloom.operators.extracts import follow_runs, latest_good_pages, page_number, run_lookup, run_status
 from claimloom.operators.lookup import lookup_join, make_lookup
@@ -17,7 +17,7 @@ from claimloom.operators.slices import FILTER, Slice
 from claimloom.schema import RECORD_FIELDS, YEAR
 from claimloom.sinks.csv_snapshot import write_snapshot
 from claimloom.sinks.parquet import write_and_read, write_dataset
-from claimloom.sources.pages import failed_responses, records_of, traced_records
+from claimloom.sources.pages import failed_responses, record_keys, records_of, traced_records
 from claimloom.workspace import materialize, materialize_measured, observed, run_together
 
 log = logging.getLogger(__name__)
@@ -93,7 +93,7 @@ def extract_and_clean(
         raise EmptyExtractError(f"no records for {wanted}")
 
     followed = lookup_join(latest, finished).where(page_number() < F.col("pages"))
-    unknown_keys = _unknown_keys(followed, fields)
+    unknown_keys = record_keys(followed).where(~F.col("key_name").isin(*fields)).drop("place")
     stored, ignored = run_together(
         runs.sparkSession,
         lambda: store_slice(records_of(followed, [YEAR], fields), wanted, raw_dir, clean_dir),
@@ -144,15 +144,5 @@ def scan_saved_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
     return traced_records(pages)
 
 
-def _unknown_keys(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return (
-        pages.select(F.explode(page_maps()).alias("record"))
-        .selectExpr("explode(map_keys(record)) AS key_name")
-        .where(~F.col("key_name").isin(*fields))
-        .groupBy("key_name")
-        .agg(F.count("*").alias("records"))
-    )
-
-
 def _first_values(rows: DataFrame, column: str) -> list[object]:
     return [row[column] for row in rows.orderBy(column).take(_NAMED_IN_LOG)]

@@ -12,7 +12,7 @@ from claimloom.sinks.partitioned import PartitionedTable
 from claimloom.workspace import materialize_measured
 
 GROUP = (YEAR, STATE)
-FOLDERS = (YEAR, "state_folder")
+FOLDERS = ("state_folder", YEAR)
 
 _FAULTY_GROUPS = "count_if(action <> 'kept')"
 
@@ -29,7 +29,7 @@ def repair_table(source: DataFrame, initial: DataFrame, table_path: str) -> Data
 
     if plan.metrics["faulty"]:
         reloaded = lookup_join(source, plan.with_rows(plan.rows.where("action <> 'kept'")), "semi")
-        strays = plan.rows.where("action = 'removed'").select(YEAR, folder_token(STATE))
+        strays = plan.rows.where("action = 'removed'").select(folder_token(STATE), YEAR)
         table.replace(_in_folders(reloaded), emptied=map(tuple, strays.toLocalIterator()))
         outcome, found = materialize_measured(_compare_groups(source, table.read()), faulty=_FAULTY_GROUPS)
         if found["faulty"]:

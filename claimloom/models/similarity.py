@@ -70,12 +70,13 @@ def _closest_nearby(batches: Iterator[pa.RecordBatch], peers: int, neighbourhood
 
 def _closest_within(block: pa.RecordBatch, peers: int) -> pa.RecordBatch:
     """Each row's closest others in a block that is sorted by id, so that ties go to the first id."""
-    names, columns = np.unique(block["drugs"].flatten().to_numpy(), return_inverse=True)
-    prescribes = np.zeros((len(block), len(names)), dtype=np.float32)
-    prescribes[pc.list_parent_indices(block["drugs"]).to_numpy(), columns] = 1
-    sizes = prescribes.sum(axis=1)
-    in_common = prescribes[:, prescribes.sum(axis=0) > 1]
-    shared = (in_common @ in_common.T).astype(np.float64)
+    _, drugs, users = np.unique(block["drugs"].flatten().to_numpy(), return_inverse=True, return_counts=True)
+    # Only a drug with several users in the block can be shared, so only those get a column.
+    columns, is_shared = np.cumsum(users > 1) - 1, users[drugs] > 1
+    prescribes = np.zeros((len(block), columns[-1] + 1), dtype=np.float32)
+    prescribes[pc.list_parent_indices(block["drugs"]).to_numpy()[is_shared], columns[drugs[is_shared]]] = 1
+    shared = (prescribes @ prescribes.T).astype(np.float64)
+    sizes = pc.list_value_length(block["drugs"]).to_numpy()
     similarity = shared / (sizes[:, None] + sizes - shared)
     np.fill_diagonal(similarity, 0)
 

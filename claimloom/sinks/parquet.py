@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom import files
 from claimloom.errors import MissingInputError
 from claimloom.functions.text import quoted
-from claimloom.sinks import files
 
 SUCCESS_MARKER = "_SUCCESS"
 

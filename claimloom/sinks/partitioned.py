@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimloom import files
 from claimloom.operators.salting import cluster_by
-from claimloom.sinks import files
 from claimloom.sinks.parquet import write_dataset
 
 Partition = tuple[int | str, ...]

@@ -6,7 +6,7 @@ the next starts. A lost executor so repeats part of one wave, and nothing downst
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from claimloom import files
 from claimloom.errors import PageError
 from claimloom.functions.aggregates import named
 from claimloom.functions.json_pages import page_records
 from claimloom.operators.slices import Slice
 from claimloom.schema import PAGES, text_schema
 from claimloom.shipping import ship_with_tasks
-from claimloom.sinks import files
 from claimloom.sources.endpoints import Endpoint, PageRequest
+from claimloom.sources.pages import record_keys
 from claimloom.workspace import materialize_measured, observed, scratch_folder
 
 ship_with_tasks(__name__)
@@ -53,7 +54,10 @@ class Pace:
     pages_per_lane: int = 500
 
 
-def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace = Pace()) -> DataFrame:
+USUAL_PACE = Pace()
+
+
+def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace = USUAL_PACE) -> DataFrame:
     """Fetch each run through its first short page, add the responses to ``pages_path`` and return them.
 
     Runs start at their ``resume_offset`` if they have that column, else at 0. A failed or malformed page fails
@@ -86,24 +90,37 @@ def scan_slice(
     wanted: Slice,
     schema: StructType | None = None,
     page_size: int = MAX_PAGE_SIZE,
-    pace: Pace = Pace(),
+    pace: Pace = USUAL_PACE,
 ) -> DataFrame:
-    """Every record of one slice, as served. Without a ``schema``, the first records' keys become text columns."""
-    run = spark.range(1, numPartitions=1).select(
-        F.lit(wanted.field).alias("filter_field"),
-        F.lit(wanted.value).alias("filter_value"),
-        *named(run_id="id", data_year="int(NULL)", page_size=f"{page_size:d}"),
-    )
-    pages = fetch_runs(run, endpoint, scratch_folder(spark, "pages"), pace)
+    """Every record of one slice, as served. Without a ``schema``, every key that occurs becomes a text column."""
+    pages = fetch_runs(slice_runs(spark, [wanted], page_size), endpoint, scratch_folder(spark, "pages"), pace)
     last_offset = pages.where(f"records < {page_size}").agg(F.min("page_offset")).scalar()
-    schema = schema or text_schema(served_fields(endpoint))
-    return pages.where(F.col("page_offset") <= last_offset).select(F.inline(page_records(schema)))
+    followed = pages.where(F.col("page_offset") <= last_offset)
+    if schema is None:
+        schema = text_schema(row.key_name for row in record_keys(followed).orderBy("place", "key_name").collect())
+    return followed.select(F.inline(page_records(schema)))
+
+
+def slice_runs(spark: SparkSession, slices: Sequence[Slice], page_size: int = MAX_PAGE_SIZE) -> DataFrame:
+    """One run per slice, numbered from 0, for an API with a single release."""
+    filters = [F.struct(F.lit(one.field).alias("field"), F.lit(one.value).alias("value")) for one in slices]
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.posexplode(F.array(*filters)).alias("place", "slice"))
+        .selectExpr(
+            "bigint(place) AS run_id",
+            "int(NULL) AS data_year",
+            "slice.field AS filter_field",
+            "slice.value AS filter_value",
+            f"{page_size:d} AS page_size",
+        )
+    )
 
 
-def served_fields(endpoint: Endpoint, sample_size: int = 10) -> list[str]:
-    """The keys of the first few unfiltered records, from one small request."""
-    request = PageRequest(None, None, sample_size, 0)
-    return list({key: None for record in _decode(endpoint(request), request) for key in record})
+def first_records(endpoint: Endpoint, count: int) -> list[dict[str, Any]]:
+    """The first few unfiltered records, from one small request."""
+    request = PageRequest(None, None, count, 0)
+    return _decode(endpoint(request), request)
 
 
 def _fetch_wave(cursors: DataFrame, endpoint: Endpoint, pace: Pace, lanes: int, first_id: int) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimloom import schema
+from claimloom import files, schema
 
 TABLES = {
     "source_records": schema.RAW_RECORDS,
@@ -34,6 +34,13 @@ def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table.repartition(cores, table.columns[0]) if 4 * table.rdd.getNumPartitions() <= cores else table
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Let SQL statements read the tables that the folder has by their names."""
+    for name in TABLES:
+        if files.exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of the files that arrive in it."""
     return stream_files(spark, table_path(data_dir, name), TABLES[name])

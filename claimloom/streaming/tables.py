@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from claimloom import files
 from claimloom.operators.lookup import Lookup, lookup_join
-from claimloom.sinks import files
 from claimloom.sinks.parquet import SUCCESS_MARKER, write_and_read, write_dataset
 
 DELETED = "_deleted"

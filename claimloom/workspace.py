@@ -12,8 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom import files
 from claimloom.errors import JobError
-from claimloom.sinks import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

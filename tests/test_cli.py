@@ -75,3 +75,10 @@ def test_plans_are_listed_and_run(spark, data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "saved")).count() == 1
     assert cli.main(["explore", *data, "--candidates", "prscrbr_npi=bad"]) == 0
     assert "bad" in capsys.readouterr().out
+    assert cli.main(["sql", "SELECT sum(tot_clms) * 101 FROM staged_records", *data]) == 0
+    assert "2020" in capsys.readouterr().out
+
+
+def test_the_api_is_explored_without_storing_it(spark, api, capsys):
+    assert cli.main(["explore-api", *api[:2], "--candidates", "Gnrc_Name=Drugx"]) == 0
+    assert "Drugx|3|" in capsys.readouterr().out.replace(" ", "")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from claimloom.errors import PageError
+from claimloom.jobs.explore import explore_api
 from claimloom.jobs.extract import plan_resumption
 from claimloom.operators.extracts import run_status
 from claimloom.operators.slices import Slice
@@ -38,6 +39,17 @@ def test_the_result_depends_neither_on_page_size_nor_on_concurrency(spark, page_
     assert_same_rows(records, [tuple(record.values()) for record in RECORDS[:10]])
 
 
+def test_a_key_that_only_a_late_record_has_becomes_a_column(spark):
+    records = scan_slice(spark, serving([*RECORDS, {"gnrc_name": "Drugx", "Note": "z", "late": "x"}]), WANTED)
+    assert records.columns == ["gnrc_name", "Note", "late"]
+
+
+def test_exploring_counts_every_candidate_and_samples_unfiltered_records(spark):
+    found = explore_api(spark, serving(RECORDS), [WANTED, Slice("Note", "a"), Slice("Note", "z")], sample_size=12)
+    assert (found.columns, found.sample) == (["gnrc_name", "Note"], RECORDS[:12])
+    assert_same_rows(found.sizes, [("gnrc_name", "Drugx", 10), ("Note", "a", 4), ("Note", "z", 0)])
+
+
 def test_no_match_gives_no_rows(spark):
     assert scan_slice(spark, serving(RECORDS), Slice("gnrc_name", "None"), pace=Pace(2)).count() == 0
 
