@@ -1,0 +1,57 @@
+"""How many sets hold each two items, without a self-join and without a row per set and pair.
+
+The counts are the product of the sparse set-by-item matrix with its own transpose. That product is a sum over
+the sets, so each task multiplies its own part, one item at a time, and Spark adds up the parts.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from claimloom.functions.aggregates import named
+from claimloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_BATCHES_PER_PART = 25
+
+
+def count_together(sets: DataFrame, items: str, weight: str) -> DataFrame:
+    """For texts ``a`` and ``b`` that share a set, the summed ``weight`` of their sets as ``together``.
+
+    The arrays in ``items`` must be sorted and free of repeats; ``a`` then comes before ``b``.
+    """
+    parts = sets.selectExpr(f"{items} AS items", f"bigint({weight}) AS weight").mapInArrow(
+        _multiply_parts, "a string, b string, together bigint"
+    )
+    return parts.groupBy("a", "b").agg(*named(together="sum(together)"))
+
+
+def _multiply_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(batches, _BATCHES_PER_PART)):
+        yield from _multiply(pa.concat_batches(part))
+
+
+def _multiply(sets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    entries = sets["items"].flatten().dictionary_encode()
+    names, codes = entries.dictionary, entries.indices.to_numpy()
+    sizes = pc.list_value_length(sets["items"]).to_numpy()
+    weights = np.repeat(sets["weight"].to_numpy(), sizes)
+    set_ends = np.repeat(np.cumsum(sizes), sizes)
+
+    places_by_item = np.split(np.argsort(codes), np.cumsum(np.bincount(codes)))
+    for name, places in zip(names, places_by_item):
+        later = _ranges(places + 1, set_ends[places])
+        partners, slots = np.unique(codes[later], return_inverse=True)
+        together = np.bincount(slots, weights[later]).astype(np.int64)
+        yield pa.record_batch({"a": pa.repeat(name, len(partners)), "b": names.take(partners), "together": together})
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All the ranges from ``starts`` up to ``ends``, one after another."""
+    lengths = ends - starts
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())

@@ -3,6 +3,7 @@
 A basket holds each drug name once, so its size is bounded by the drug list and not by the number of records.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
+from claimloom.operators.cooccurrence import count_together
 from claimloom.operators.filters import filled
 from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
 from claimloom.schema import DRUG, NPI, YEAR
@@ -18,56 +20,24 @@ from claimloom.workspace import materialize_measured
 DRUGS_PER_TASK = 256
 
 
-def _baskets(records: DataFrame) -> tuple[DataFrame, int]:
-    """Every drug of every basket as the start of a set, and the number of baskets.
+@dataclass(frozen=True)
+class _Baskets:
+    """The distinct baskets as sorted ``drugs`` and ``copies``, the number of all baskets and the largest size."""
 
-    A row has ``drug_1``, the basket's sorted ``drugs``, and ``taken``, the number of them up to that drug. Equal
-    baskets are worked on once, with their number of ``copies``.
-    """
-    grouped = filled(records, NPI, DRUG).groupBy(NPI, YEAR).agg(*named(drugs=f"sort_array(collect_set({DRUG}))"))
-    baskets, found = materialize_measured(
-        grouped.groupBy("drugs").agg(*named(copies="count(*)")),
-        baskets="coalesce(sum(copies), 0)",
-        largest="coalesce(max(size(drugs)), 0)",
-    )
-
-    def starts(rows: DataFrame) -> DataFrame:
-        return _extend(rows.selectExpr("*", "0 AS taken"), "drug_1")
-
-    if found["largest"] <= DRUGS_PER_TASK:
-        return starts(baskets), found["baskets"]
-    # The work on a basket grows faster than its size, so the starts of a large one are dealt out to all tasks.
-    is_large = F.expr(f"size(drugs) > {DRUGS_PER_TASK}")
-    dealt_out = starts(baskets.where(is_large)).repartition(records.sparkSession.sparkContext.defaultParallelism)
-    return starts(baskets.where(~is_large)).union(dealt_out), found["baskets"]
-
-
-def _extend(sets: DataFrame, column: str) -> DataFrame:
-    """Each set once for every later drug of its basket, which goes into ``column``."""
-    return (
-        sets.selectExpr("*", "explode(sequence(least(taken + 1, size(drugs)), size(drugs))) AS place")
-        .where("place > taken")
-        .withColumns({"taken": F.col("place"), column: F.expr("drugs[place - 1]")})
-        .drop("place")
-    )
-
-
-def _count_sets(sets: DataFrame, columns: list[str]) -> DataFrame:
-    return sets.groupBy(*columns).agg(*named(baskets="sum(copies)"))
+    rows: DataFrame
+    count: int
+    largest: int
 
 
 def co_prescribed_drugs(records: DataFrame) -> DataFrame:
-    """For each pair of drugs that share a basket: how many they share, and the lift over independence.
-
-    There is no self-join. Each task adds its baskets into one counter per pair of drug names, and only those
-    counters are shuffled.
-    """
-    starts, all_baskets = _baskets(records)
-    singles = make_lookup(_count_sets(starts, ["drug_1"]), ["drug_1"])
-    pairs = _count_sets(_extend(starts, "drug_2"), ["drug_1", "drug_2"]).toDF("drug_a", "drug_b", "baskets_both")
+    """For each pair of drugs that share a basket: how many they share, and the lift over independence."""
+    baskets = _baskets(records)
+    members = baskets.rows.selectExpr("explode(drugs) AS drug", "copies")
+    singles = make_lookup(_count_sets(members, ["drug"]), ["drug"])
+    pairs = count_together(baskets.rows, "drugs", "copies").toDF("drug_a", "drug_b", "baskets_both")
     for side in "ab":
-        pairs = lookup_join(pairs, singles.renamed({"drug_1": f"drug_{side}", "baskets": f"baskets_{side}"}))
-    return pairs.selectExpr("*", f"baskets_both * {all_baskets}D / (double(baskets_a) * baskets_b) AS lift")
+        pairs = lookup_join(pairs, singles.renamed({"drug": f"drug_{side}", "baskets": f"baskets_{side}"}))
+    return pairs.selectExpr("*", f"baskets_both * {baskets.count}D / (double(baskets_a) * baskets_b) AS lift")
 
 
 def frequent_drug_sets(
@@ -79,8 +49,9 @@ def frequent_drug_sets(
     frequent sets in it, not as all its subsets. FP-growth cannot stop at a size, and would list every subset
     of the drugs that a few large baskets share.
     """
-    sets, all_baskets = _baskets(records)
-    needed = max(min_baskets, ceil(Fraction(str(min_support)) * all_baskets))
+    baskets = _baskets(records)
+    sets = _sets_of_one(baskets)
+    needed = max(min_baskets, ceil(Fraction(str(min_support)) * baskets.count))
     columns = [f"drug_{place}" for place in range(1, max(sizes) + 1)]
 
     frequent: list[Lookup] = []
@@ -97,4 +68,39 @@ def frequent_drug_sets(
     found = frequent[-1].rows
     for size in sizes[:-1]:
         found = found.unionByName(frequent[size - 1].rows, allowMissingColumns=True)
-    return found.selectExpr("*", f"try_divide(baskets, {all_baskets}) AS support")
+    return found.selectExpr("*", f"try_divide(baskets, {baskets.count}) AS support")
+
+
+def _baskets(records: DataFrame) -> _Baskets:
+    grouped = filled(records, NPI, DRUG).groupBy(NPI, YEAR).agg(*named(drugs=f"sort_array(collect_set({DRUG}))"))
+    rows, found = materialize_measured(
+        grouped.groupBy("drugs").agg(*named(copies="count(*)")),
+        baskets="coalesce(sum(copies), 0)",
+        largest="coalesce(max(size(drugs)), 0)",
+    )
+    return _Baskets(rows, found["baskets"], found["largest"])
+
+
+def _sets_of_one(baskets: _Baskets) -> DataFrame:
+    """Each basket once per drug, as ``drug_1``. ``taken`` is the number of its drugs up to the set's last one."""
+    rows = baskets.rows.selectExpr("*", "0 AS taken")
+    if baskets.largest <= DRUGS_PER_TASK:
+        return _extend(rows, "drug_1")
+    # The work on a basket grows faster than its size, so the sets of a large one are dealt out to all tasks.
+    is_large = F.expr(f"size(drugs) > {DRUGS_PER_TASK}")
+    dealt_out = _extend(rows.where(is_large), "drug_1").repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return _extend(rows.where(~is_large), "drug_1").union(dealt_out)
+
+
+def _extend(sets: DataFrame, column: str) -> DataFrame:
+    """Each set once for every later drug of its basket, which goes into ``column``."""
+    return (
+        sets.selectExpr("*", "explode(sequence(least(taken + 1, size(drugs)), size(drugs))) AS place")
+        .where("place > taken")
+        .withColumns({"taken": F.col("place"), column: F.expr("drugs[place - 1]")})
+        .drop("place")
+    )
+
+
+def _count_sets(sets: DataFrame, columns: list[str]) -> DataFrame:
+    return sets.groupBy(*columns).agg(*named(baskets="sum(copies)"))
