@@ -74,22 +74,20 @@ def track_cost_by_state(revisions: DataFrame, loaded: DataFrame, output_dir: str
     if totals.is_new():
         add_to_totals(totals, _contributions(loaded, 1), _BEFORE_FIRST_BATCH)
     catch_up(output_dir, Flow("totals", winners, adjust))
-    return (
-        totals.read()
-        .where("num_records > 0")
-        .selectExpr(YEAR, STATE, "num_records", "total_claims", "if(costs > 0, total_cost, NULL) AS total_cost")
-    )
+    sums = named(total_claims="if(claim_values > 0, claims, NULL)", total_cost="if(cost_values > 0, cost, NULL)")
+    return totals.read().where("num_records > 0").select(YEAR, STATE, "num_records", *sums)
 
 
 def _contributions(records: DataFrame, sign: int) -> DataFrame:
-    """What the records add to the totals, or take away. ``costs`` tells a sum of 0 from a sum of nothing."""
+    """What the records add to the totals, or take away. Counting values tells 0 from a sum of nothing."""
     return unsuppressed(records).selectExpr(
         YEAR,
         STATE,
         f"{sign}L AS num_records",
-        f"{sign} * {CLAIMS} AS total_claims",
-        f"cast({sign} * {COST} AS decimal(28,2)) AS total_cost",
-        f"if({COST} IS NULL, 0L, {sign}) AS costs",
+        f"{sign} * {CLAIMS} AS claims",
+        f"if({CLAIMS} IS NULL, 0L, {sign}) AS claim_values",
+        f"cast({sign} * {COST} AS decimal(28,2)) AS cost",
+        f"if({COST} IS NULL, 0L, {sign}) AS cost_values",
     )
 
 

@@ -7,7 +7,7 @@ import json
 from pathlib import Path
 from random import Random
 
-from claimloom.schema import AMOUNT_FIELDS, COUNT_FIELDS, DRUG, MEASURES, STATE, SUPPRESSED, YEAR
+from claimloom.schema import AMOUNT_FIELDS, CLAIMS, COST, COUNT_FIELDS, DRUG, MEASURES, STATE, SUPPRESSED, YEAR
 from claimloom.sources.tables import TABLES, table_path
 from tests.rows import Record, add_file, page, raw, revision, run, staged
 
@@ -32,7 +32,9 @@ def write_tables(folder: Path, tables: dict[str, list[Record]]) -> Path:
 def odd_tables(seed: int = 0) -> dict[str, list[Record]]:
     """The rows of all input tables."""
     random = Random(seed)
-    source = _with_copies(random, [_raw_record(random) for _ in range(400)])
+    served = [_raw_record(random) for _ in range(400)]
+    respelt = [record | {CLAIMS: f"{record[CLAIMS]} "} for record in served[:40]]
+    source = _with_copies(random, served + respelt)
     warehouse = _with_copies(random, [_staged_record(random) for _ in range(900)])
     runs = [
         run(number, size, *random.choice(_filters()[:1] * 4 + _filters()[:-1]), year=random.choice([2021, 2022]))
@@ -112,7 +114,7 @@ def _faulty_load(warehouse: list[Record]) -> list[Record]:
 
 
 def _revision(random: Random, number: int) -> Record:
-    values = _raw_record(random) | {YEAR: random.choice([2020, 2021, 2030])}
+    values = _raw_record(random) | {YEAR: random.choice([2020, 2021, 2030]), COST: random.choice(["", "9", "900"])}
     delay = random.choice([0, 1, 1 + 1e-7, 120])
     return revision(number, random.choice([0, 23.999, 24, 300]), random.random() < 0.3, delay, **values)
 

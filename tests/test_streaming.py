@@ -80,14 +80,22 @@ def test_a_late_revision_revives_nothing_and_a_rejected_one_is_quarantined_once(
 
 
 def test_a_record_that_moves_leaves_its_old_totals(spark, tmp_path, arrive):
-    loaded = frame(spark, [staged(), staged(), staged(npi="2", cost=None)])
+    loaded = frame(spark, [staged(), staged(), staged(npi="2", claims=None, cost=None, is_suppressed=False)])
 
     def totals_after(*rows):
         totals = revisions.track_cost_by_state(arrive(rows, REVISIONS), loaded, str(tmp_path))
-        return totals.select(STATE, "num_records", "total_cost")
+        return totals.select(STATE, "num_records", "total_claims", "total_cost")
 
-    assert_same_rows(totals_after(revision(1, hour=1, state="TX", cost="7")), [("MD", 1, None), ("TX", 1, 7)])
-    assert_same_rows(totals_after(revision(2, hour=2, state=None, cost="0")), [("MD", 1, None), (None, 1, 0)])
+    sums_of_nothing = ("MD", 1, None, None)
+    assert_same_rows(totals_after(revision(1, hour=1, state="TX", cost="7")), [sums_of_nothing, ("TX", 1, 20, 7)])
+    assert_same_rows(totals_after(revision(2, hour=2, state=None, cost="0")), [sums_of_nothing, (None, 1, 20, 0)])
+
+
+def test_exactly_three_times_the_baseline_raises_no_alert(spark, tmp_path, arrive):
+    loaded = frame(spark, [staged(brand=str(cents), claims=7, cost=cents / 100) for cents in range(1, 60)])
+    ties = [revision(cents, 0, brand=str(cents), claims="21", cost=f"{9 * cents}e-2") for cents in range(1, 60)]
+    stream = arrive([*ties, revision(99, 0, brand="1", claims="21", cost="0.10")], REVISIONS)
+    assert rows_of(revisions.raise_price_alerts(stream, loaded, str(tmp_path)).select("revision_id")) == [(99,)]
 
 
 def test_unusable_responses_are_quarantined_with_their_reason(spark, tmp_path, arrive):
