@@ -19,7 +19,7 @@ from claimloom.session import build_session
 from claimloom.sinks.parquet import write_and_read
 from claimloom.sources.endpoints import HttpEndpoint
 from claimloom.sources.paged_api import Pace, fetch_runs, scan_slice
-from claimloom.sources.tables import read_table, register_tables, stream_table, table_path
+from claimloom.sources.tables import read_table, read_tables, register_tables, stream_table, table_path
 from claimloom.streaming import pages, revisions
 
 log = logging.getLogger(__name__)
@@ -81,10 +81,6 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
-    return [read_table(spark, args.data, name) for name in names]
-
-
 @_command("run", "plan", "--data", "--save")
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named plan: any report, audit or model."""
@@ -103,7 +99,7 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("explore", "--data", "--candidates", "--sample-size")
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Size the source and some candidate slices."""
-    return explore.explore(*_tables(spark, args, "source_records"), args.candidates, args.sample_size).sizes
+    return explore.explore(read_table(spark, args.data, "source_records"), args.candidates, args.sample_size).sizes
 
 
 @_command("explore-api", "--url", "--candidates", "--sample-size", "--concurrency")
@@ -124,13 +120,15 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("resume", "--data", "--output")
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the unfinished runs with the offsets at which 'fetch' should resume them."""
-    return extract.plan_resumption(*_tables(spark, args, "extract_runs", "api_pages"), f"{args.output}/unfinished")
+    inputs = read_tables(spark, args.data, "extract_runs", "api_pages")
+    return extract.plan_resumption(*inputs, f"{args.output}/unfinished")
 
 
 @_command("extract", "--data", "--output", "--slice", "--fields")
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a slice's saved responses into a raw snapshot and a clean data set."""
-    inputs, folders = _tables(spark, args, "extract_runs", "api_pages"), (f"{args.output}/raw", f"{args.output}/clean")
+    inputs = read_tables(spark, args.data, "extract_runs", "api_pages")
+    folders = f"{args.output}/raw", f"{args.output}/clean"
     return extract.extract_and_clean(*inputs, args.slice, *folders, args.fields).stored.clean
 
 
@@ -145,7 +143,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _end_to_end(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take a slice from source_records to a validated warehouse table."""
     config = end_to_end.SliceLoadConfig.under(args.output, args.slice, args.table)
-    return end_to_end.load_slice(*_tables(spark, args, "source_records"), config).ledger
+    return end_to_end.load_slice(read_table(spark, args.data, "source_records"), config).ledger
 
 
 @_command("pull", "--url", "--year", "--output", "--table", "--slice", "--concurrency")
@@ -159,20 +157,22 @@ def _pull(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("fan-out", "--data", "--output")
 def _fan_out(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and write every slice in candidate_slices."""
-    return fanout.fan_out_slices(*_tables(spark, args, "source_records", "candidate_slices"), f"{args.output}/slices")
+    inputs = read_tables(spark, args.data, "source_records", "candidate_slices")
+    return fanout.fan_out_slices(*inputs, f"{args.output}/slices")
 
 
 @_command("load-years", "--data", "--output")
 def _load_years(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the source's years in the multi-year table."""
-    table = yearly_load.load_years(*_tables(spark, args, "source_records", "staged_records"), f"{args.output}/table")
+    inputs = read_tables(spark, args.data, "source_records", "staged_records")
+    table = yearly_load.load_years(*inputs, f"{args.output}/table")
     return yearly_load.year_state_summary(table)
 
 
 @_command("screen", "--data", "--output")
 def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the cleaned source, holding back the records that break its rules."""
-    (source,) = _tables(spark, args, "source_records")
+    source = read_table(spark, args.data, "source_records")
     return quarantine.load_with_quarantine(source, f"{args.output}/screened").quarantine
 
 
@@ -180,20 +180,20 @@ def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge record_revisions into the multi-year table."""
     folders = f"{args.output}/table", f"{args.output}/quarantine"
-    return merge.merge_revisions(*_tables(spark, args, "record_revisions", "staged_records"), *folders).table
+    return merge.merge_revisions(*read_tables(spark, args.data, "record_revisions", "staged_records"), *folders).table
 
 
 @_command("repair", "--data", "--output", "--drug")
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Reload the years and states in which a drug's table differs from staged_records."""
-    staged, loaded = _tables(spark, args, "staged_records", "loaded_slice")
+    staged, loaded = read_tables(spark, args.data, "staged_records", "loaded_slice")
     return repair.repair_table(staged.where(F.col(DRUG) == args.drug), loaded, f"{args.output}/repaired")
 
 
 @_command("refresh", "--data", "--output")
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the dashboard's charts, the prescriber history and the prescriber sketches."""
-    (staged,) = _tables(spark, args, "staged_records")
+    staged = read_table(spark, args.data, "staged_records")
     marts.refresh_dashboard(staged, f"{args.output}/charts")
     marts.refresh_history(staged, f"{args.output}/history")
     return prescriber_reach(marts.refresh_reach_sketches(staged, f"{args.output}/sketches"))
@@ -204,7 +204,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Catch a stream up with the files that have arrived since its last run."""
     job, streamed, looked_up = _STREAMS[args.stream]
     arriving = stream_table(spark, args.data, streamed)
-    return job(arriving, *_tables(spark, args, *looked_up), f"{args.output}/{args.stream}")
+    return job(arriving, *read_tables(spark, args.data, *looked_up), f"{args.output}/{args.stream}")
 
 
 def _parser() -> ArgumentParser:

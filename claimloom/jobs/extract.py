@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from claimloom.functions.json_pages import page_length
 from claimloom.operators.cleaning import clean
 from claimloom.operators.extracts import follow_runs, latest_good_pages, page_number, run_lookup, run_status
 from claimloom.operators.lookup import lookup_join, make_lookup
-from claimloom.operators.profiling import flag_columns, null_count_sql
+from claimloom.operators.profiling import first_values, flag_columns, null_count_sql
 from claimloom.operators.slices import FILTER, Slice
 from claimloom.schema import RECORD_FIELDS, YEAR
 from claimloom.sinks.csv_snapshot import write_snapshot
@@ -23,7 +24,6 @@ from claimloom.workspace import materialize, materialize_measured, observed, run
 log = logging.getLogger(__name__)
 
 _SAMPLE_ROWS = 3
-_NAMED_IN_LOG = 20
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ def extract_and_clean(
     failed_runs = lookup_join(own_runs.rows, finished, "anti")
     failures = own_runs.metrics["row_count"] - finished.metrics["row_count"]
     if failures:
-        log.warning("%d runs for %s failed, among them %s", failures, wanted, _first_values(failed_runs, "run_id"))
+        log.warning("%d runs for %s failed, among them %s", failures, wanted, first_values(failed_runs, "run_id"))
     if not finished.metrics["records"]:
         raise EmptyExtractError(f"no records for {wanted}")
 
@@ -97,7 +97,7 @@ def extract_and_clean(
     stored, ignored = run_together(
         runs.sparkSession,
         lambda: store_slice(records_of(followed, [YEAR], fields), wanted, raw_dir, clean_dir),
-        lambda: _first_values(unknown_keys, "key_name"),
+        lambda: first_values(unknown_keys, "key_name"),
     )
     if ignored:
         log.warning("records for %s have unknown keys, among them %s", wanted, ignored)
@@ -140,9 +140,6 @@ def plan_resumption(runs: DataFrame, pages: DataFrame, unfinished_path: str) ->
 
 def scan_saved_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the failed and malformed responses to a quarantine, and return the records of all others."""
-    write_dataset(failed_responses(pages), quarantine_path)
-    return traced_records(pages)
-
-
-def _first_values(rows: DataFrame, column: str) -> list[object]:
-    return [row[column] for row in rows.orderBy(column).take(_NAMED_IN_LOG)]
+    quarantine = partial(write_dataset, failed_responses(pages), quarantine_path)
+    _, records = run_together(pages.sparkSession, quarantine, partial(traced_records, pages))
+    return records

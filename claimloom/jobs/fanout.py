@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.aggregates import named, visible_totals
 from claimloom.operators.cleaning import clean
+from claimloom.operators.profiling import first_values
 from claimloom.operators.slices import FILTER, slice_members
 from claimloom.sinks.parquet import write_and_read
 from claimloom.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
-_NAMED_IN_LOG = 20
-
 
 def fan_out_slices(source: DataFrame, slices: DataFrame, output_dir: str) -> DataFrame:
     """Write each non-empty slice to ``output_dir/slice_id=<id>``, and return the size of every slice.
@@ -31,6 +30,6 @@ def fan_out_slices(source: DataFrame, slices: DataFrame, output_dir: str) -> Dat
         empty="count_if(raw_rows = 0)",
     )
     if found["empty"]:
-        examples = summary.where("raw_rows = 0").orderBy("slice_id").take(_NAMED_IN_LOG)
-        log.warning("%d slices are empty, among them %s", found["empty"], [row.slice_id for row in examples])
+        examples = first_values(summary.where("raw_rows = 0"), "slice_id")
+        log.warning("%d slices are empty, among them %s", found["empty"], examples)
     return summary

@@ -31,6 +31,11 @@ class Lookup:
     size_bytes: int
     metrics: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def with_rows(self, rows: DataFrame) -> "Lookup":
         """The table after a row-by-row change that does not make it larger."""
         return replace(self, rows=rows)
@@ -60,7 +65,7 @@ def lookup_join(facts: DataFrame, lookup: Lookup, how: str = "inner") -> DataFra
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
-    if lookup.size_bytes <= broadcast_limit(facts.sparkSession):
+    if lookup.is_small:
         return null_safe_join(facts, F.broadcast(lookup.rows), lookup.keys, how)
     return _salted_join(facts, lookup, how)
 

@@ -7,22 +7,18 @@ from claimloom.jobs.repair import repair_table
 from claimloom.operators import page_audits, reconcile, revisions, rules
 from claimloom.plans.defaults import TRACKED_DRUG
 from claimloom.schema import DRUG
-from claimloom.sources.tables import read_table
+from claimloom.sources.tables import read_table, read_tables
 from claimloom.workspace import scratch_folder
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def _extract_and_load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    staged, loaded = _tables(spark, data_dir, "staged_records", "loaded_slice")
+    staged, loaded = read_tables(spark, data_dir, "staged_records", "loaded_slice")
     return staged.where(F.col(DRUG) == TRACKED_DRUG), loaded
 
 
 def profile_page_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the API really sends in each release."""
-    return page_audits.page_key_profile(*_tables(spark, data_dir, "extract_runs", "api_pages"))
+    return page_audits.page_key_profile(*read_tables(spark, data_dir, "extract_runs", "api_pages"))
 
 
 def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +28,7 @@ def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that extracts skipped, and stale ones that they fetched."""
-    tables = _tables(spark, data_dir, "extract_runs", "api_pages", "source_records")
+    tables = read_tables(spark, data_dir, "extract_runs", "api_pages", "source_records")
     return page_audits.extract_completeness(*tables)
 
 
@@ -43,7 +39,7 @@ def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a restated year would add, remove and change for each drug."""
-    return reconcile.release_diff(*_tables(spark, data_dir, "staged_records", "source_records"))
+    return reconcile.release_diff(*read_tables(spark, data_dir, "staged_records", "source_records"))
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +64,7 @@ def suppression_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the revisions would do to each drug's keys, claims and cost, without merging them."""
-    return revisions.revision_impact(*_tables(spark, data_dir, "staged_records", "record_revisions"))
+    return revisions.revision_impact(*read_tables(spark, data_dir, "staged_records", "record_revisions"))
 
 
 def revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table for work that is costly per row. One that is too small to give each core a split is dealt out."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism

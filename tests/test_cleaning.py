@@ -1,3 +1,5 @@
+"""Parsing and cleaning. The junk values and records are made up for the tests."""
+
 import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction

@@ -1,3 +1,5 @@
+"""The command line, from its arguments to the files that it writes."""
+
 import json
 
 import pytest

@@ -1,3 +1,5 @@
+"""Paging against endpoints that need no network. Their records and corrupted answers are made up."""
+
 import io
 import json
 import urllib.error

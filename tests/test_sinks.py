@@ -1,3 +1,5 @@
+"""Snapshots, data sets and tables: what reads back, and what a stop leaves behind."""
+
 from itertools import product
 
 import pyarrow as pa
