@@ -98,7 +98,7 @@ def impute_hidden(records: DataFrame) -> DataFrame:
         ).selectExpr(
             "*", f"greatest({low}, least({high}, coalesce({hidden.guess}, ({low} + {high}) / 2))) AS {measure}_estimate"
         )
-    return rows.drop(*_RATIOS)
+    return rows.drop("senior_spread", *_RATIOS)
 
 
 def estimate_totals(records: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A saved response can take megabytes, and the default of 4,096 at a time would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Jobs in one session share much generated code, and the default keeps only 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

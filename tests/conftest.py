@@ -21,8 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            # Most of a test's time goes into compiling generated code, so that is kept and shared.
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            # Without this, every stream compiles its generated code anew.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
