@@ -1,71 +1,48 @@
-"""Connected components of a graph whose nodes are text."""
+"""Connected components of a graph."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
-from claimloom.session import rows_per_task
-from claimloom.shipping import ship_with_tasks
 from claimloom.workspace import materialize_measured
 
-ship_with_tasks(__name__)
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with a ``component`` that it shares with all it can reach.
+    """Label each ``node`` of the edges ``(a, b)`` with a ``component``, one node that stands for all it can reach.
 
-    The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour that a fresh hash ranks first. Each pass removes a constant share of the nodes, however long the
-    chains or large the hubs. The last few edges, once they are counted to fit one task, are merged there.
-    Nodes that only have loops are left out.
+    The graph is contracted until no edge is left (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour that ranks first. The first pass ranks by name, which folds any star around its smallest node at once.
+    Later passes rank by a fresh hash, and each removes a constant share of the nodes, however long the chains or
+    large the hubs. Nodes that only have loops are left out.
     """
     merges: list[Lookup] = []
     while True:
         proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         edges, measured = materialize_measured(proper)
-        if measured["row_count"] <= rows_per_task(edges.sparkSession):
+        if not measured["row_count"]:
             break
         merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges.pop()
     for merge in reversed(merges):
-        members = merge.rows.selectExpr("node AS member", "component AS target")
-        labels = _relabel(members, "target", make_lookup(labels, ["node"])).toDF("node", "component")
-    return labels
+        labels = make_lookup(relabel(merge.rows, "component", labels), ["node"])
+    return labels.rows
+
+
+def relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
+    renamed = labels.renamed({"node": column, "component": "_label"})
+    return lookup_join(rows, renamed, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
-    first = f"least(struct(xxhash64(a, {seed}) AS rank, a AS id), struct(xxhash64(b, {seed}) AS rank, b AS id))"
+    a, b = (f"struct({f'xxhash64({end}, {seed})' if seed else 0} AS rank, {end} AS id)" for end in "ab")
     targets = (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
+        edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS first")
         .groupBy("node")
         .agg(F.expr("min(first).id AS component"))
     )
     return make_lookup(targets, ["node"])
-
-
-def _relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = lookup_join(rows.withColumn("node", F.col(column)), labels, "left")
-    return labelled.withColumn(column, F.coalesce("component", "node")).drop("node", "component")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from claimloom.functions.text import quoted
-from claimloom.operators.salting import hot_keys, with_every_salt, with_one_salt, with_salt_count
+from claimloom.operators.salting import BLIND_SALTS, hot_keys, with_every_salt, with_one_salt, with_salt_count
 from claimloom.session import broadcast_limit
 from claimloom.workspace import materialize_measured
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
-_STREAM_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ def lookup_join(facts: DataFrame, lookup: Lookup, how: str = "inner") -> DataFra
         raise ValueError(f"a lookup join cannot be {how!r}")
     if lookup.is_small:
         return null_safe_join(facts, F.broadcast(lookup.rows), lookup.keys, how)
-    return _salted_join(facts, lookup, how)
+    return salted_join(facts, lookup.rows, lookup.keys, how)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,12 +76,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by shuffling both sides, with the facts of each hot key spread over many tasks. Reads ``facts`` twice."""
     if facts.isStreaming:
         # The keys of a stream cannot be counted beforehand, so all are salted.
-        facts, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, lookup.rows))
+        facts, table = (side.withColumn("_salts", F.lit(BLIND_SALTS)) for side in (facts, table))
     else:
-        hot = hot_keys(facts, lookup.keys)
-        facts, table = (with_salt_count(side, lookup.keys, hot) for side in (facts, lookup.rows))
+        hot = hot_keys(facts, keys)
+        if not hot.count:
+            return null_safe_join(facts, table.hint("merge"), keys, how)
+        facts, table = (with_salt_count(side, keys, hot) for side in (facts, table))
     copies = with_every_salt(table).hint("merge")
-    return null_safe_join(with_one_salt(facts), copies, [*lookup.keys, "_salt"], how).drop("_salt")
+    return null_safe_join(with_one_salt(facts), copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,44 +1,55 @@
 """Splitting the rows of hot keys among several tasks."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.text import quoted
-from claimloom.session import rows_per_task
-from claimloom.workspace import materialize
+from claimloom.session import broadcast_limit, rows_per_task, shuffle_partitions
+from claimloom.workspace import materialize_measured
 
-_MOST_HOT_KEYS = 100_000
+# The salts that every key gets where the hot ones cannot be told from the others.
+BLIND_SALTS = 32
 
+_BYTES_PER_HOT_KEY = 32
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that are too large for one task, with ``_salts``, the tasks that each needs.
 
-    The list is cut to a size that is safe to broadcast. A key beyond it goes unsalted, which changes no result.
-    """
-    return materialize(
+class HotKeys(NamedTuple):
+    """The hashes of the keys that are too large for one task, with ``_salts``, the tasks that each needs."""
+
+    rows: DataFrame
+    count: int
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the rows of every key, and store and count the hot ones."""
+    stored, measured = materialize_measured(
         rows.groupBy(_key_hash(keys).alias("_key_hash"))
         .agg(F.expr(f"int(ceil(count(*) / {rows_per_task(rows.sparkSession)})) AS _salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_HOT_KEYS)
     )
+    return HotKeys(stored, measured["row_count"])
 
 
-def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add ``_salts`` from the result of :func:`hot_keys`; 1 for all other keys."""
+    if not hot.count:
+        return rows.withColumn("_salts", F.lit(1))
     hashed = rows.withColumn("_key_hash", _key_hash(keys))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash").fillna(1, ["_salts"])
+    if hot.count * _BYTES_PER_HOT_KEY <= broadcast_limit(rows.sparkSession):
+        joined = hashed.join(F.broadcast(hot.rows), "_key_hash", "left")
+    else:
+        copies = hot.rows.withColumn("_copy_of_list", F.expr(f"explode(sequence(0, {BLIND_SALTS - 1}))")).hint("merge")
+        spread = hashed.withColumn("_copy_of_list", _salt_below(rows, str(BLIND_SALTS)))
+        joined = spread.join(copies, ["_key_hash", "_copy_of_list"], "left")
+    return joined.drop("_key_hash", "_copy_of_list").withColumn("_salts", F.expr("coalesce(_salts, 1)"))
 
 
 def with_one_salt(rows: DataFrame) -> DataFrame:
-    """Replace ``_salts`` by a ``_salt`` below it.
-
-    The salt comes from the input partition. That spreads even identical rows, and unlike a random salt it is
-    the same when a lost task runs again.
-    """
-    return rows.withColumn("_salt", F.expr("pmod(spark_partition_id(), _salts)")).drop("_salts")
+    """Replace ``_salts`` by a ``_salt`` below it."""
+    return rows.withColumn("_salt", _salt_below(rows, "_salts")).drop("_salts")
 
 
 def with_every_salt(rows: DataFrame) -> DataFrame:
@@ -48,9 +59,18 @@ def with_every_salt(rows: DataFrame) -> DataFrame:
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one task, or a hot key's into as many as it needs."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = with_one_salt(with_salt_count(rows, keys, hot_keys(rows, keys)))
-    return salted.repartition(tasks, *keys, "_salt").drop("_salt")
+    return salted.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt").drop("_salt")
+
+
+def _salt_below(rows: DataFrame, salts: str) -> Column:
+    """A salt from the row's content and its input partition.
+
+    The first spreads a key that lies in one partition, and the second spreads identical rows. Unlike a random salt,
+    it is the same when a lost task runs again.
+    """
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.expr(f"if({salts} = 1, 0, int(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {salts})))")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -53,3 +53,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that one task is given. Larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which a shuffle spreads its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -62,6 +62,18 @@ def test_identical_rows_that_make_half_a_table_are_spread_over_the_tasks(spark,
     assert largest_task_share(cluster_by(facts, ["key"])) < 0.2
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_hot_key_inside_one_input_partition_is_spread_over_the_tasks(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    configure(ROWS_PER_TASK, 100)
+    configure("spark.sql.adaptive.enabled", False)
+    facts = spark.range(10_000, numPartitions=1).selectExpr("0L AS key", "id")
+    lookup = make_lookup(spark.range(1000).toDF("key"), ["key"])
+
+    assert largest_task_share(lookup_join(facts, lookup).where("id >= 0")) < 0.25
+    assert largest_task_share(cluster_by(facts, ["key"])) < 0.25
+
+
 def test_running_totals_continue_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     random = Random(0)
