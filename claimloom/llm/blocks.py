@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.llm.arrays import Texts, run_bounds, texts_of
 from claimloom.llm.frames import Passengers, by_size, settle
-from claimloom.session import session_settings
+from claimloom.session import session_settings, shuffle_partitions
 from claimloom.workspace import materialize_measured
 
 BLOCK_BYTES = "spark.claimloom.llm.blockBytes"
@@ -81,8 +81,8 @@ class BlockedCorpus:
 
     def group_count(self, blocks_per_group: float) -> int:
         """How many groups give each the share of so many blocks, and leave no shuffle partition idle."""
-        partitions = int(self._blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return max(partitions, int(self.text_bytes / (blocks_per_group * self.block_bytes)) + 1)
+        needed = int(self.text_bytes / (blocks_per_group * self.block_bytes)) + 1
+        return max(needed, shuffle_partitions(self._blocks.sparkSession))
 
     def map(self, compute: Callable[..., pa.Table], schema: str | StructType, *given: Replies) -> DataFrame:
         """The rows of ``compute(block, *arrays)`` for all blocks, with one list of arrays for each of ``given``."""

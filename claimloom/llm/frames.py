@@ -36,9 +36,15 @@ class Passengers:
                 return alias
         raise ValueError(f"there is no column {name!r} among {list(self._names.values())}")
 
+    def consume(self, name: str) -> str:
+        """The alias of a column that the operator reads and does not give back."""
+        alias = self.alias_of(name)
+        del self._names[alias]
+        return alias
+
     def schema_with(self, results: StructType) -> StructType:
         """The schema of the travelling columns followed by ``results``."""
-        return StructType([*self.rows.schema, *results])
+        return StructType([*(self.rows.schema[alias] for alias in self._names), *results])
 
     def restore(self, rows: DataFrame, results: Sequence[str]) -> DataFrame:
         """The caller's columns under their own names, then ``results``, which replace columns named like them."""
@@ -52,11 +58,12 @@ def by_size(
 ) -> Iterator[pa.RecordBatch]:
     """Regroup rows into batches of about ``most_bytes`` of ``column``, each row counting ``row_bytes`` more.
 
-    A batch ends with the row that fills it, so rows stay whole however long they are.
+    The column holds texts or their sizes. A batch ends with the row that fills it, so long rows stay whole.
     """
     waiting, room = [], most_bytes
     for batch in batches:
-        reach = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + row_bytes)
+        sizes = batch[column] if pa.types.is_integer(batch[column].type) else pc.binary_length(batch[column])
+        reach = bounds_of(sizes.fill_null(0).to_numpy() + row_bytes)
         start = 0
         while (end := np.searchsorted(reach, reach[start] + room)) <= len(batch):
             yield pa.concat_batches([*waiting, batch[start:end]])

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.llm.decontamination import mark_contamination
+from claimloom.llm.html_extraction import extract_main_text
+from claimloom.llm.jaccard_join import group_similar
 from claimloom.llm.lm_scoring import score_texts
+from claimloom.llm.neighbours import nearest_neighbours
+from claimloom.llm.packing import cut_pieces, pack_pieces
+from claimloom.llm.quality import Voters, fit_voters, label_texts, score_quality
 from claimloom.llm.substring_dedup import remove_repeated_windows
 from claimloom.llm.suffix_dedup import remove_repeated_bytes
 from claimloom.sources.tables import table_path
@@ -21,12 +27,40 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 
 
+def quality_voters(spark: SparkSession, data_dir: str) -> Voters:
+    """The quality model of the folder's labelled documents outside fold 0."""
+    return fit_voters(label_texts(_texts(spark, data_dir), read(spark, data_dir, "labels").where(~in_fold(0))))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether its label was kept from the model."""
+    scored = score_quality(_texts(spark, data_dir), quality_voters(spark, data_dir))
+    return scored.select("doc_id", in_fold(0).alias("held_out"), "score", "predicted")
+
+
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of four fifths of them."""
     docs = _texts(spark, data_dir).withColumn("held_out", in_fold(1))
     return score_texts(docs, train=~F.col("held_out")).drop("text")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by five-word shingles and a similarity of 0.75."""
+    return group_similar(_texts(spark, data_dir)).drop("text")
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in ten-word windows of the benchmark, and of which items."""
+    return mark_contamination(_texts(spark, data_dir), read(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur twice."""
     return remove_repeated_bytes(_texts(spark, data_dir)).selectExpr(
@@ -34,6 +68,12 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings to each one whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, queries=embeddings.where("vec_id % 20 = 0"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the runs of 35 words that occur twice."""
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
@@ -42,5 +82,15 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
+    return pack_pieces(cut_pieces(_texts(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page."""
+    return extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents").select("doc_id", "text")
