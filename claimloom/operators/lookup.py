@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from claimloom.functions.text import quoted
-from claimloom.operators.salting import BLIND_SALTS, hot_keys, with_every_salt, with_one_salt, with_salt_count
+from claimloom.operators.salting import hot_keys, with_every_salt, with_one_salt
 from claimloom.session import broadcast_limit
 from claimloom.workspace import materialize_measured
 
@@ -78,13 +78,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by shuffling both sides, with the facts of each hot key spread over many tasks. Reads ``facts`` twice."""
-    if facts.isStreaming:
-        # The keys of a stream cannot be counted beforehand, so all are salted.
-        facts, table = (side.withColumn("_salts", F.lit(BLIND_SALTS)) for side in (facts, table))
-    else:
-        hot = hot_keys(facts, keys)
-        if not hot.count:
-            return null_safe_join(facts, table.hint("merge"), keys, how)
-        facts, table = (with_salt_count(side, keys, hot) for side in (facts, table))
-    copies = with_every_salt(table).hint("merge")
-    return null_safe_join(with_one_salt(facts), copies, [*keys, "_salt"], how).drop("_salt")
+    # The keys of a stream cannot be counted beforehand, so all are salted.
+    hot = None if facts.isStreaming else hot_keys(facts, keys)
+    if hot is not None and not hot.count:
+        return null_safe_join(facts, table.hint("merge"), keys, how)
+    copies = with_every_salt(table, keys, hot).hint("merge")
+    return null_safe_join(with_one_salt(facts, keys, hot), copies, [*keys, "_salt"], how).drop("_salt")

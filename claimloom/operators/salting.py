@@ -33,44 +33,42 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(stored, measured["row_count"])
 
 
-def with_salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Add ``_salts`` from the result of :func:`hot_keys`; 1 for all other keys."""
-    if not hot.count:
-        return rows.withColumn("_salts", F.lit(1))
-    hashed = rows.withColumn("_key_hash", _key_hash(keys))
-    if hot.count * _BYTES_PER_HOT_KEY <= broadcast_limit(rows.sparkSession):
-        joined = hashed.join(F.broadcast(hot.rows), "_key_hash", "left")
-    else:
-        copies = hot.rows.withColumn("_copy_of_list", F.expr(f"explode(sequence(0, {BLIND_SALTS - 1}))")).hint("merge")
-        spread = hashed.withColumn("_copy_of_list", _salt_below(rows, str(BLIND_SALTS)))
-        joined = spread.join(copies, ["_key_hash", "_copy_of_list"], "left")
-    return joined.drop("_key_hash", "_copy_of_list").withColumn("_salts", F.expr("coalesce(_salts, 1)"))
-
+def with_one_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """Add ``_salt``, one of the salts of the row's key. Without a list of ``hot`` keys, all are salted."""
+    return _with_salt_count(rows, keys, hot).selectExpr("* EXCEPT (_lot, _salts)", "int(pmod(_lot, _salts)) AS _salt")
 
-def with_one_salt(rows: DataFrame) -> DataFrame:
-    """Replace ``_salts`` by a ``_salt`` below it."""
-    return rows.withColumn("_salt", _salt_below(rows, "_salts")).drop("_salts")
 
-
-def with_every_salt(rows: DataFrame) -> DataFrame:
-    """Replace ``_salts`` by one copy of the row for each ``_salt`` below it."""
-    return rows.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+def with_every_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """One copy of each row for every ``_salt`` that :func:`with_one_salt` may give its key."""
+    salts = "explode(sequence(0, _salts - 1)) AS _salt"
+    return _with_salt_count(rows, keys, hot).selectExpr("* EXCEPT (_lot, _salts)", salts)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one task, or a hot key's into as many as it needs."""
-    salted = with_one_salt(with_salt_count(rows, keys, hot_keys(rows, keys)))
+    salted = with_one_salt(rows, keys, hot_keys(rows, keys))
     return salted.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt").drop("_salt")
 
 
-def _salt_below(rows: DataFrame, salts: str) -> Column:
-    """A salt from the row's content and its input partition.
+def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> DataFrame:
+    """Add the number of ``_salts`` of each row's key, and a ``_lot`` from the row's content and input partition.
 
-    The first spreads a key that lies in one partition, and the second spreads identical rows. Unlike a random salt,
-    it is the same when a lost task runs again.
+    The content spreads a key that lies in one partition, and the partition spreads identical rows. Unlike a random
+    number, the lot is the same when a lost task runs again.
     """
+    if hot is not None and not hot.count:
+        return rows.selectExpr("*", "0 AS _lot", "1 AS _salts")
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.expr(f"if({salts} = 1, 0, int(pmod(xxhash64(spark_partition_id(), {', '.join(hashable)}), {salts})))")
+    rows = rows.selectExpr("*", f"bigint(hash({', '.join(hashable)})) + spark_partition_id() AS _lot")
+    if hot is None:
+        return rows.withColumn("_salts", F.lit(BLIND_SALTS))
+    hashed = rows.withColumn("_key_hash", _key_hash(keys))
+    if hot.count * _BYTES_PER_HOT_KEY <= broadcast_limit(rows.sparkSession):
+        joined = hashed.join(F.broadcast(hot.rows), "_key_hash", "left")
+    else:
+        copies = hot.rows.selectExpr("*", f"explode(sequence(0L, {BLIND_SALTS - 1})) AS _list").hint("merge")
+        joined = hashed.withColumn("_list", F.pmod("_lot", BLIND_SALTS)).join(copies, ["_key_hash", "_list"], "left")
+    return joined.drop("_key_hash", "_list").withColumn("_salts", F.expr("coalesce(_salts, 1)"))
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
