@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
-from claimloom.functions.text import hash_sql, quoted
+from claimloom.functions.text import fingerprint_sql, quoted
 from claimloom.operators.lookup import lookup_join, make_lookup, null_safe_join
 from claimloom.session import rows_per_task
 from claimloom.workspace import materialize, materialize_measured
@@ -14,6 +14,8 @@ from claimloom.workspace import materialize, materialize_measured
 # The thresholds below fail for a stratum with a probability under e to the minus this.
 _CERTAINTY = 60
 
+_WINS_AT_ONCE = 100_000
+
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 20, seed: int = 0) -> DataFrame:
     """Draw ``n / one_in`` rows, rounded up, from each stratum of ``n``, adding ``stratum_rows`` and ``weight``.
@@ -21,7 +23,8 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 20,
     Every row, each copy of a repeated row on its own, gets a lot from a hash of its content, and the lowest
     lots win. The sample so depends neither on the order of the rows nor on their partitioning. As in Meng's
     scalable sampling (2013), lots under one threshold are sure to win and lots over another are sure to lose.
-    Only the lots between, about the square root of a stratum, have to be sorted.
+    Only the lots between, about the square root of a stratum, have to be sorted. The lottery is held among digests
+    of the rows, and only the winners are fetched whole.
     """
     columns = [quoted(column) for column in rows.columns]
     quotas = (
@@ -29,22 +32,31 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 20,
         .agg(*named(stratum_rows="count(*)", _quota=f"(count(*) + {one_in - 1}) DIV {one_in}"))
         .selectExpr("*", f"{_CERTAINTY} + sqrt({_CERTAINTY} * ({_CERTAINTY} + 2 * _quota)) AS _margin")
     )
-    distinct_rows = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    lots = _draw_lots(lookup_join(distinct_rows, make_lookup(quotas, strata)), columns, seed)
+    digested = rows.selectExpr("*", f"substring({fingerprint_sql(columns)}, 1, 16) AS _digest")
+    distinct_rows = digested.groupBy(*strata, "_digest").agg(F.count("*").alias("_copies"))
+    lots = _draw_lots(lookup_join(distinct_rows, make_lookup(quotas, strata)), seed)
 
     is_sure = F.expr("_lot < _quota - _margin")
     places_left = lots.groupBy(*strata).agg((F.max("_quota") - F.count_if(is_sure)).alias("_places_left"))
-    lowest_first = Window.partitionBy(*strata).orderBy("_lot", *columns)
+    lowest_first = Window.partitionBy(*strata).orderBy("_lot", "_digest")
     waiting = lots.where(~is_sure).withColumn("_place", F.row_number().over(lowest_first))
     admitted = null_safe_join(waiting, places_left, strata).where("_place <= _places_left")
 
-    result = [*columns, "stratum_rows", "stratum_rows / _quota AS weight"]
-    return lots.where(is_sure).selectExpr(*result).union(admitted.selectExpr(*result))
+    result = ["_digest", "stratum_rows", "stratum_rows / _quota AS weight"]
+    won = lots.where(is_sure).selectExpr(*result).union(admitted.selectExpr(*result))
+    winners = make_lookup(won.groupBy(*won.columns).agg(*named(_wins="count(*)")), ["_digest"])
+    return (
+        lookup_join(digested, winners)
+        .distinct()
+        .selectExpr("*", f"explode(sequence(0L, _wins - 1, {_WINS_AT_ONCE})) AS _done")
+        .selectExpr("*", f"explode(sequence(1, least(_wins - _done, {_WINS_AT_ONCE}))) AS _win")
+        .selectExpr(*columns, "stratum_rows", "weight")
+    )
 
 
-def _draw_lots(distinct_rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+def _draw_lots(distinct_rows: DataFrame, seed: int) -> DataFrame:
     """One row per copy that may still win, with a ``_lot`` between 0 and the size of its stratum."""
-    lot = F.expr(f"({hash_sql([*columns, '_copy', f'{seed:d}'])} / pow(2, 64) + 0.5D) * stratum_rows")
+    lot = F.expr(f"(xxhash64(_digest, _copy, {seed:d}) / pow(2, 64) + 0.5D) * stratum_rows")
     may_win = "_lot < _quota + _margin"
 
     # A task draws for at most `block` copies of a row. A row with more keeps its first copy as a marker, and

@@ -11,30 +11,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
-from claimloom.operators.cooccurrence import count_together
 from claimloom.operators.filters import filled
-from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
+from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.schema import DRUG, NPI, YEAR
-from claimloom.workspace import materialize_measured
+from claimloom.session import shuffle_partitions
+from claimloom.workspace import materialize, materialize_measured
 
-DRUGS_PER_TASK = 256
+PAIRS_PER_SHARE = 20_000
+PAIRS_PER_TASK = 20_000_000
 
 
 @dataclass(frozen=True)
-class _Baskets:
-    """The distinct baskets as sorted ``drugs`` and ``copies``, the number of all baskets and the largest size."""
+class Baskets:
+    """The distinct baskets as sorted ``drugs`` and ``copies``, the number of all baskets, and the pairs to count."""
 
     rows: DataFrame
     count: int
-    largest: int
+    pairs: float
+
+    @classmethod
+    def of(cls, members: DataFrame) -> "Baskets":
+        """The baskets of rows that name a prescriber, a year and a drug."""
+        grouped = members.groupBy(NPI, YEAR).agg(*named(drugs=f"sort_array(collect_set({DRUG}))"))
+        rows, found = materialize_measured(
+            grouped.groupBy("drugs").agg(*named(copies="count(*)", pairs="pow(size(drugs), 2) / 2")),
+            baskets="coalesce(sum(copies), 0)",
+            pairs="coalesce(sum(pairs), 0)",
+        )
+        return cls(rows, found["baskets"], found["pairs"])
+
+    def shares(self) -> DataFrame:
+        """The baskets, spread over tasks by their pairs and not by their bytes.
+
+        A large basket is cut into ``shares``. Each ``share`` is the sets that begin with every so many of its drugs.
+        """
+        tasks = max(shuffle_partitions(self.rows.sparkSession), ceil(self.pairs / PAIRS_PER_TASK))
+        return (
+            self.rows.selectExpr("drugs", "copies", f"int(least(size(drugs), ceil(pairs / {PAIRS_PER_SHARE}))) shares")
+            .selectExpr("*", "explode(sequence(1, shares)) AS share")
+            .repartition(tasks, "drugs", "share")
+        )
 
 
 def co_prescribed_drugs(records: DataFrame) -> DataFrame:
     """For each pair of drugs that share a basket: how many they share, and the lift over independence."""
-    baskets = _baskets(records)
+    baskets = Baskets.of(filled(records, NPI, DRUG))
     members = baskets.rows.selectExpr("explode(drugs) AS drug", "copies")
     singles = make_lookup(_count_sets(members, ["drug"]), ["drug"])
-    pairs = count_together(baskets.rows, "drugs", "copies").toDF("drug_a", "drug_b", "baskets_both")
+    pairs = _count_sets(_extend(_sets_of_one(baskets.shares()), "drug_2"), ["drug_1", "drug_2"])
+    pairs = pairs.toDF("drug_a", "drug_b", "baskets_both")
     for side in "ab":
         pairs = lookup_join(pairs, singles.renamed({"drug": f"drug_{side}", "baskets": f"baskets_{side}"}))
     return pairs.selectExpr("*", f"baskets_both * {baskets.count}D / (double(baskets_a) * baskets_b) AS lift")
@@ -45,51 +70,35 @@ def frequent_drug_sets(
 ) -> DataFrame:
     """The sets of drugs of the given ``sizes`` that enough baskets contain, with exact counts.
 
-    Sets grow one drug at a time, and only frequent ones grow (Apriori). A large basket so costs as much as the
-    frequent sets in it, not as all its subsets. FP-growth cannot stop at a size, and would list every subset
-    of the drugs that a few large baskets share.
+    Baskets are cut down to their frequent drugs, and equal ones merged. Sets then grow one drug at a time, and only
+    frequent ones grow (Apriori). A large basket so costs as much as the frequent sets in it, not as all its subsets.
+    FP-growth cannot stop at a size, and would list every subset of the drugs that a few large baskets share.
     """
-    baskets = _baskets(records)
-    sets = _sets_of_one(baskets)
-    needed = max(min_baskets, ceil(Fraction(str(min_support)) * baskets.count))
-    columns = [f"drug_{place}" for place in range(1, max(sizes) + 1)]
+    members = materialize(filled(records, NPI, DRUG).select(NPI, YEAR, DRUG).distinct())
+    all_baskets = members.drop(DRUG).distinct().count()
+    is_frequent = f"baskets >= {max(min_baskets, ceil(Fraction(str(min_support)) * all_baskets))}"
+    singles = make_lookup(members.groupBy(DRUG).agg(*named(baskets="count(*)")).where(is_frequent), [DRUG])
+    shares = Baskets.of(lookup_join(members, singles, "semi")).shares()
+    sets = _sets_of_one(materialize(shares.where(f"size(drugs) >= {min(sizes)}")))
 
-    frequent: list[Lookup] = []
-    for size in range(1, len(columns) + 1):
-        if frequent:
-            sets = _extend(lookup_join(sets, frequent[-1], "semi"), columns[size - 1])
-            without_first = frequent[-1].renamed(dict(zip(columns, columns[1:])))
-            candidates = lookup_join(sets.select(*columns[:size], "copies"), without_first, "semi")
-        else:
-            candidates = sets
-        counted = _count_sets(candidates, columns[:size]).where(f"baskets >= {needed}")
-        frequent.append(make_lookup(counted, columns[:size]))
+    columns = [f"drug_{place}" for place in range(1, max(sizes) + 1)]
+    frequent = [singles.renamed({DRUG: "drug_1"})]
+    for size in range(2, len(columns) + 1):
+        sets = _extend(lookup_join(sets, frequent[-1], "semi") if size > 2 else sets, columns[size - 1])
+        without_first = frequent[-1].renamed(dict(zip(columns, columns[1:])))
+        candidates = lookup_join(sets.select(*columns[:size], "copies"), without_first, "semi") if size > 2 else sets
+        frequent.append(make_lookup(_count_sets(candidates, columns[:size]).where(is_frequent), columns[:size]))
 
     found = frequent[-1].rows
     for size in sizes[:-1]:
         found = found.unionByName(frequent[size - 1].rows, allowMissingColumns=True)
-    return found.selectExpr("*", f"try_divide(baskets, {baskets.count}) AS support")
-
-
-def _baskets(records: DataFrame) -> _Baskets:
-    grouped = filled(records, NPI, DRUG).groupBy(NPI, YEAR).agg(*named(drugs=f"sort_array(collect_set({DRUG}))"))
-    rows, found = materialize_measured(
-        grouped.groupBy("drugs").agg(*named(copies="count(*)")),
-        baskets="coalesce(sum(copies), 0)",
-        largest="coalesce(max(size(drugs)), 0)",
-    )
-    return _Baskets(rows, found["baskets"], found["largest"])
+    return found.selectExpr("*", f"try_divide(baskets, {all_baskets}) AS support")
 
 
-def _sets_of_one(baskets: _Baskets) -> DataFrame:
+def _sets_of_one(shares: DataFrame) -> DataFrame:
     """Each basket once per drug, as ``drug_1``. ``taken`` is the number of its drugs up to the set's last one."""
-    rows = baskets.rows.selectExpr("*", "0 AS taken")
-    if baskets.largest <= DRUGS_PER_TASK:
-        return _extend(rows, "drug_1")
-    # The work on a basket grows faster than its size, so the sets of a large one are dealt out to all tasks.
-    is_large = F.expr(f"size(drugs) > {DRUGS_PER_TASK}")
-    dealt_out = _extend(rows.where(is_large), "drug_1").repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return _extend(rows.where(~is_large), "drug_1").union(dealt_out)
+    firsts = shares.selectExpr("drugs", "copies", "explode(sequence(share, size(drugs), shares)) AS taken")
+    return firsts.selectExpr("*", "drugs[taken - 1] AS drug_1")
 
 
 def _extend(sets: DataFrame, column: str) -> DataFrame:

@@ -143,7 +143,7 @@ def test_components_of_a_long_chain_a_large_hub_and_small_pieces(spark, configur
 
 
 def test_baskets_of_every_size_count(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "DRUGS_PER_TASK", 5)
+    monkeypatch.setattr(baskets, "PAIRS_PER_SHARE", 5)
     random = Random(0)
     drugs = [f"DRUG {number:02d}" for number in range(30)]
     sets = [drugs] * 2 + [sorted(random.sample(drugs[:9], random.randint(1, 6))) for _ in range(40)]
@@ -156,6 +156,11 @@ def test_baskets_of_every_size_count(spark, monkeypatch):
     assert_same_rows(baskets.frequent_drug_sets(records), [(*names, count, count / 42) for names, count in frequent])
 
 
+def test_a_basket_of_thousands_of_drugs_is_spread_over_the_tasks(spark):
+    members = spark.range(3000).selectExpr("'1' AS prscrbr_npi", "2021 AS data_year", "string(id) AS gnrc_name")
+    assert largest_task_share(baskets.Baskets.of(members).shares()) < 0.2
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_the_sample_has_exact_quotas_fair_shares_and_ignores_the_layout(spark, request, configure, folder):
     source = read_table(spark, request.getfixturevalue(folder), "source_records")
