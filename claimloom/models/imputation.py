@@ -79,30 +79,38 @@ _HIDDEN = {
     PATIENTS: _Hidden(f"{CLAIMS}_estimate * patients_per_claim", high=f"least({LARGEST_HIDDEN_COUNT}, {CLAIMS}_high)"),
     SENIOR_CLAIMS: _senior_count(CLAIMS, SENIOR_FLAG, "senior_part"),
     SENIOR_PATIENTS: _senior_count(PATIENTS, SENIOR_PATIENT_FLAG, _SENIOR_SHARE),
-    SENIOR_COST: _Hidden(f"{COST} * {_SENIOR_SHARE}", low=f"least({COST}, 0)", high=f"greatest({COST}, 0)"),
+    SENIOR_COST: _Hidden(
+        f"nvl2({COST}, {COST} * {_SENIOR_SHARE}, try_divide({SENIOR_CLAIMS}_estimate, claims_per_cost))",
+        low=f"least({COST}, 0)",
+        high=f"CASE WHEN {COST} IS NOT NULL THEN greatest({COST}, 0) WHEN {SENIOR_CLAIMS}_high = 0 THEN 0 END",
+    ),
 }
 
 
 def impute_hidden(records: DataFrame) -> DataFrame:
     """Add ``<measure>_estimate``, ``_low`` and ``_high`` for claims, patients and the figures for age 65+.
 
-    All three equal the measure where it is visible.
+    All three equal the measure where it is visible. ``_high`` is null where nothing bounds the value, as for the cost
+    of age 65+ in a record that shows no cost at all.
     """
     rows = _with_drug_ratios(records)
     for measure, hidden in _HIDDEN.items():
         low, high = f"{measure}_low", f"{measure}_high"
+        ceiling = f"if({hidden.high} < {hidden.low}, {hidden.low}, {hidden.high})"
+        guess = f"coalesce({hidden.guess}, ({low} + {high}) / 2)"
         rows = rows.selectExpr(
             "*",
             f"double(coalesce({measure}, {hidden.low})) AS {low}",
-            f"double(coalesce({measure}, greatest({hidden.low}, {hidden.high}))) AS {high}",
-        ).selectExpr(
-            "*", f"greatest({low}, least({high}, coalesce({hidden.guess}, ({low} + {high}) / 2))) AS {measure}_estimate"
-        )
+            f"double(coalesce({measure}, {ceiling})) AS {high}",
+        ).selectExpr("*", f"greatest({low}, least({high}, {guess})) AS {measure}_estimate")
     return rows.drop("senior_spread", *_RATIOS)
 
 
 def estimate_totals(records: DataFrame) -> DataFrame:
-    """Per drug and measure: the visible total, the estimated whole total, and bounds on the whole total."""
+    """Per drug and measure: the visible total, the estimated whole total, and bounds on the whole total.
+
+    The upper bound is null if that of any record is.
+    """
     measures = ", ".join(
         f"""struct('{measure}' AS measure,
             count(*) AS num_records,
@@ -110,7 +118,7 @@ def estimate_totals(records: DataFrame) -> DataFrame:
             double(coalesce(sum({measure}), 0)) AS visible_total,
             round(sum({measure}_estimate), 2) AS estimated_total,
             round(sum({measure}_low), 2) AS lower_bound,
-            round(sum({measure}_high), 2) AS upper_bound)"""
+            if(count({measure}_high) = count(*), round(sum({measure}_high), 2), NULL) AS upper_bound)"""
         for measure in _HIDDEN
     )
     used = records.select(DRUG, FILLS, COST, SENIOR_FLAG, SENIOR_PATIENT_FLAG, *_HIDDEN)

@@ -8,10 +8,6 @@ prescribers, even if a third of them have the very same drugs. Similarities are
 approximate.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +16,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
 from claimloom.operators.filters import filled
+from claimloom.operators.ranking import with_position
 from claimloom.schema import DRUG, NPI
 from claimloom.shipping import ship_with_tasks
-from claimloom.workspace import materialize
+from claimloom.workspace import materialize_measured
 
 ship_with_tasks(__name__)
 
@@ -34,40 +31,36 @@ def similar_prescribers(
 
     More ``orders`` or a larger ``neighbourhood`` find more of the truly closest peers, and cost more.
     """
-    drug_sets = materialize(
+    drug_sets, found = materialize_measured(
         filled(records, NPI, DRUG)
         .groupBy(NPI)
         .agg(*named(drugs=f"collect_set(xxhash64({DRUG}))"))
         .where(f"size(drugs) >= {min_drugs:d}")
     )
-    line_up = ("ordering", "drugs", NPI)
-    found = (
-        drug_sets.withColumn("ordering", F.expr(f"explode(sequence(1, {orders:d}))"))
-        .withColumn("drugs", F.expr("sort_array(transform(drugs, drug -> xxhash64(ordering, drug)))"))
-        .repartitionByRange(*line_up)
-        .sortWithinPartitions(*line_up)
-        .mapInArrow(
-            partial(_closest_nearby, peers=peers, neighbourhood=neighbourhood),
-            f"{NPI} string, peer_npi string, similarity double",
-        )
+    shuffled = drug_sets.withColumn("ordering", F.expr(f"explode(sequence(1, {orders:d}))")).withColumn(
+        "drugs", F.expr("sort_array(transform(drugs, drug -> xxhash64(ordering, drug)))")
+    )
+    # Blocks are cut by position in the whole line, so they depend on the data alone. Each overlaps the next.
+    place, overlap = f"(position - 1) % {max(found['row_count'], 1)}", neighbourhood // 8
+    blocks = f"sequence(greatest({place} - {overlap}, 0) DIV {neighbourhood}, {place} DIV {neighbourhood})"
+
+    def closest(block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_closest_within(block.sort_by(NPI).combine_chunks().to_batches()[0], peers)])
+
+    nearby = (
+        with_position(shuffled, [F.asc("ordering"), F.asc("drugs"), F.asc(NPI)])
+        .selectExpr("ordering", f"explode({blocks}) AS block", NPI, "drugs")
+        .groupBy("ordering", "block")
+        .applyInArrow(closest, f"{NPI} string, peer_npi string, similarity double")
     )
     closest_first = Window.partitionBy(NPI).orderBy(F.desc("similarity"), "peer_npi")
     return (
-        found.select(NPI, F.dense_rank().over(closest_first).alias("rank"), "peer_npi", "similarity")
+        nearby.select(NPI, F.dense_rank().over(closest_first).alias("rank"), "peer_npi", "similarity")
         .where(f"rank <= {peers:d}")
         .distinct()
     )
 
 
-def _closest_nearby(batches: Iterator[pa.RecordBatch], peers: int, neighbourhood: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, starts = np.unique(batch["ordering"].to_numpy(), return_index=True)
-        for start, end in pairwise([*starts, len(batch)]):
-            borders = np.linspace(start, end, -(-(end - start) // neighbourhood) + 1, dtype=int)
-            for first, after_last in pairwise(borders):
-                yield _closest_within(batch[first:after_last].sort_by(NPI), peers)
-
-
 def _closest_within(block: pa.RecordBatch, peers: int) -> pa.RecordBatch:
     """Each row's closest others in a block that is sorted by id, so that ties go to the first id."""
     _, drugs, users = np.unique(block["drugs"].flatten().to_numpy(), return_inverse=True, return_counts=True)

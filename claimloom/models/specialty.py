@@ -1,15 +1,14 @@
 """Each prescriber's specialty as the drugs they prescribe suggest it, by naive Bayes."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
 from claimloom.models.holdout import held_out
 from claimloom.operators.filters import filled
+from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.schema import DRUG, NPI, SPECIALTY
-from claimloom.workspace import materialize_measured, run_together
+from claimloom.workspace import materialize, run_together
 
 _IS_TRAINING = "NOT held_out AND stated_type IS NOT NULL"
 
@@ -17,28 +16,36 @@ _IS_TRAINING = "NOT held_out AND stated_type IS NOT NULL"
 def classify_specialties(records: DataFrame, smoothing: float = 0.1) -> DataFrame:
     """Per prescriber: the specialty stated most often, and the ``predicted_type``.
 
-    A missing label can be filled from the prediction, and one that disagrees with it deserves a look. The
-    model is one weight per specialty and drug name, so it does not grow with the number of prescribers.
+    A missing label can be filled from the prediction, and one that disagrees with it deserves a look. The model is a
+    table with one count for each specialty and drug name that occur together, of whatever size. A prescriber is weighed
+    for the specialties that use one of their drugs and for the commonest, which wins if none of their drugs is known.
     """
-    prescribers, found = materialize_measured(
-        filled(records, NPI)
-        .groupBy(NPI)
-        .agg(
-            *named(stated_type=f"mode(nullif({SPECIALTY}, ''), true)", drugs=f"collect_set(coalesce({DRUG}, ''))"),
-            held_out(),
-        ),
-        examples=f"count_if({_IS_TRAINING})",
+    known = filled(records, NPI)
+    stated = known.groupBy(NPI).agg(*named(stated_type=f"mode(nullif({SPECIALTY}, ''), true)"), held_out())
+    prescribers, uses = run_together(
+        records.sparkSession,
+        lambda: make_lookup(stated, [NPI]),
+        lambda: materialize(known.selectExpr(NPI, f"coalesce({DRUG}, '') AS drug").distinct()),
     )
-    described = [NPI, "stated_type", "held_out"]
-    if not found["examples"]:
-        return prescribers.select(*described, F.lit(None).cast("string").alias("predicted_type"))
+    members = prescribers.rows.where(_IS_TRAINING).groupBy("stated_type").agg(*named(members="count(*)"))
+    commonest = members.orderBy(F.desc("members"), "stated_type").first()
+    fallback = F.lit(commonest and commonest.stated_type).cast("string")
+    if not commonest:
+        return prescribers.rows.withColumn("predicted_type", fallback)
 
-    training = prescribers.where(_IS_TRAINING)
-    labels, vocabulary = run_together(
-        records.sparkSession,
-        lambda: StringIndexer(inputCol="stated_type", outputCol="label").fit(training),
-        lambda: CountVectorizer(inputCol="drugs", outputCol="features").fit(training),
+    counts = materialize(lookup_join(uses, prescribers).where(_IS_TRAINING).groupBy("drug", "stated_type").count())
+    gains = counts.selectExpr("drug", "stated_type", f"log1p(count / {smoothing!r}D) AS gain", "0 AS drugs")
+    vocabulary = counts.select("drug", fallback, *named(gain="0D", drugs="1")).distinct()
+    weights = make_lookup(gains.union(vocabulary), ["drug"], drugs="sum(drugs)")
+    unseen = f"ln({smoothing!r}D / (sum(count) + {smoothing * weights.metrics['drugs']!r}D))"
+    specialties = counts.groupBy("stated_type").agg(*named(unseen=unseen)).join(members, "stated_type")
+
+    evidence = lookup_join(uses, weights).groupBy(NPI, "stated_type").agg(*named(gain="sum(gain)", drugs="sum(drugs)"))
+    predictions = (
+        lookup_join(evidence, make_lookup(specialties, ["stated_type"]))
+        .withColumn("drugs", F.max("drugs").over(Window.partitionBy(NPI)))
+        .groupBy(NPI)
+        .agg(*named(best="min(struct(-round(ln(members) + drugs * unseen + gain, 9), stated_type)).stated_type"))
     )
-    model = NaiveBayes(smoothing=smoothing).fit(vocabulary.transform(labels.transform(training)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels)
-    return naming.transform(model.transform(vocabulary.transform(prescribers))).select(*described, "predicted_type")
+    classified = prescribers.rows.join(predictions, NPI, "left")
+    return classified.select(NPI, "stated_type", "held_out", F.coalesce("best", fallback).alias("predicted_type"))

@@ -20,7 +20,22 @@ from claimloom.models.similarity import similar_prescribers
 from claimloom.models.specialty import classify_specialties
 from claimloom.plans.defaults import TRACKED_DRUG
 from claimloom.plans.sql import statement
-from claimloom.schema import BRAND, CLAIMS, COST, DRUG, NPI, PATIENTS, PRODUCT_YEAR, SENIOR_CLAIMS, SPECIALTY, YEAR
+from claimloom.schema import (
+    BRAND,
+    CLAIMS,
+    COST,
+    DRUG,
+    NPI,
+    PATIENTS,
+    PRODUCT_YEAR,
+    SENIOR_CLAIMS,
+    SENIOR_COST,
+    SENIOR_FLAG,
+    SENIOR_PATIENT_FLAG,
+    SENIOR_PATIENTS,
+    SPECIALTY,
+    YEAR,
+)
 from claimloom.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import frame, staged
@@ -96,6 +111,15 @@ def test_similar_prescribers_on_odd_rows_and_on_many_equal_sets(spark, odd_recor
     assert share_of_best_similarity(odd_records.union(twins)) >= 0.99
 
 
+def test_similar_prescribers_do_not_depend_on_partitions_or_batch_sizes(spark, data_dir, configure):
+    records = read_table(spark, data_dir, "staged_records")
+    usual = rows_of(similar_prescribers(records, neighbourhood=32))
+    configure("spark.sql.shuffle.partitions", 200)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    assert_same_rows(similar_prescribers(records, neighbourhood=32), usual)
+
+
 def test_cost_model_beats_the_products_average_on_held_out_prescribers(staged_records):
     rows = local(predict_costs(staged_records)).astype({COST: float}).fillna({BRAND: "?", DRUG: "?"})
     training, test = (rows[(rows.held_out == side) & (rows[COST] > 0)] for side in (False, True))
@@ -163,6 +187,15 @@ def test_specialties_cover_odd_rows_and_never_see_held_out_labels(odd_records, o
     assert_same_rows(classify_specialties(altered).drop("stated_type"), predicted.drop("stated_type"))
 
 
+def test_every_drug_name_counts_however_many_there_are(spark):
+    def uses(npi, specialty, drugs):
+        return spark.range(*drugs).selectExpr(f"'{npi}' AS {NPI}", f"'{specialty}' {SPECIALTY}", f"string(id) {DRUG}")
+
+    common = uses("1", "Broad", [270_000]).union(uses("2", "Broad", [270_000]))
+    rare = uses("3", "Narrow", [-3, 0]).union(uses("5", "Unknown", [-3, 0]))
+    assert classify_specialties(common.union(rare)).where("held_out").first().predicted_type == "Narrow"
+
+
 def test_segments_are_all_used_tight_and_settled(staged_records):
     rows = local(segment_prescribers(staged_records))
     logs = np.log(rows[list(TRAITS)])
@@ -195,26 +228,43 @@ def test_estimated_totals_recover_most_of_what_was_hidden(spark):
     def shown(count):
         return None if 1 <= count <= 10 else count
 
-    for _ in range(4000):
+    def flag(part, whole):
+        return "*" if shown(part) is None else "#" if shown(whole - part) is None else ""
+
+    for number in range(4000):
         claims = 1 + int(random.lognormvariate(3, 1))
         patients = max(1, round(claims * random.uniform(0.2, 0.4)))
         seniors = round(claims * random.uniform(0.5, 0.9))
-        truth.update({CLAIMS: claims, PATIENTS: patients, SENIOR_CLAIMS: seniors})
-        flag = "*" if shown(seniors) is None else "#" if shown(claims - seniors) is None else ""
-        visible = {"claims": shown(claims), "patients": shown(patients), SENIOR_CLAIMS: None if flag else seniors}
-        records.append(staged(**visible, ge65_sprsn_flag=flag, fills=claims * random.uniform(1, 2), cost=9 * claims))
+        elders = round(patients * seniors / claims)
+        truth.update({CLAIMS: claims, PATIENTS: patients, SENIOR_CLAIMS: seniors, SENIOR_PATIENTS: elders})
+        truth[SENIOR_COST] += 9 * seniors
+        visible = {"claims": shown(claims), "patients": shown(patients), "cost": 9 * claims if number % 5 else None}
+        flags = {SENIOR_FLAG: flag(seniors, claims), SENIOR_PATIENT_FLAG: flag(elders, patients)}
+        visible |= {} if flags[SENIOR_FLAG] else {SENIOR_CLAIMS: seniors, SENIOR_COST: 9 * seniors}
+        visible |= {} if flags[SENIOR_PATIENT_FLAG] else {SENIOR_PATIENTS: elders}
+        records.append(staged(**visible, **flags, fills=claims * random.uniform(1, 2)))
 
     totals = local(estimate_totals(frame(spark, records))).set_index("measure")
+    assert totals.index[totals.upper_bound.isna()].tolist() == [SENIOR_COST]
+    totals = totals.fillna(np.inf)
     for measure, true_total in truth.items():
         row = totals.loc[measure]
-        assert row.visible_total < row.lower_bound <= true_total <= row.upper_bound
+        assert row.visible_total < row.lower_bound or measure == SENIOR_COST
+        assert row.lower_bound <= true_total <= row.upper_bound
         assert abs(row.estimated_total - true_total) < 0.05 * (true_total - row.visible_total)
 
 
+def test_a_missing_cost_is_neither_zero_nor_a_bound(spark):
+    priced = staged(claims=200, cost=1000, ge65_tot_clms=100, ge65_tot_drug_cst=500)
+    totals = estimate_totals(frame(spark, [priced, staged(claims=200, cost=None, ge65_tot_clms=190)]))
+    figures = totals.where(F.col("measure") == SENIOR_COST).drop(DRUG, "measure", "num_records", "hidden_records")
+    assert rows_of(figures) == [(500, 500 + 190 * 5, 500, None)]
+
+
 def test_estimated_totals_stay_within_their_bounds_on_odd_rows(odd_records):
     totals = local(estimate_totals(odd_records))
     assert totals.groupby("measure").num_records.sum().tolist() == [odd_records.count()] * 5
-    assert totals.estimated_total.between(totals.lower_bound, totals.upper_bound).all()
+    assert totals.estimated_total.between(totals.lower_bound, totals.upper_bound.fillna(np.inf)).all()
 
 
 def test_planted_anomalies_lead_the_review_list_with_their_reasons(spark):
