@@ -1,11 +1,16 @@
-"""Checks on what the API delivered: its keys, its overlaps and its gaps."""
+"""Checks on what the API delivered: its keys, its overlaps and its gaps.
+
+``fields`` are the keys of a record, spelt as the API spells them.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
 from claimloom.functions.json_pages import page_maps, page_records
-from claimloom.functions.text import fingerprint_sql
+from claimloom.functions.text import fingerprint_sql, quoted
 from claimloom.operators.extracts import latest_good_pages, run_lookup
 from claimloom.operators.lookup import lookup_join
 from claimloom.operators.slices import FILTER, slice_members
@@ -18,7 +23,7 @@ def _record_keys() -> Column:
     return F.expr("explode(array_prepend(array_distinct(map_keys(record)), NULL)) AS key_name")
 
 
-def page_key_profile(runs: DataFrame, pages: DataFrame) -> DataFrame:
+def page_key_profile(runs: DataFrame, pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Per release year, every key that records came with: how often it was there, null or absent."""
     records = lookup_join(answered_once(pages), run_lookup(runs, YEAR)).select(
         YEAR, "fetched_at", F.explode(page_maps()).alias("record")
@@ -42,7 +47,7 @@ def page_key_profile(runs: DataFrame, pages: DataFrame) -> DataFrame:
             "records_with_key",
             "null_values",
             (all_records - F.col("records_with_key")).alias("records_without_key"),
-            F.col("key_name").isin(*RECORD_FIELDS).alias("is_known"),
+            F.col("key_name").isin(*fields).alias("is_known"),
             F.col("key_name").contains(FLAG_MARKER).alias("is_suppression_flag"),
             "first_seen",
         )
@@ -50,10 +55,10 @@ def page_key_profile(runs: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def page_overlap(pages: DataFrame) -> DataFrame:
+def page_overlap(pages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Per run: its pages, its records, the distinct ones, and those that came at several offsets."""
-    fingerprint = F.expr(f"record -> {fingerprint_sql(f'record.{field}' for field in RECORD_FIELDS)}")
-    fingerprints = F.call_function("transform", page_records(text_schema()), fingerprint)
+    fingerprint = F.expr(f"record -> {fingerprint_sql(f'record.{quoted(field)}' for field in fields)}")
+    fingerprints = F.call_function("transform", page_records(text_schema(fields)), fingerprint)
     return (
         latest_good_pages(pages.withColumn("records", fingerprints))
         .select("run_id", "page_offset", F.posexplode_outer("records").alias("position", "record"))
@@ -77,13 +82,15 @@ def page_overlap(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_completeness(runs: DataFrame, pages: DataFrame, source: DataFrame) -> DataFrame:
+def extract_completeness(
+    runs: DataFrame, pages: DataFrame, source: DataFrame, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
     """Per year and filter: the distinct records that the source holds against those that were fetched."""
     request = (YEAR, *FILTER)
-    record = f"{fingerprint_sql(RECORD_FIELDS)} AS record"
+    record = f"{fingerprint_sql(map(quoted, fields))} AS record"
     requests = runs.select(*request).distinct()
     expected = slice_members(source, requests, also_on=[YEAR])
-    fetched = records_of(lookup_join(pages, run_lookup(runs, *request)), keep=request)
+    fetched = records_of(lookup_join(pages, run_lookup(runs, *request)), request, fields)
     return (
         expected.selectExpr(*request, record, "true AS expected", "false AS fetched")
         .union(fetched.selectExpr(*request, record, "false", "true"))
