@@ -8,15 +8,33 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom import files
 from claimloom.errors import JobError
-from claimloom.jobs import end_to_end, explore, extract, fanout, load, marts, merge, quarantine, repair, yearly_load
+from claimloom.jobs import (
+    end_to_end,
+    explore,
+    extract,
+    fanout,
+    intake,
+    load,
+    marts,
+    merge,
+    open_schema,
+    quarantine,
+    repair,
+    slice_refresh,
+    warehouse,
+    yearly_load,
+)
 from claimloom.operators.slices import Slice
 from claimloom.plans import defaults
 from claimloom.plans.catalog import named_plans
+from claimloom.reports import totals
 from claimloom.reports.sketches import prescriber_reach
 from claimloom.schema import DRUG, RECORD_FIELDS, YEAR
 from claimloom.session import build_session
-from claimloom.sinks.parquet import write_and_read
+from claimloom.sinks.catalog import replace_table
+from claimloom.sinks.parquet import current_version, write_and_read, write_dataset
 from claimloom.sources.endpoints import HttpEndpoint
 from claimloom.sources.paged_api import Pace, fetch_runs, scan_slice
 from claimloom.sources.tables import read_table, read_tables, register_tables, stream_table, table_path
@@ -49,6 +67,20 @@ _STREAMS = {
     "price-alerts": (revisions.raise_price_alerts, "record_revisions", ["staged_records"]),
 }
 
+_TABLE_REPORTS = {
+    report.__name__: report
+    for report in (
+        totals.dataset_overview,
+        totals.total_cost_and_claims,
+        totals.avg_cost_per_claim,
+        totals.brand_breakdown,
+        totals.brand_claim_share,
+        totals.cost_by_state,
+        totals.claims_by_type,
+        totals.top_records_by_claims,
+    )
+}
+
 _SLICE = {"type": _slice, "metavar": "FIELD=VALUE"}
 _OPTIONS: dict[str, dict[str, Any]] = {
     "plan": {"choices": named_plans(), "metavar": "PLAN", "help": "a name that 'plans' lists"},
@@ -64,6 +96,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--drug": {"default": defaults.TRACKED_DRUG, "help": "clean drug name (default: %(default)s)"},
     "--clean": {"required": True, "help": "clean Parquet data set"},
     "--table": {"required": True, "help": "name of the warehouse table"},
+    "--published": {"help": "the table's published versions, for a session whose catalog does not know it"},
+    "--report": {"choices": _TABLE_REPORTS, "help": "one report in its own columns (default: the four analyses)"},
+    "--source": {"required": True, "help": "raw Parquet data set with any columns"},
     "--expected-rows": {"type": int, "required": True, "help": "another count gives a warning"},
     "--url": {"required": True, "help": "address of one release in the paged API"},
     "--year": {"type": int, "required": True, "help": "year of that release"},
@@ -154,6 +189,38 @@ def _pull(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.load_slice(source.withColumn(YEAR, F.lit(args.year)), config).ledger
 
 
+@_command("load-pages", "--data", "--output", "--table")
+def _load_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the responses of all finished runs into a table with a column for every key, in whatever case it comes."""
+    inputs = read_tables(spark, args.data, "extract_runs", "api_pages")
+    return open_schema.load_open_schema(*inputs, f"{args.output}/pooled", args.table).table
+
+
+@_command("refresh-slices", "--data", "--output")
+def _refresh_slices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Let each newly finished run replace its own slice of one table."""
+    inputs = read_tables(spark, args.data, "extract_runs", "api_pages")
+    refreshed = slice_refresh.refresh_slices(*inputs, f"{args.output}/refreshed")
+    write_dataset(refreshed.idle_runs, f"{args.output}/idle_runs")
+    return refreshed.table
+
+
+@_command("intake", "--source", "--output")
+def _intake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Profile and clean a stored source with whatever columns it has."""
+    return intake.take_in(spark, args.source, f"{args.output}/intake").columns
+
+
+@_command("analyse", "--table", "--published", "--report", "--save")
+def _analyse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on a warehouse table that a load has made."""
+    if args.published and not spark.catalog.tableExists(args.table):
+        replace_table(spark, args.table, current_version(spark, args.published))
+    report = _TABLE_REPORTS.get(args.report)
+    result = report(spark.table(args.table)) if report else warehouse.analyse_table(spark, args.table)
+    return write_and_read(result, args.save) if args.save else result
+
+
 @_command("fan-out", "--data", "--output")
 def _fan_out(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and write every slice in candidate_slices."""
@@ -178,9 +245,11 @@ def _screen(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("merge", "--data", "--output")
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge record_revisions into the multi-year table."""
-    folders = f"{args.output}/table", f"{args.output}/quarantine"
-    return merge.merge_revisions(*read_tables(spark, args.data, "record_revisions", "staged_records"), *folders).table
+    """Merge record_revisions into a table that starts as the one of 'load-years', or else as staged_records."""
+    revised, initial = read_tables(spark, args.data, "record_revisions", "staged_records")
+    if files.exists(spark, f"{args.output}/table"):
+        initial = spark.read.schema(initial.schema).parquet(f"{args.output}/table").select(*initial.columns)
+    return merge.merge_revisions(revised, initial, f"{args.output}/merged", f"{args.output}/quarantine").table
 
 
 @_command("repair", "--data", "--output", "--drug")

@@ -26,6 +26,28 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+class OwnFolders:
+    """The folders that one writer has made itself. It can remove no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, path: str) -> None:
+        """Make the folder. One that is there already does not become the writer's own."""
+        system, location = _locate(self._spark, path)
+        if not system.exists(location) and system.mkdirs(location):
+            self._made.add(path)
+
+    def discard(self, path: str) -> bool:
+        """Remove the folder if it is the writer's own, and say whether it was."""
+        if path not in self._made:
+            return False
+        self._made.remove(path)
+        system, location = _locate(self._spark, path)
+        return system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI."""
     system, location = _locate(spark, path)
@@ -65,3 +87,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+
+
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new small file that readers see whole or not at all."""
+    write_note(spark, f"{path}.draft", text)
+    system, location = _locate(spark, path)
+    if not system.rename(location.suffix(".draft"), location):
+        raise OSError(f"{path} could not be published")

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from claimloom.errors import EmptyExtractError
 from claimloom.functions.aggregates import named, visible_totals
 from claimloom.jobs.extract import StoredSlice, store_slice
 from claimloom.jobs.load import Load, load_and_validate
-from claimloom.operators.slices import Slice, cut_slice, require_non_empty
+from claimloom.operators.slices import Slice, cut_slice
 from claimloom.schema import YEAR
 from claimloom.workspace import materialize_measured
 
@@ -43,9 +44,12 @@ class SliceLoad:
 def load_slice(source: DataFrame, config: SliceLoadConfig) -> SliceLoad:
     """Snapshot, clean, publish, load, validate and reconcile. An empty slice fails before anything is written.
 
-    Every stage replaces its whole output from the stage before, so starting again repairs a stop anywhere.
+    The source is scanned once. Every stage makes its whole output from the stage before, so starting again repairs a
+    stop anywhere.
     """
-    raw = require_non_empty(cut_slice(source, config.wanted), config.wanted)
+    raw, extracted = materialize_measured(cut_slice(source, config.wanted))
+    if not extracted["row_count"]:
+        raise EmptyExtractError(f"no records for {config.wanted}")
     stored = store_slice(raw, config.wanted, config.raw_dir, config.clean_dir)
     storage_path = f"{config.storage_dir}/{config.wanted.name}"
     load = load_and_validate(source.sparkSession, stored.clean_path, storage_path, config.table_name, stored.clean_rows)

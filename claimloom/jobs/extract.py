@@ -5,37 +5,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.errors import EmptyExtractError
-from claimloom.functions.json_pages import page_length
+from claimloom.functions.aggregates import named
+from claimloom.functions.json_pages import value_under
 from claimloom.operators.cleaning import clean
-from claimloom.operators.extracts import follow_runs, latest_good_pages, page_number, run_lookup, run_status
-from claimloom.operators.lookup import lookup_join, make_lookup
-from claimloom.operators.profiling import first_values, flag_columns, null_count_sql
+from claimloom.operators.extracts import pool_finished_runs, run_lookup, run_status
+from claimloom.operators.lookup import lookup_join
+from claimloom.operators.profiling import SAMPLE_ROWS, RawProfile, null_count_sql
 from claimloom.operators.slices import FILTER, Slice
 from claimloom.schema import RECORD_FIELDS, YEAR
 from claimloom.sinks.csv_snapshot import write_snapshot
 from claimloom.sinks.parquet import write_and_read, write_dataset
-from claimloom.sources.pages import failed_responses, record_keys, records_of, traced_records
-from claimloom.workspace import materialize, materialize_measured, observed, run_together
+from claimloom.sources.pages import failed_responses, traced_records
+from claimloom.workspace import materialize_measured, observed, run_together
 
 log = logging.getLogger(__name__)
 
-_SAMPLE_ROWS = 3
-
-
-@dataclass(frozen=True)
-class RawProfile:
-    """The shape of the raw records. ``null_counts`` lists only the columns that have nulls."""
-
-    rows: int
-    types: dict[str, str]
-    null_counts: dict[str, int]
-    flag_columns: list[str]
-    sample: list[Row]
-
 
 @dataclass(frozen=True)
 class StoredSlice:
@@ -73,34 +61,34 @@ def extract_and_clean(
     """Pool the records of the slice's finished runs, and store them raw and clean.
 
     A run that lacks a page gives nothing. If no record arrives at all, the job fails before it writes anything.
-    ``fields`` are the keys to read, spelt as the API spells them.
+    ``fields`` are the keys to read, spelt as the API spells them. All failed runs and all other keys are listed in two
+    data sets beside the raw snapshot.
     """
-    is_wanted = (F.col("filter_field") == wanted.field) & (F.col("filter_value") == wanted.value)
-    own_runs = run_lookup(runs.where(is_wanted), YEAR, "page_size")
-    responses = lookup_join(pages.where("http_status = 200"), own_runs).withColumn("records", page_length())
-    latest = materialize(latest_good_pages(responses, [YEAR, "page_size", "fetched_at", "http_status", "body"]))
-    finished = make_lookup(
-        follow_runs(latest).where("ended").selectExpr("run_id", "pages", "records AS run_records"),
-        ["run_id"],
-        records="sum(run_records)",
-    )
 
-    failed_runs = lookup_join(own_runs.rows, finished, "anti")
-    failures = own_runs.metrics["row_count"] - finished.metrics["row_count"]
-    if failures:
-        log.warning("%d runs for %s failed, among them %s", failures, wanted, first_values(failed_runs, "run_id"))
-    if not finished.metrics["records"]:
-        raise EmptyExtractError(f"no records for {wanted}")
+    def decode(records: DataFrame) -> DataFrame:
+        values = F.struct(*(value_under(field).alias(field) for field in fields))
+        return records.withColumns({"fields": values, "unknown": F.array_except("keys", F.lit(list(fields)))})
 
-    followed = lookup_join(latest, finished).where(page_number() < F.col("pages"))
-    unknown_keys = record_keys(followed).where(~F.col("key_name").isin(*fields)).drop("place")
-    stored, ignored = run_together(
+    is_wanted = (F.col("filter_field") == wanted.field) & (F.col("filter_value") == wanted.value)
+    own_runs = run_lookup(runs.where(is_wanted), YEAR, "page_size")
+    pool = pool_finished_runs(own_runs, pages, decode)
+    failures = own_runs.metrics["row_count"] - pool.finished.metrics["row_count"]
+    if not pool.size:
+        raise EmptyExtractError(f"no records for {wanted}; {failures} of its runs failed")
+
+    runs_path, keys_path = (f"{raw_dir}/{wanted.name}_{kind}.parquet" for kind in ("failed_runs", "unknown_keys"))
+    keys = pool.records.selectExpr("explode(unknown) AS key_name").groupBy("key_name").agg(*named(records="count(*)"))
+    keys, ignored = observed(keys, example="min(key_name)")
+    stored, failed_runs, unknown_keys = run_together(
         runs.sparkSession,
-        lambda: store_slice(records_of(followed, [YEAR], fields), wanted, raw_dir, clean_dir),
-        lambda: first_values(unknown_keys, "key_name"),
+        lambda: store_slice(pool.records.select("fields.*", YEAR), wanted, raw_dir, clean_dir),
+        lambda: write_and_read(lookup_join(own_runs.rows, pool.finished, "anti"), runs_path),
+        lambda: write_and_read(keys, keys_path),
     )
-    if ignored:
-        log.warning("records for %s have unknown keys, among them %s", wanted, ignored)
+    if failures:
+        log.warning("%d runs for %s failed; see %s", failures, wanted, runs_path)
+    if unknown := ignored.get["row_count"]:
+        log.warning("%d keys are unknown, such as %r; see %s", unknown, ignored.get["example"], keys_path)
     return Extract(stored, failed_runs, unknown_keys)
 
 
@@ -117,12 +105,11 @@ def store_slice(raw: DataFrame, wanted: Slice, raw_dir: str, clean_dir: str) ->
         raw.sparkSession,
         lambda: write_snapshot(snapshot, raw_path),
         lambda: write_and_read(cleaned, clean_path),
-        lambda: raw.take(_SAMPLE_ROWS),
+        lambda: raw.take(SAMPLE_ROWS),
     )
 
     counts = raw_counts.get
-    null_counts = {column: counts[metric] for metric, column in null_metrics.items() if counts[metric]}
-    profile = RawProfile(counts["row_count"], dict(raw.dtypes), null_counts, flag_columns(raw), sample)
+    profile = RawProfile.of(raw, counts["row_count"], map(counts.get, null_metrics), sample)
     stored = StoredSlice(raw_path, clean_path, profile, written, clean_counts.get["row_count"])
     log.info("wrote %d rows of %d columns to %s: %s", profile.rows, len(profile.types), raw_path, profile)
     log.info("wrote %d rows to %s, without %d duplicates", stored.clean_rows, clean_path, stored.duplicates_dropped)
@@ -138,8 +125,8 @@ def plan_resumption(runs: DataFrame, pages: DataFrame, unfinished_path: str) ->
     return status.select("run_id", "status", "pages_done", "records_done", "resume_offset", "failed_requests")
 
 
-def scan_saved_pages(pages: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write the failed and malformed responses to a quarantine, and return the records of all others."""
+def scan_saved_pages(pages: DataFrame, quarantine_path: str, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Write the failed and malformed responses to a quarantine, and return the ``fields`` of all others' records."""
     quarantine = partial(write_dataset, failed_responses(pages), quarantine_path)
-    _, records = run_together(pages.sparkSession, quarantine, partial(traced_records, pages))
+    _, records = run_together(pages.sparkSession, quarantine, partial(traced_records, pages, fields))
     return records

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from claimloom.functions.aggregates import named, visible_totals
 from claimloom.operators.cleaning import clean
-from claimloom.operators.profiling import first_values
 from claimloom.operators.slices import FILTER, slice_members
 from claimloom.sinks.parquet import write_and_read
 from claimloom.workspace import materialize_measured
@@ -30,6 +29,5 @@ def fan_out_slices(source: DataFrame, slices: DataFrame, output_dir: str) -> Dat
         empty="count_if(raw_rows = 0)",
     )
     if found["empty"]:
-        examples = first_values(summary.where("raw_rows = 0"), "slice_id")
-        log.warning("%d slices are empty, among them %s", found["empty"], examples)
+        log.warning("%d slices are empty; the result shows them with no raw rows", found["empty"])
     return summary

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.validation import validation_report
 from claimloom.sinks.catalog import replace_table
-from claimloom.sinks.parquet import publish_dataset
+from claimloom.sinks.parquet import current_version, publish_dataset
 from claimloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -26,9 +26,12 @@ class Load:
 def load_and_validate(
     spark: SparkSession, clean_path: str, storage_path: str, table_name: str, expected_rows: int
 ) -> Load:
-    """Replace the published data and the table. An unexpected number of rows is a warning, not a failure."""
+    """Publish a new version and point the table at it. Until that has worked, the table keeps its old rows.
+
+    An unexpected number of rows is a warning, not a failure.
+    """
     publish_dataset(spark, clean_path, storage_path)
-    table = replace_table(spark, table_name, storage_path)
+    table = replace_table(spark, table_name, current_version(spark, storage_path))
 
     checks = materialize(validation_report(table, expected_rows))
     results = checks.collect()

@@ -4,18 +4,19 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from claimloom import files
 from claimloom.functions.aggregates import named
 from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
-from claimloom.operators.revisions import accepted_revisions, latest_revisions, rejected_revisions
-from claimloom.schema import RECORD_KEY, YEAR
-from claimloom.sinks.parquet import write_dataset
-from claimloom.sinks.partitioned import PartitionedTable
+from claimloom.operators.revisions import PRECEDENCE, accepted_revisions, latest_revisions, rejected_revisions
+from claimloom.schema import RECORD_KEY
+from claimloom.sinks.bucketed import BucketedTable
 from claimloom.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
+_STAMP = f"struct({', '.join(PRECEDENCE)})"
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -30,48 +31,51 @@ class Merge:
 def merge_revisions(revisions: DataFrame, initial: DataFrame, table_path: str, quarantine_path: str) -> Merge:
     """Give every revised key of the table, which starts as ``initial`` if it is new, its latest revision.
 
-    ``revisions`` is the whole history of the keys in it, in any order. Only years with a change are rewritten,
-    so merging the same revisions again writes nothing to the table.
+    The table remembers each key's winning revision, withdrawals included, and takes only one that beats it. Revisions
+    may so come in any number of deliveries and in any order. Only the parts with such a key are written again.
     """
-
-    def find_winners() -> tuple[DataFrame, Lookup]:
-        latest = materialize(latest_revisions(accepted_revisions(revisions)))
-        return latest, make_lookup(latest.select(*RECORD_KEY), RECORD_KEY)
-
-    table, (winners, revised_keys), _ = run_together(
+    unrevised = named(revision_id="bigint(NULL)", published_at="timestamp(NULL)", withdrawn="false")
+    table, latest, _ = run_together(
         revisions.sparkSession,
-        lambda: PartitionedTable.open(table_path, (YEAR,), initial.selectExpr("*", "bigint(NULL) AS revision_id")),
-        find_winners,
-        lambda: write_dataset(rejected_revisions(revisions).distinct(), quarantine_path),
+        lambda: BucketedTable.open(table_path, RECORD_KEY, initial.select("*", *unrevised)),
+        lambda: materialize(latest_revisions(accepted_revisions(revisions))),
+        lambda: _add_to_quarantine(rejected_revisions(revisions).distinct(), quarantine_path),
     )
-    current = table.read()
-    changes = _changes_per_year(lookup_join(current.select(*RECORD_KEY, "revision_id"), revised_keys, "semi"), winners)
-    per_year = changes.collect()
-
-    if per_year:
-        years = [row[YEAR] for row in per_year]
-        is_changed = F.col(YEAR).isin(years)
-        kept = lookup_join(current.where(is_changed), revised_keys, "anti")
-        added = winners.where(is_changed & ~F.col("withdrawn")).selectExpr(*current.columns)
-        table.rewrite([(year,) for year in years], kept.union(added))
-
-    merge = Merge(table.read(), *(sum(row[kind] for row in per_year) for kind in ("inserted", "updated", "deleted")))
+    beaten = _beaten_keys(table.read(table.parts_of(latest)), latest)
+    if parts := table.parts_of(beaten.rows):
+        kept, winners = lookup_join(table.read(parts), beaten, "anti"), lookup_join(latest, beaten, "semi")
+        table.replace(parts, kept.unionByName(winners.select(*kept.columns)))
+
+    merge = Merge(current_records(table), *(beaten.metrics[kind] for kind in ("inserted", "updated", "deleted")))
     log.info("inserted %d, updated %d and deleted %d record keys", merge.inserted, merge.updated, merge.deleted)
     return merge
 
 
-def _changes_per_year(revised_rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """The keys to insert, update and delete in each year that has any."""
-    stored = revised_rows.groupBy(*RECORD_KEY).agg(*named(stored_rows="count(*)", stored_id="max(revision_id)"))
-    return (
-        winners.join(stored, list(RECORD_KEY), "left")
-        .groupBy(YEAR)
-        .agg(
-            *named(
-                inserted="count_if(stored_rows IS NULL AND NOT withdrawn)",
-                updated="count_if(stored_rows > 0 AND NOT withdrawn AND NOT stored_id <=> revision_id)",
-                deleted="count_if(stored_rows > 0 AND withdrawn)",
-            )
-        )
-        .where("inserted + updated + deleted > 0")
+def current_records(table: BucketedTable) -> DataFrame:
+    """The records of a merged table, each with the ``revision_id`` that brought it, if any did."""
+    return table.read().where("NOT withdrawn").drop("published_at", "withdrawn")
+
+
+def _beaten_keys(stored: DataFrame, latest: DataFrame) -> Lookup:
+    """The keys whose latest revision is newer than what the table has, and what taking them would do."""
+    offered = make_lookup(latest.select(*RECORD_KEY, *named(offered=_STAMP, withdraws="withdrawn")), RECORD_KEY)
+    held = (
+        lookup_join(stored, offered, "semi")
+        .groupBy(*RECORD_KEY)
+        .agg(*named(held=f"max({_STAMP}) FILTER (WHERE revision_id IS NOT NULL)", present="any(NOT withdrawn)"))
+    )
+    newer = offered.rows.join(held, list(RECORD_KEY), "left").where("held IS NULL OR offered > held")
+    return make_lookup(
+        newer.selectExpr(*RECORD_KEY, "withdraws", "present IS TRUE AS present"),
+        RECORD_KEY,
+        inserted="count_if(NOT present AND NOT withdraws)",
+        updated="count_if(present AND NOT withdraws)",
+        deleted="count_if(present AND withdraws)",
     )
+
+
+def _add_to_quarantine(rejected: DataFrame, path: str) -> None:
+    spark = rejected.sparkSession
+    if files.exists(spark, path):
+        rejected = rejected.join(spark.read.schema(rejected.schema).parquet(path), "revision_id", "anti")
+    rejected.write.mode("append").parquet(path)

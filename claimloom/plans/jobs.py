@@ -6,11 +6,25 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.jobs import end_to_end, explore, extract, fanout, load, marts, merge, quarantine, yearly_load
+from claimloom.jobs import (
+    end_to_end,
+    explore,
+    extract,
+    fanout,
+    intake,
+    load,
+    marts,
+    merge,
+    open_schema,
+    quarantine,
+    slice_refresh,
+    warehouse,
+    yearly_load,
+)
 from claimloom.operators.cleaning import clean
-from claimloom.plans.defaults import CANDIDATE_SLICES, EXPECTED_ROWS, TRACKED_SLICE
+from claimloom.plans.defaults import CANDIDATE_SLICES, EXPECTED_ROWS, TRACKED_DRUG, TRACKED_SLICE
 from claimloom.sinks import catalog, csv_snapshot, parquet
-from claimloom.sources.tables import read_on_all_cores, read_table, table_path
+from claimloom.sources.tables import read_table, table_path
 from claimloom.workspace import scratch_folder
 
 
@@ -18,10 +32,6 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_records")
 
 
-def _spread_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_on_all_cores(spark, data_dir, "source_records")
-
-
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_records")
 
@@ -84,7 +94,7 @@ def raw_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the cleaned source as typed Parquet and read it back."""
-    return parquet.write_and_read(clean(_spread_source(spark, data_dir)), scratch_folder(spark, "clean"))
+    return parquet.write_and_read(clean(_source(spark, data_dir)), scratch_folder(spark, "clean"))
 
 
 def publish_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +136,41 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return end_to_end.load_slice(_source(spark, data_dir), config).ledger
 
 
+def warehouse_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tracked drug's warehouse table and run the dashboard's four analyses on it."""
+    with _scratch_table(spark) as name:
+        return warehouse.load_and_analyse(_staged(spark, data_dir), TRACKED_DRUG, scratch_folder(spark, "drug"), name)
+
+
+def open_schema_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all finished runs into a table that takes keys in any case and keeps unlisted ones."""
+    runs, pages = _runs(spark, data_dir), _pages(spark, data_dir)
+    with _scratch_table(spark) as name:
+        loaded = open_schema.load_open_schema(runs, pages, scratch_folder(spark, "open"), name)
+        return open_schema.with_extras_as_text(loaded.table)
+
+
+def stored_source_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored revisions with whatever columns they have, and account for each column."""
+    return intake.take_in(spark, table_path(data_dir, "record_revisions"), scratch_folder(spark, "intake")).columns
+
+
+def slice_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One table from all overlapping extracts, each finished run replacing its own slice."""
+    runs, pages = _runs(spark, data_dir), _pages(spark, data_dir)
+    return slice_refresh.refresh_slices(runs, pages, scratch_folder(spark, "refreshed")).table
+
+
 def slice_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean and write every requested slice in one run."""
     slices = read_table(spark, data_dir, "candidate_slices")
-    return fanout.fan_out_slices(_spread_source(spark, data_dir), slices, scratch_folder(spark, "slices"))
+    return fanout.fan_out_slices(_source(spark, data_dir), slices, scratch_folder(spark, "slices"))
 
 
 def yearly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned source into the multi-year table, and sum the table up by year and state."""
     path = scratch_folder(spark, "warehouse")
-    table = yearly_load.load_years(_spread_source(spark, data_dir), _staged(spark, data_dir), path)
+    table = yearly_load.load_years(_source(spark, data_dir), _staged(spark, data_dir), path)
     return yearly_load.year_state_summary(table)
 
 
@@ -148,7 +183,7 @@ def merge_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned source, and return the records held back for breaking its rules."""
-    source, folder = _spread_source(spark, data_dir), scratch_folder(spark, "screened")
+    source, folder = _source(spark, data_dir), scratch_folder(spark, "screened")
     return quarantine.load_with_quarantine(source, folder).quarantine
 
 

@@ -6,15 +6,15 @@ from claimloom.operators import cleaning, profiling, sampling, slices
 from claimloom.plans.defaults import CANDIDATE_SLICES, TRACKED_SLICE
 from claimloom.reports import totals
 from claimloom.schema import STATE, YEAR
-from claimloom.sources.tables import read_on_all_cores, read_table
+from claimloom.sources.tables import read_stored, read_table, table_path
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_records")
 
 
-def _spread_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_on_all_cores(spark, data_dir, "source_records")
+def _source_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stored(spark, table_path(data_dir, "source_records"))
 
 
 def source_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def source_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unfiltered rows, to see the columns and their real values."""
-    return _source(spark, data_dir).limit(10)
+    return _source_as_stored(spark, data_dir).limit(10)
 
 
 def slice_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's shape, column names and types."""
-    return profiling.profile_schema(_source(spark, data_dir))
+    return profiling.profile_schema(_source_as_stored(spark, data_dir))
 
 
 def suppression_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,17 +79,17 @@ def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty values, distinct values and the greatest length of each raw field."""
-    return profiling.profile_columns(_spread_source(spark, data_dir))
+    return profiling.profile_columns(_source(spark, data_dir))
 
 
 def coercion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year and measure, values that the source hid against junk that parsing turns into nulls."""
-    return profiling.coercion_loss(_spread_source(spark, data_dir))
+    return profiling.coercion_loss(_source(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the rows that deduplication removes and how many of them only cleaning reveals."""
-    return profiling.duplicate_count(_spread_source(spark, data_dir))
+    return profiling.duplicate_count(_source(spark, data_dir))
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def flag_suppressed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole source typed, standardised, deduplicated and flagged."""
-    return cleaning.clean(_spread_source(spark, data_dir))
+    return cleaning.clean(_source(spark, data_dir))
 
 
 def tracked_drug_top_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,15 @@ def total_cost_and_claims(records: DataFrame) -> DataFrame:
     return unsuppressed(records).agg(*named(total_drug_cost="sum(tot_drug_cst)", total_claims="sum(tot_clms)"))
 
 
-def avg_cost_per_claim(records: DataFrame) -> DataFrame:
+def avg_cost_per_claim(records: DataFrame, result_type: str = "double") -> DataFrame:
     """Total cost over total claims: a ratio of sums, to which a record without cost still adds its claims."""
     average = two_place_ratio("sum(tot_drug_cst)", "sum(tot_clms)")
-    return unsuppressed(records).agg(average.cast("double").alias("avg_cost_per_claim"))
+    return unsuppressed(records).agg(average.cast(result_type).alias("avg_cost_per_claim"))
 
 
 def brand_breakdown(records: DataFrame) -> DataFrame:
     """Records, claims and cost of every brand, costliest first."""
-    return unsuppressed(records).groupBy(BRAND).agg(*record_totals()).orderBy(*_largest_first("total_cost", BRAND))
+    return unsuppressed(records).groupBy(BRAND).agg(*record_totals()).orderBy(*costliest_brand_first())
 
 
 def brand_claim_share(records: DataFrame) -> DataFrame:
@@ -85,7 +85,17 @@ def top_types_by_claims(records: DataFrame, count: int = 5) -> DataFrame:
 def top_records_by_claims(records: DataFrame, count: int = 10) -> DataFrame:
     """The single records with the most claims. A prescriber may have several of them."""
     shown = unsuppressed(records).select(*LISTING)
-    return shown.orderBy(*_largest_first(CLAIMS, NPI, LAST_NAME, STATE, COST)).limit(count)
+    return shown.orderBy(*largest_record_first()).limit(count)
+
+
+def costliest_brand_first() -> list[Column]:
+    """The order of :func:`brand_breakdown`."""
+    return _largest_first("total_cost", BRAND)
+
+
+def largest_record_first() -> list[Column]:
+    """The order of :func:`top_records_by_claims`."""
+    return _largest_first(CLAIMS, NPI, LAST_NAME, STATE, COST)
 
 
 def _largest_first(size: str, *tie_breakers: str) -> list[Column]:

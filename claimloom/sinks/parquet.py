@@ -10,6 +10,7 @@ from claimloom.functions.text import quoted
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_VERSIONS = "v" + "[0-9]" * 8
 _WHOLE_WRITE = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -28,9 +29,31 @@ def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
+def new_version(spark: SparkSession, storage_path: str) -> str:
+    """An unused folder in ``storage_path`` whose name sorts after those of all earlier versions."""
+    taken = files.matching(spark, f"{storage_path}/{_VERSIONS}")
+    return f"{storage_path}/v{int(max(taken, default='0')[-8:]) + 1:08d}"
+
+
+def current_version(spark: SparkSession, storage_path: str) -> str:
+    """The folder of the newest version that was published whole."""
+    complete = files.matching(spark, f"{storage_path}/{_VERSIONS}/{SUCCESS_MARKER}")
+    if not complete:
+        raise MissingInputError(f"nothing has been published at {storage_path}")
+    return max(complete).rpartition("/")[0]
+
+
+def publish(rows: DataFrame, storage_path: str) -> str:
+    """Write ``rows`` as a new version and return its folder. Earlier versions, which tables may be reading, stay."""
+    folder = new_version(rows.sparkSession, storage_path)
+    write_dataset(rows, folder)
+    return folder
+
+
 def publish_dataset(spark: SparkSession, clean_path: str, storage_path: str) -> DataFrame:
-    """Copy a clean data set, whatever its schema, to shared storage and return the copy."""
+    """Copy a clean data set, whatever its schema, to a new version in shared storage and return the copy."""
     if not files.exists(spark, clean_path):
         raise MissingInputError(f"there is no clean data set at {clean_path}; extract and clean it first")
     files.require_apart(spark, clean_path, storage_path)
-    return write_and_read(spark.read.parquet(clean_path), storage_path)
+    rows = spark.read.parquet(clean_path)
+    return spark.read.schema(rows.schema).parquet(publish(rows, storage_path))

@@ -1,7 +1,6 @@
 """Partitioned Parquet tables in which some partitions are replaced while the files of the others stay."""
 
-import json
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,6 @@ from claimloom.sinks.parquet import write_dataset
 
 Partition = tuple[int | str, ...]
 
-_FILLING = "filling"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -34,66 +31,29 @@ class PartitionedTable:
     def open(
         cls, path: str, partition_by: tuple[str, ...], initial: DataFrame, clustered: bool = False
     ) -> "PartitionedTable":
-        """The table at ``path``: filled with ``initial`` if it is new, and completed if a rewrite stopped."""
-        table = cls(initial.sparkSession, path.rstrip("/"), initial.schema, partition_by, clustered)
-        unfinished = files.read_note(table.spark, table._note_path)
-        if unfinished not in ("", _FILLING):
-            table._publish_staged(json.loads(unfinished))
-        elif unfinished or not files.matching(table.spark, f"{table.path}/*"):
-            table._note(_FILLING)
+        """The table at ``path``, filled with ``initial`` if it is new or an earlier filling stopped."""
+        spark, note = initial.sparkSession, f"{path.rstrip('/')}.unfinished"
+        table = cls(spark, path.rstrip("/"), initial.schema, partition_by, clustered)
+        if files.read_note(spark, note) or not files.matching(spark, f"{table.path}/*"):
+            files.write_note(spark, note, "filling")
             write_dataset(table._arranged(initial), path, partition_by)
-            table._note("")
+            files.write_note(spark, note, "")
         return table
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        return self._read(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self.schema.names)
 
     def replace(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and leave no rows in the ``emptied`` ones.
 
-        Repeating the call repairs a stop, so ``rows`` must not come from this table; see :meth:`rewrite`.
+        Repeating the call repairs a stop, so ``rows`` must not come from this table.
         """
         writer = self._arranged(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         for partition in emptied:
-            write_dataset(rows.drop(*self.partition_by).limit(0), self._folder(self.path, partition))
-
-    def rewrite(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from this table, the whole content of ``partitions``.
-
-        The rows are staged beside the table and a note records that they are due. If the job stops while
-        partitions are being swapped, the next :meth:`open` finishes from the staged copy.
-        """
-        write_dataset(rows, self._staging_path, self.partition_by)
-        self._note(json.dumps(list(partitions)))
-        self._publish_staged(partitions)
-
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staged"
-
-    @property
-    def _note_path(self) -> str:
-        return f"{self.path}.unfinished"
-
-    def _note(self, unfinished: str) -> None:
-        files.write_note(self.spark, self._note_path, unfinished)
-
-    def _publish_staged(self, partitions: Collection[Partition]) -> None:
-        emptied = [
-            partition
-            for partition in partitions
-            if not files.exists(self.spark, self._folder(self._staging_path, partition))
-        ]
-        self.replace(self._read(self._staging_path), emptied)
-        self._note("")
+            folders = (f"{name}={value}" for name, value in zip(self.partition_by, partition))
+            write_dataset(rows.drop(*self.partition_by).limit(0), "/".join([self.path, *folders]))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return cluster_by(rows, self.partition_by) if self.clustered else rows
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).selectExpr(*self.schema.names)
-
-    def _folder(self, root: str, partition: Partition) -> str:
-        return "/".join([root, *(f"{name}={value}" for name, value in zip(self.partition_by, partition))])

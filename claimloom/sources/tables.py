@@ -33,10 +33,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table for work that is costly per row. One that is too small to give each core a split is dealt out."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if 4 * table.rdd.getNumPartitions() <= cores else table
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet file or folder with every column that any of its files holds."""
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:

@@ -6,7 +6,7 @@ import pytest
 
 from claimloom import cli
 from tests.odd_tables import write_tables
-from tests.rows import raw, revision, run, staged
+from tests.rows import page, raw, revision, run, staged
 
 SLICE = ["--slice", "gnrc_name=Drugx"]
 
@@ -35,11 +35,11 @@ def api(monkeypatch):
 @pytest.mark.parametrize(
     ("command", "written", "rows"),
     [
-        (["end-to-end", "--table", "from_cli", *SLICE], "published/drugx", 2),
+        (["end-to-end", "--table", "from_cli", *SLICE], "published/drugx/v00000001", 2),
         (["fan-out"], "slices/slice_id=7", 2),
         (["load-years"], "table", 3),
         (["screen"], "screened/verdict=held", 1),
-        (["merge"], "table", 2),
+        (["merge"], "merged/*/part=*", 2),
         (["repair", "--drug", "DRUGX"], "repaired", 1),
         (["refresh"], "charts", 3),
         (["stream", "revision-monitor"], "revision-monitor/weekly/changes", 7),
@@ -69,6 +69,19 @@ def test_from_the_api_to_the_warehouse_at_once(spark, api, tmp_path):
     assert sorted(row.is_suppressed for row in spark.table("pulled").collect()) == [False, True]
 
 
+def test_mixed_case_pages_with_an_extra_key_reach_the_reports_on_their_table(spark, tmp_path, capsys):
+    records = [{"Brnd_Name": " alpha", "Tot_Clms": "20", "Tot_Drug_Cst": "1.5", "Note": note} for note in "ab"]
+    tables = {"extract_runs": [run(1, page_size=5)], "api_pages": [page(1, 1, 0, records)]}
+    folders = ["--data", str(write_tables(tmp_path / "data", tables)), "--output", str(tmp_path)]
+    assert cli.main(["load-pages", *folders, "--table", "mixed"]) == 0
+    assert "note" in spark.table("mixed").columns
+
+    elsewhere = ["--table", "mixed_again", "--published", str(tmp_path / "pooled" / "clean")]
+    for table in (["--table", "mixed"], elsewhere):
+        assert cli.main(["analyse", *table, "--report", "brand_breakdown"]) == 0
+        assert "|ALPHA|2|40|3.00|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_plans_are_listed_and_run(spark, data, tmp_path, capsys):
     assert cli.main(["plans"]) == 0
     assert "brand_breakdown" in capsys.readouterr().out

@@ -4,18 +4,24 @@ import logging
 
 import pytest
 
+from claimloom import files
 from claimloom.errors import EmptyExtractError, ReconciliationError
 from claimloom.jobs import extract, load, quarantine
 from claimloom.jobs.end_to_end import SliceLoadConfig, load_slice, row_ledger
 from claimloom.jobs.explore import explore
 from claimloom.jobs.fanout import fan_out_slices
+from claimloom.jobs.intake import take_in
 from claimloom.jobs.marts import refresh_dashboard
 from claimloom.jobs.merge import merge_revisions
+from claimloom.jobs.open_schema import load_open_schema, with_extras_as_text
 from claimloom.jobs.repair import repair_table
+from claimloom.jobs.slice_refresh import refresh_slices
+from claimloom.jobs.warehouse import analyse_table, load_and_analyse
 from claimloom.jobs.yearly_load import load_years
 from claimloom.operators.reconcile import reconcile_totals
 from claimloom.operators.slices import Slice
-from claimloom.schema import CLAIMS, CLEAN_RECORDS, NPI, PAGES, RAW_RECORDS, REVISIONS, RUNS, SLICES, YEAR
+from claimloom.schema import CLAIMS, CLEAN_RECORDS, NPI, PAGES, RAW_RECORDS, REVISIONS, RUNS, SLICES, STATE, YEAR
+from claimloom.sinks.bucketed import BucketedTable
 from claimloom.sinks.csv_snapshot import read_snapshot
 from claimloom.sinks.parquet import write_and_read, write_dataset
 from claimloom.sinks.partitioned import PartitionedTable
@@ -75,6 +81,113 @@ def test_extract_writes_both_outputs_and_reports_what_it_saw(spark, tmp_path, ca
     assert files_in(tmp_path) == written
 
 
+def test_extract_lists_every_failed_run_and_every_unknown_key(spark, tmp_path):
+    keys = [f"key_{number}" for number in range(25)]
+    pages = frame(spark, [page(1, 25, 0, [raw() | dict.fromkeys(keys)])] * 2, PAGES)
+    extract.extract_and_clean(frame(spark, map(run, range(26)), RUNS), pages, DRUGX, str(tmp_path), str(tmp_path))
+    failed = spark.read.parquet(f"{tmp_path}/drugx_failed_runs.parquet")
+    assert_same_rows(failed.select("run_id"), [(number,) for number in range(25)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/drugx_unknown_keys.parquet"), [(key, 1) for key in keys])
+
+
+def test_a_load_that_fails_while_publishing_leaves_the_old_table(spark, tmp_path):
+    def load_clean():
+        return load.load_and_validate(spark, str(tmp_path / "clean"), str(tmp_path / "store"), "survivor", 1)
+
+    write_dataset(frame(spark, [staged(npi="old")]), str(tmp_path / "clean"))
+    load_clean()
+    write_dataset(frame(spark, [staged(npi="new")]), str(tmp_path / "clean"))
+    # A file corrupted on purpose.
+    broken = tmp_path / "clean" / "part-99999.parquet"
+    broken.write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception, match="part-99999"):
+        load_clean()
+    assert rows_of(spark.table("survivor").select(NPI)) == [("old",)]
+    broken.unlink()
+    assert rows_of(load_clean().table.select(NPI)) == [("new",)]
+
+
+def test_end_to_end_reads_each_source_row_once(spark, source, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    load_slice(source.mapInArrow(counting, source.schema), SliceLoadConfig.under(str(tmp_path), DRUGX, "read_once"))
+    assert reads.value == 5
+
+
+def test_the_analyses_run_on_the_loaded_table_which_a_failed_load_keeps(spark, tmp_path):
+    rows = [staged(cost=50), staged(npi="2", brand=None, claims=30, cost=None), staged(claims=None), staged(drug="NO")]
+    records = frame(spark, rows)
+    load_and_analyse(records, "DRUGX", str(tmp_path), "analysed")
+    failing = records.where("assert_true(tot_clms < 0, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        load_and_analyse(failing, "DRUGX", str(tmp_path), "analysed")
+    figures = {row[:3]: row.value and float(row.value) for row in analyse_table(spark, "analysed").collect()}
+    assert len(figures) == 5 + 1 + 2 * 3 + 2 * 2
+    assert (figures["overview", 1, "pct_suppressed"], figures["cost_per_claim", 1, "avg_cost_per_claim"]) == (33.33, 1)
+    assert [figures["brands", rank, "total_cost"] for rank in (1, 2)] == [50, None]
+    assert [figures["top_records", rank, "tot_clms"] for rank in (1, 2)] == [30, 20]
+
+
+def test_open_schema_takes_keys_in_any_case_and_keeps_unlisted_ones(spark, tmp_path):
+    body = """[{"Tot_Clms": "1", "TOT_CLMS": "12", "A.b `c": "x", "New_Sprsn_Flag": null, "Data_Year": "1"},
+               {"tot_clms": "12.0", "a.B `c": "x"}, {"tot_clms": "12", "a.b `c": "y", "position": "", "É": "é"}]"""
+    runs, pages = frame(spark, [run(1, page_size=9)], RUNS), frame(spark, [page(1, 1, 0, body)], PAGES)
+    loaded = load_open_schema(runs, pages, str(tmp_path), "open_table")
+    assert set(loaded.table.columns) - set(CLEAN_RECORDS.names) == {"a.b `c", "new_sprsn_flag", "position", "É"}
+    assert "new_sprsn_flag" in loaded.profile.flag_columns and loaded.profile.rows == 3
+
+    with pytest.raises(EmptyExtractError):
+        load_open_schema(runs, pages.limit(0), str(tmp_path), "open_table")
+    rows = with_extras_as_text(spark.table("open_table")).select(CLAIMS, YEAR, "extra_values")
+    assert_same_rows(rows, [(12, 2021, "a.b `c=x"), (12, 2021, "a.b `c=y;position=;É=é")])
+
+
+def test_intake_accounts_for_columns_that_only_some_files_have(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.sql("SELECT explode(array('12', '12.0', '*')) AS Tot_Clms").write.parquet(source)
+    spark.sql("SELECT '12' AS Tot_Clms, 7 AS batch_sprsn_flag").write.mode("append").parquet(source)
+    for _ in range(2):
+        taken = take_in(spark, source, str(tmp_path / "clean"))
+    assert (taken.profile.flag_columns, len(taken.profile.sample)) == (["batch_sprsn_flag"], 3)
+    assert rows_of(taken.columns) == [
+        ("Tot_Clms", 1, "parsed", "string", "bigint", 4, 0, 3, 1),
+        ("batch_sprsn_flag", 2, "unlisted", "int", "int", 4, 3, 3, 2),
+        ("is_suppressed", 3, "derived", None, "boolean", 4, None, 3, 0),
+    ]
+
+
+def test_runs_replace_their_own_slices_in_whatever_order_they_are_applied(spark, tmp_path):
+    pulls = [run(1, 9), run(2, 9, STATE, "MD"), run(3, 9, CLAIMS, "20.0"), run(4, 9, STATE, "TX"), run(5, 1)]
+    bodies = {
+        1: [raw(npi="displaced"), raw(npi="twice", state="TX"), raw(npi="twice", state="TX", claims="20.0")],
+        2: [raw(npi="displaced too", claims="20.0")],
+        3: [raw(npi="newest")],
+        4: [],
+        5: [raw(npi="unfinished")],
+    }
+    runs, pages = frame(spark, pulls, RUNS), frame(spark, [page(n, n, 0, body) for n, body in bodies.items()], PAGES)
+
+    def apply(folder, condition):
+        return refresh_slices(runs.where(condition), pages, str(tmp_path / folder))
+
+    apply("forwards", "run_id = 1")
+    with stopping(files, "publish_note"), pytest.raises(Stop):
+        apply("forwards", "run_id > 1")
+    assert apply("forwards", "false").table.count() == 2
+    apply("backwards", "run_id > 1")
+    for refreshed in (apply("backwards", "run_id = 1"), apply("forwards", "run_id > 1")):
+        assert_same_rows(refreshed.table.select(NPI, "run_id"), [("twice", 1), ("newest", 3)])
+
+    written = files_in(tmp_path)
+    assert_same_rows(apply("forwards", "true").idle_runs.select("run_id", "reason"), [(4, "empty"), (5, "unfinished")])
+    assert files_in(tmp_path) == written
+
+
 def test_loading_twice_loads_each_row_once_and_a_wrong_count_only_warns(spark, tmp_path, caplog):
     write_dataset(frame(spark, [staged(), staged(claims=None)]), str(tmp_path / "clean"))
     for expected_rows, warnings in ((2, 0), (3, 1)):
@@ -116,9 +229,9 @@ def test_fan_out_gives_each_slice_a_folder_and_a_rerun_replaces_them(spark, sour
     def folders():
         return {path.name: spark.read.parquet(str(path)).count() for path in tmp_path.glob("slice_id=*")}
 
-    fan_out_slices(source, slices("Drugx", "..", "Other/Drug", "Drugx"), str(tmp_path))
+    sizes = fan_out_slices(source, slices("Drugx", "..", "Other/Drug", "Drugx"), str(tmp_path))
     assert folders() == {"slice_id=0": 3, "slice_id=2": 1, "slice_id=3": 3}
-    assert "1 slices are empty, among them [1]" in caplog.text
+    assert "1 slices are empty" in caplog.text and rows_of(sizes.where("raw_rows = 0").select("slice_id")) == [(1,)]
     fan_out_slices(source, slices("Other/Drug"), str(tmp_path))
     assert folders() == {"slice_id=0": 1}
 
@@ -161,7 +274,7 @@ def test_merge_counts_its_changes_survives_a_stop_and_is_idle_the_second_time(sp
     arguments = frame(spark, revisions * 2, REVISIONS), initial, str(tmp_path / "table"), str(tmp_path / "rejected")
     expected = [("updated", 55, 1), ("kept", 20, None), ("inserted", None, 5)]
 
-    with stopping(PartitionedTable, "rewrite"), pytest.raises(Stop):
+    with stopping(BucketedTable, "replace", after_calls=1), pytest.raises(Stop):
         merge_revisions(*arguments)
     first = merge_revisions(*arguments)
     assert (first.inserted, first.updated, first.deleted) == (1, 1, 1)
@@ -175,6 +288,27 @@ def test_merge_counts_its_changes_survives_a_stop_and_is_idle_the_second_time(sp
     assert files_in(tmp_path / "table") == written
 
 
+def test_deliveries_give_the_same_table_in_either_order(spark, tmp_path):
+    older = [revision(number, 1, npi=npi, claims="11") for number, npi in enumerate(["", "a", "b", "c"], start=5)]
+    newer = [revision(1, 2, npi="a", claims="99"), revision(2, 2, True, npi="b"), revision(3, 2, True, npi="c")]
+    initial = frame(spark, [staged(npi="a"), staged(npi="b")])
+    for name, deliveries in {"in_order": (older, newer), "late": (newer, older)}.items():
+        folders = str(tmp_path / name), str(tmp_path / f"{name}_rejected")
+        for delivery in deliveries:
+            merged = merge_revisions(frame(spark, delivery, REVISIONS), initial, *folders)
+        assert rows_of(merged.table.select(NPI, CLAIMS, "revision_id")) == [("a", 99, 1)]
+        assert rows_of(spark.read.parquet(folders[1]).select("revision_id")) == [(5,)]
+
+
+def test_one_revised_key_writes_one_bucket_once(spark, tmp_path):
+    initial, table = frame(spark, [staged(npi=str(npi)) for npi in range(200)]), tmp_path / "table"
+    before, after = (
+        set(merge_revisions(frame(spark, rows, REVISIONS), initial, str(table), f"{tmp_path}/no").table.inputFiles())
+        for rows in ([], [revision(1, hour=0, npi="7")])
+    )
+    assert (len(before), len(before & after), len(list(table.rglob("*.parquet")))) == (8, 7, 9)
+
+
 def test_quarantine_load_splits_the_cleaned_rows_and_notices_a_loss(source, tmp_path, monkeypatch):
     for _ in range(2):
         result = quarantine.load_with_quarantine(source, str(tmp_path))

@@ -5,7 +5,11 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
+from claimloom import files
 from claimloom.errors import JobError, MissingInputError
+from claimloom.schema import YEAR
+from claimloom.sinks import catalog
+from claimloom.sinks.bucketed import BucketedTable
 from claimloom.sinks.catalog import replace_table, table_shape
 from claimloom.sinks.csv_snapshot import read_snapshot, write_snapshot
 from claimloom.sinks.parquet import publish_dataset, write_dataset
@@ -55,22 +59,43 @@ def test_a_managed_table_stays_managed(spark, tmp_path):
     assert spark.catalog.getTable("managed").tableType == "MANAGED"
 
 
-def test_rewriting_partitions_leaves_the_files_of_the_others(spark, tmp_path):
-    table = PartitionedTable.open(str(tmp_path / "table"), ("part",), numbers(spark))
-    untouched = files_in(tmp_path / "table" / "part=2")
-    table.rewrite([(0,), (1,)], table.read().where("part = 0").selectExpr("id + 10 AS id", "part"))
-    assert_same_rows(table.read(), [(10, 0), (13, 0), (2, 2), (5, 2)])
-    assert files_in(tmp_path / "table" / "part=2") == untouched
+@pytest.mark.parametrize("kind", ["external", "managed"])
+def test_a_table_keeps_its_rows_if_its_successor_cannot_take_its_name(spark, tmp_path, monkeypatch, kind):
+    numbers(spark).write.saveAsTable(f"kept_{kind}", **({"path": str(tmp_path / "old")} if kind == "external" else {}))
+    write_dataset(numbers(spark, 1), str(tmp_path / "new"))
+    rename = catalog._rename
 
+    def refusing(spark, name, new_name):
+        if "_new_" in name:
+            raise Stop(name)
+        rename(spark, name, new_name)
+
+    monkeypatch.setattr(catalog, "_rename", refusing)
+    with pytest.raises(Stop):
+        replace_table(spark, f"kept_{kind}", str(tmp_path / "new"))
+    assert spark.table(f"kept_{kind}").count() == 6
+
+
+def yearly_numbers(spark, path, count=6):
+    return BucketedTable.open(str(path), ["id"], numbers(spark, count).withColumnRenamed("part", YEAR), buckets=1)
+
+
+def test_replacing_parts_leaves_the_files_of_the_others(spark, tmp_path):
+    table = yearly_numbers(spark, tmp_path)
+    untouched = table.read(["2_0"]).inputFiles()
+    table.replace(["0_0", "1_0"], table.read(["0_0"]).selectExpr("id + 10 AS id", YEAR))
+    reopened = BucketedTable.find(spark, str(tmp_path))
+    assert_same_rows(reopened.read(), [(10, 0), (13, 0), (2, 2), (5, 2)])
+    assert reopened.read(["2_0"]).inputFiles() == untouched
 
-def test_a_rewrite_that_stops_with_a_partition_gone_is_finished_on_opening(spark, tmp_path):
-    path = str(tmp_path / "table")
-    table = PartitionedTable.open(path, ("part",), numbers(spark))
-    with stopping(PartitionedTable, "replace"), pytest.raises(Stop):
-        table.rewrite([(0,)], table.read().where("id = 3"))
-    write_dataset(spark.range(0), f"{path}/part=0")
 
-    reopened = PartitionedTable.open(path, ("part",), numbers(spark, 99))
+def test_a_replacement_that_stops_before_its_manifest_has_not_happened(spark, tmp_path):
+    table = yearly_numbers(spark, tmp_path)
+    with stopping(files, "publish_note"), pytest.raises(Stop):
+        table.replace(["0_0"], table.read().where("id = 3"))
+    reopened = yearly_numbers(spark, tmp_path, 99)
+    assert reopened.read().count() == 6
+    reopened.replace(["0_0"], reopened.read().where("id = 3"))
     assert_same_rows(reopened.read().select("id"), [(1,), (2,), (3,), (4,), (5,)])
 
 
