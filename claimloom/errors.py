@@ -14,7 +14,11 @@ class MissingInputError(JobError, FileNotFoundError):
 
 
 class PageError(JobError):
-    """The API failed to deliver a page."""
+    """The API failed to deliver a page. ``status`` is that of its response, or ``None`` if none came."""
+
+    def __init__(self, message: str, status: int | None = None) -> None:
+        super().__init__(message)
+        self.status = status
 
 
 class ReconciliationError(JobError):

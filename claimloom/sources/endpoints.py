@@ -5,6 +5,9 @@ import urllib.request
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from http.client import HTTPException
+from typing import Protocol, runtime_checkable
+
+from pyspark.sql import DataFrame
 
 from claimloom import errors
 from claimloom.errors import PageError
@@ -28,10 +31,18 @@ class PageRequest:
     data_year: int | None = None
 
 
-# An endpoint answers a request with the body of the page, or raises. It is pickled and called on executors.
+# An endpoint answers a request with the body of the page, or raises PageError. It is called on executors.
 Endpoint = Callable[[PageRequest], str]
 
 
+@runtime_checkable
+class BulkEndpoint(Protocol):
+    """A source that Spark itself can read, such as a stored mirror of the API. It answers a whole wave at once."""
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Add ``http_status`` and ``body`` to rows with a year, a filter, a ``page_size`` and a ``page_offset``."""
+
+
 @dataclass(frozen=True)
 class HttpEndpoint:
     """A paged JSON API at one ``url``, or at one per release year."""
@@ -51,7 +62,7 @@ class HttpEndpoint:
         try:
             with urllib.request.urlopen(self.address(request), timeout=self.timeout_seconds) as response:
                 if response.status != 200:
-                    raise PageError(f"{request} was answered with status {response.status}")
+                    raise PageError(f"{request} was answered with status {response.status}", response.status)
                 return response.read().decode("utf-8-sig")
-        except (OSError, HTTPException) as error:
-            raise PageError(f"{request} failed: {error}") from error
+        except (OSError, HTTPException, UnicodeError) as error:
+            raise PageError(f"{request} failed: {error}", getattr(error, "code", None)) from error

@@ -22,12 +22,13 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from claimloom import files
 from claimloom.errors import PageError
 from claimloom.functions.aggregates import named
-from claimloom.functions.json_pages import page_records
+from claimloom.functions.json_pages import page_length, page_records
+from claimloom.functions.text import quoted
 from claimloom.operators.slices import Slice
 from claimloom.schema import PAGES, text_schema
 from claimloom.shipping import ship_with_tasks
-from claimloom.sources.endpoints import Endpoint, PageRequest
-from claimloom.sources.pages import record_keys
+from claimloom.sources.endpoints import BulkEndpoint, Endpoint, PageRequest
+from claimloom.sources.pages import column_names, record_keys
 from claimloom.workspace import materialize_measured, observed, scratch_folder
 
 ship_with_tasks(__name__)
@@ -57,11 +58,13 @@ class Pace:
 USUAL_PACE = Pace()
 
 
-def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace = USUAL_PACE) -> DataFrame:
+def fetch_runs(
+    runs: DataFrame, endpoint: Endpoint | BulkEndpoint, pages_path: str, pace: Pace = USUAL_PACE
+) -> DataFrame:
     """Fetch each run through its first short page, add the responses to ``pages_path`` and return them.
 
-    Runs start at their ``resume_offset`` if they have that column, else at 0. A failed or malformed page fails
-    the job; the waves before it stay saved.
+    Runs start at their ``resume_offset`` if they have that column, else at 0. A failed or malformed page is saved
+    like any other and stops its lane. The job then fails, but only after all other responses of the wave are saved.
     """
     start = "resume_offset" if "resume_offset" in runs.columns else "0L"
     cursors, found = materialize_measured(
@@ -78,7 +81,9 @@ def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace
         responses.write.mode("append").options(**_SMALL_ROW_GROUPS).parquet(pages_path)
 
         saved = _saved_since(runs.sparkSession, pages_path, next_id)
-        cursors, found = materialize_measured(_still_open(cursors, saved))
+        cursors, found = materialize_measured(_still_open(cursors, saved), failures="count_if(failed)")
+        if found["failures"]:
+            raise PageError(f"{found['failures']} runs met a failed page; all responses are saved in {pages_path}")
         if not found["row_count"]:
             return _saved_since(runs.sparkSession, pages_path, first_id)
         next_id = wave.get["last_id"] + 1
@@ -86,7 +91,7 @@ def fetch_runs(runs: DataFrame, endpoint: Endpoint, pages_path: str, pace: Pace
 
 def scan_slice(
     spark: SparkSession,
-    endpoint: Endpoint,
+    endpoint: Endpoint | BulkEndpoint,
     wanted: Slice,
     schema: StructType | None = None,
     page_size: int = MAX_PAGE_SIZE,
@@ -97,8 +102,9 @@ def scan_slice(
     last_offset = pages.where(f"records < {page_size}").agg(F.min("page_offset")).scalar()
     followed = pages.where(F.col("page_offset") <= last_offset)
     if schema is None:
-        schema = text_schema(row.key_name for row in record_keys(followed).orderBy("place", "key_name").collect())
-    return followed.select(F.inline(page_records(schema)))
+        schema = text_schema(column_names(record_keys(followed).orderBy("place", "key_name")))
+    records = followed.select(F.inline(page_records(text_schema(schema.names))))
+    return records.withColumns({field.name: F.col(quoted(field.name)).cast(field.dataType) for field in schema})
 
 
 def slice_runs(spark: SparkSession, slices: Sequence[Slice], page_size: int = MAX_PAGE_SIZE) -> DataFrame:
@@ -123,26 +129,43 @@ def first_records(endpoint: Endpoint, count: int) -> list[dict[str, Any]]:
     return _decode(endpoint(request), request)
 
 
-def _fetch_wave(cursors: DataFrame, endpoint: Endpoint, pace: Pace, lanes: int, first_id: int) -> DataFrame:
-    fetch = partial(_fetch_lanes, endpoint=endpoint, lanes=lanes, pages_per_lane=pace.pages_per_lane)
-    return (
-        cursors.orderBy("run_id")
-        .limit(pace.runs_per_wave)
-        .selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-        .repartition(pace.concurrency)
-        .mapInArrow(fetch, _RESPONSES)
-        .selectExpr(f"{first_id}L + monotonically_increasing_id() AS page_id", "*")
-    )
+def _fetch_wave(
+    cursors: DataFrame, endpoint: Endpoint | BulkEndpoint, pace: Pace, lanes: int, first_id: int
+) -> DataFrame:
+    runs = cursors.orderBy("run_id").limit(pace.runs_per_wave)
+    if isinstance(endpoint, BulkEndpoint):
+        numbered = runs.selectExpr("*", f"explode(sequence(0L, {lanes * pace.pages_per_lane - 1})) AS number")
+        answers = endpoint.answer(numbered.selectExpr("*", "start + number * page_size AS page_offset"))
+        responses = answers.withColumns({"fetched_at": F.current_timestamp(), "records": page_length()})
+    else:
+        fetch = partial(_fetch_lanes, endpoint=endpoint, lanes=lanes, pages_per_lane=pace.pages_per_lane)
+        in_lanes = runs.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+        responses = in_lanes.repartition(pace.concurrency).mapInArrow(fetch, _RESPONSES)
+    return responses.selectExpr(f"{first_id}L + monotonically_increasing_id() AS page_id", *_RESPONSES.names)
 
 
 def _still_open(cursors: DataFrame, saved: DataFrame) -> DataFrame:
-    """The runs that met no short page in a wave, moved on by its pages. Runs that were not in it wait."""
-    progress = saved.groupBy("run_id").agg(*named(pages="count(*)", shortest="min(records)"))
+    """The runs that did not reach a short page in a wave, moved on by its pages, and whether they ``failed``.
+
+    Runs that were not in the wave wait. A failure beyond a run's end, where a lane may have strayed, is none.
+    """
+    progress = (
+        saved.join(cursors.select("run_id", "page_size"), "run_id")
+        .groupBy("run_id")
+        .agg(
+            *named(
+                pages="count(*)",
+                first_short="min(page_offset) FILTER (WHERE records < page_size)",
+                first_failure="min(page_offset) FILTER (WHERE records IS NULL)",
+            )
+        )
+    )
+    moved_on = {"start": F.expr("start + page_size * coalesce(pages, 0)"), "failed": F.isnotnull("first_failure")}
     return (
         cursors.join(progress, "run_id", "left")
-        .where("(shortest < page_size) IS NOT TRUE")
-        .withColumn("start", F.expr("start + page_size * coalesce(pages, 0)"))
-        .drop("pages", "shortest")
+        .where("first_short IS NULL OR first_failure < first_short")
+        .withColumns(moved_on)
+        .drop("pages", "first_short", "first_failure")
     )
 
 
@@ -165,7 +188,7 @@ def _fetch_lanes(
         for lane in batch.to_pylist():
             for response in _fetch_lane(endpoint, lane, range(lane["lane"], lanes * pages_per_lane, lanes)):
                 responses.append(response)
-                size += len(response["body"])
+                size += len(response["body"] or "")
                 if size >= _BYTES_PER_ARROW_BATCH:
                     yield pa.RecordBatch.from_pylist(responses, _ARROW_RESPONSES)
                     responses, size = [], 0
@@ -176,17 +199,21 @@ def _fetch_lane(endpoint: Endpoint, run: dict[str, Any], page_numbers: range) ->
     for number in page_numbers:
         offset = run["start"] + number * run["page_size"]
         request = PageRequest(run["filter_field"], run["filter_value"], run["page_size"], offset, run["data_year"])
-        body = endpoint(request)
-        records = len(_decode(body, request))
+        status, body, records = 200, None, None
+        try:
+            body = endpoint(request)
+            records = len(_decode(body, request))
+        except PageError as error:
+            status = error.status
         yield {
             "run_id": run["run_id"],
             "page_offset": offset,
-            "http_status": 200,
+            "http_status": status,
             "fetched_at": datetime.now(timezone.utc),
             "body": body,
             "records": records,
         }
-        if records < request.size:
+        if records is None or records < request.size:
             return
 
 
@@ -197,7 +224,7 @@ def _decode(body: str, request: PageRequest) -> list[dict[str, Any]]:
     try:
         records = json.loads(body, parse_constant=refuse)
     except ValueError as error:
-        raise PageError(f"the answer to {request} is not JSON") from error
+        raise PageError(f"the answer to {request} is not JSON", 200) from error
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
-        raise PageError(f"the answer to {request} is not an array of records")
+        raise PageError(f"the answer to {request} is not an array of records", 200)
     return records

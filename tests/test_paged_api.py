@@ -6,7 +6,6 @@ import urllib.error
 import urllib.request
 
 import pytest
-from pyspark.errors import PythonException
 
 from claimloom.errors import PageError
 from claimloom.jobs.explore import explore_api
@@ -69,11 +68,11 @@ def test_page_sizes_that_the_api_would_not_honour_are_refused(spark, page_size):
 
 @pytest.mark.parametrize("body", ['[{"gnrc_name": "Dr', '{"error": "busy"}'])
 def test_a_bad_page_fails_the_read(spark, body):
-    with pytest.raises(PythonException, match="PageError"):
+    with pytest.raises(PageError):
         scan_slice(spark, serving(RECORDS, {4: body}), WANTED, page_size=2, pace=Pace(2))
 
 
-def test_a_failed_fetch_keeps_its_finished_waves_and_resumes_after_them(spark, tmp_path):
+def test_a_failed_fetch_keeps_its_pages_and_resumes_at_the_failed_one(spark, tmp_path):
     runs = frame(spark, [run(1, page_size=2), run(2, page_size=7, value="drugx")], RUNS)
     pages_path, unfinished_path = str(tmp_path / "pages"), str(tmp_path / "unfinished")
 
@@ -82,15 +81,35 @@ def test_a_failed_fetch_keeps_its_finished_waves_and_resumes_after_them(spark, t
         assert saved.select("page_id").distinct().count() == saved.count()
         return plan_resumption(runs, saved, unfinished_path).select("run_id", "records_done", "resume_offset")
 
-    with pytest.raises(PythonException):
+    with pytest.raises(PageError):
         fetch_runs(runs, serving(RECORDS, {6: "<html>"}), pages_path, Pace(1, pages_per_lane=2))
-    assert_same_rows(status(), [(1, 4, 4), (2, 10, None)])
+    assert_same_rows(status(), [(1, 6, 6), (2, 10, None)])
 
     added = fetch_runs(spark.read.parquet(unfinished_path), serving(RECORDS), pages_path, Pace(1, pages_per_lane=2))
-    assert rows_of(added.orderBy("page_id").select("page_offset")) == [(4,), (6,), (8,), (10,)]
+    assert rows_of(added.orderBy("page_id").select("page_offset")) == [(6,), (8,), (10,)]
     assert_same_rows(status(), [(1, 10, None), (2, 10, None)])
 
 
+@pytest.mark.parametrize("status", [503, None])
+def test_one_failing_run_costs_the_others_nothing(spark, tmp_path, status):
+    def endpoint(request):
+        if request.filter_value == "failing":
+            raise PageError("no answer", status)
+        return json.dumps(RECORDS[:3][request.offset :][: request.size])
+
+    runs = frame(spark, [*map(run, range(50)), run(50, value="failing")], RUNS)
+    with pytest.raises(PageError, match="1 runs"):
+        fetch_runs(runs, endpoint, str(tmp_path / "pages"), Pace(2))
+    saved = spark.read.parquet(str(tmp_path / "pages"))
+    assert_same_rows(saved.groupBy("http_status").count(), [(200, 100), (status, 1)])
+    plan = plan_resumption(runs, saved, str(tmp_path / "unfinished")).where("status <> 'complete'")
+    assert rows_of(plan.select("run_id", "resume_offset", "failed_requests")) == [(50, 0, 1)]
+
+
+def test_a_failure_beyond_the_last_page_is_none(spark):
+    assert scan_slice(spark, serving(RECORDS, {12: "<html>"}), WANTED, page_size=4, pace=Pace(4)).count() == 10
+
+
 def test_runs_that_do_not_fit_a_wave_are_fetched_in_later_ones(spark, tmp_path):
     runs = frame(spark, [run(1, page_size=1), run(2, page_size=20), run(3, value="None")], RUNS)
     pages = fetch_runs(runs, serving(RECORDS), str(tmp_path), Pace(3, runs_per_wave=2, pages_per_lane=2))
@@ -122,5 +141,6 @@ def test_http_errors_and_timeouts_fail_the_page(monkeypatch, error):
         raise error
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    with pytest.raises(PageError):
+    with pytest.raises(PageError) as raised:
         HttpEndpoint("https://api.invalid")(PageRequest(None, None, 1, 0))
+    assert raised.value.status == getattr(error, "code", None)
