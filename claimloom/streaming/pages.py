@@ -4,6 +4,7 @@ Each job keeps its tables and checkpoints in ``output_dir``, catches up with wha
 main table as it then stands.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from claimloom.functions.json_pages import failure_reason, page_length
 from claimloom.operators.cleaning import flag_suppressed, normalize
 from claimloom.operators.extracts import follow_runs, latest_good_pages, page_lengths, run_lookup
 from claimloom.operators.lookup import lookup_join, make_lookup
-from claimloom.schema import YEAR
+from claimloom.schema import RECORD_FIELDS, YEAR
 from claimloom.sources.pages import records_of
 from claimloom.streaming.runner import Flow, catch_up
 from claimloom.streaming.state import add_to_totals, first_arrivals
@@ -25,11 +26,16 @@ from claimloom.workspace import materialize
 _COMPLETE_RUNS = "run_id bigint, pages bigint, records bigint, completed_at timestamp, is_empty boolean"
 
 
-def ingest_pages(pages: DataFrame, runs: DataFrame, output_dir: str) -> DataFrame:
-    """Add each clean record to ``records`` once. Unusable responses go to ``quarantine`` with a reason."""
+def ingest_pages(
+    pages: DataFrame, runs: DataFrame, output_dir: str, fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
+    """Add each clean record to ``records`` once. Unusable responses go to ``quarantine`` with a reason.
+
+    ``fields`` are the keys to read, spelt as the API spells them.
+    """
     spark = pages.sparkSession
     responses = lookup_join(pages, run_lookup(runs, YEAR), "left")
-    cleaned = flag_suppressed(normalize(records_of(responses.where(F.isnotnull(YEAR)), keep=[YEAR])))
+    cleaned = flag_suppressed(normalize(records_of(responses.where(F.isnotnull(YEAR)), [YEAR], fields)))
     unusable = responses.where(F.isnull(YEAR) | F.isnull(page_length())).select(
         *pages.columns, F.when(F.isnull(YEAR), "unknown_run").otherwise(failure_reason()).alias("reason")
     )

@@ -16,6 +16,7 @@ from claimloom.operators.filters import priced, unsuppressed
 from claimloom.operators.lookup import lookup_join, make_lookup
 from claimloom.operators.revisions import PRECEDENCE, accepted_revisions, latest_revisions, rejected_revisions
 from claimloom.schema import CLAIMS, CLEAN_RECORDS, COST, NPI, PRODUCT_YEAR, RECORD_KEY, STATE, SUPPRESSED, YEAR
+from claimloom.sinks.bucketed import BucketedTable
 from claimloom.streaming.runner import Flow, catch_up
 from claimloom.streaming.state import add_to_totals, first_arrivals
 from claimloom.streaming.tables import DELETED, AppendTable, UpsertTable
@@ -48,21 +49,21 @@ def track_cost_by_state(revisions: DataFrame, loaded: DataFrame, output_dir: str
     """Keep ``totals`` per year and state for the ``loaded`` records as revisions replace, move and withdraw them.
 
     Totals are adjusted, not recomputed. A revised key takes back what it stood for, its loaded rows the first
-    time and its ``applied`` revision after that, and adds its new version. ``loaded`` must not change between
-    calls that share an ``output_dir``.
+    time and its ``applied`` revision after that, and adds its new version. The first call stores the figures of
+    ``loaded`` in buckets by key, and a micro-batch reads only the buckets of the keys that it revises.
     """
     spark = revisions.sparkSession
     figures = (*RECORD_KEY, STATE, CLAIMS, COST, SUPPRESSED)
-    loaded = unsuppressed(loaded).select(*figures)
+    stored = BucketedTable.open(f"{output_dir}/loaded", RECORD_KEY, unsuppressed(loaded).select(*figures))
     winners = latest_revisions(accepted_revisions(revisions).select(*figures, *PRECEDENCE, "withdrawn"))
     applied = UpsertTable(spark, f"{output_dir}/applied", RECORD_KEY, winners.schema)
     totals = UpsertTable(spark, f"{output_dir}/totals", [YEAR, STATE], _contributions(loaded, 1).schema)
 
     def adjust(batch: DataFrame, batch_id: int) -> None:
-        revised = make_lookup(batch, RECORD_KEY, first=f"min({YEAR})", last=f"max({YEAR})")
-        in_years = F.col(YEAR).between(F.lit(revised.metrics["first"]), F.lit(revised.metrics["last"]))
+        revised = make_lookup(batch, RECORD_KEY)
+        touched = stored.read(stored.parts_of(revised.rows))
         replaced = make_lookup(applied.read(before=batch_id, only=revised), RECORD_KEY)
-        replaced_loaded = lookup_join(lookup_join(loaded.where(in_years), revised, "semi"), replaced, "anti")
+        replaced_loaded = lookup_join(lookup_join(touched, revised, "semi"), replaced, "anti")
         increments = (
             _contributions(revised.rows.where("NOT withdrawn"), 1)
             .union(_contributions(replaced.rows.where("NOT withdrawn"), -1))
@@ -72,7 +73,7 @@ def track_cost_by_state(revisions: DataFrame, loaded: DataFrame, output_dir: str
         applied.upsert(revised.rows, batch_id)
 
     if totals.is_new():
-        add_to_totals(totals, _contributions(loaded, 1), _BEFORE_FIRST_BATCH)
+        add_to_totals(totals, _contributions(stored.read(), 1), _BEFORE_FIRST_BATCH)
     catch_up(output_dir, Flow("totals", winners, adjust))
     sums = named(total_claims="if(claim_values > 0, claims, NULL)", total_cost="if(cost_values > 0, cost, NULL)")
     return totals.read().where("num_records > 0").select(YEAR, STATE, "num_records", *sums)

@@ -1,26 +1,23 @@
 """Building blocks for results that do not depend on repeats, arrival order or batch borders."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
+from claimloom.functions.text import fingerprint_sql, quoted
+from claimloom.operators.salting import BLIND_SALTS
 from claimloom.streaming.tables import UpsertTable
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Write the result in update mode.
+    """Each distinct row once, in the micro-batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges copies before the
-    shuffle. In a stream the current time is that of the micro-batch, the same again on a replay, so a row is
-    new exactly while all its sightings have one time.
+    The state holds 16-byte digests and no rows. Copies are thinned out under a salt first, so that a row which makes up
+    much of a batch does not send all its copies to one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    values = [f"unix_micros({quoted(name)})" if kind == "timestamp" else quoted(name) for name, kind in stream.dtypes]
+    keys = named(_digest=f"substring({fingerprint_sql(values)}, 1, 16)", _salt=f"spark_partition_id() % {BLIND_SALTS}")
+    thinned = stream.select("*", *keys).dropDuplicates(["_digest", "_salt"])
+    return thinned.dropDuplicates(["_digest"]).drop("_digest", "_salt")
 
 
 def add_to_totals(totals: UpsertTable, increments: DataFrame, batch_id: int) -> None:

@@ -40,12 +40,14 @@ class AppendTable:
         return _read_folders(self.spark, list(_complete_batches(self.spark, self.path).values()), self.schema)
 
 
-@dataclass(frozen=True)
+@dataclass
 class UpsertTable:
     """A table with one row per key, in which a micro-batch costs as much as the rows that it changes.
 
     A batch writes only its changes, and readers take each key's last one. Every ``compact_every`` batches the
-    changes are folded into a snapshot, after which older folders are no longer read.
+    changes are folded into a snapshot, which supersedes the older folders once its batch can no longer be replayed.
+    The writer removes those of them that it made itself, and :meth:`superseded` names the ones from earlier runs.
+    It lists the table's folders once and keeps track from then on.
     """
 
     spark: SparkSession
@@ -54,14 +56,22 @@ class UpsertTable:
     schema: StructType | None = None
     compact_every: int = 50
 
+    def __post_init__(self) -> None:
+        self._tracked: dict[str, dict[int, str]] = {}
+        self._own = files.OwnFolders(self.spark)
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Set the rows of the keys in ``changes``, or delete them where a ``_deleted`` column is true."""
+        self._tracked = self._batches()
+        removed = {folder for folder in self._superseded_before(batch_id) if self._own.discard(folder)}
+        for kind, batches in self._tracked.items():
+            self._tracked[kind] = {batch: folder for batch, folder in batches.items() if folder not in removed}
         self._write(changes, "changes", batch_id)
         if len(self._folders(before=batch_id + 1)) > self.compact_every:
             self._write(self.read(before=batch_id + 1), "snapshots", batch_id)
 
     def read(self, before: int | None = None, only: Lookup | None = None) -> DataFrame:
-        """The table as it is now or was ``before`` a micro-batch: all of it, or ``only`` some keys."""
+        """The table as it is now or was ``before`` its latest micro-batch: all of it, or ``only`` some keys."""
         folders = self._folders(before)
         rows = _read_folders(self.spark, folders, self.schema and StructType(self.schema.fields + _BOOKKEEPING))
         if only is not None:
@@ -75,23 +85,40 @@ class UpsertTable:
         """Whether no batch has been written yet."""
         return not self._folders(before=None)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay will need again."""
+        return self._superseded_before(max(self._batches()["changes"], default=0))
+
+    def _superseded_before(self, batch_id: int) -> list[str]:
+        earlier = {folder for kind in self._batches().values() for batch, folder in kind.items() if batch < batch_id}
+        return sorted(earlier.difference(self._folders(before=batch_id)))
+
+    def _batches(self) -> dict[str, dict[int, str]]:
+        kinds = ("snapshots", "changes")
+        return self._tracked or {kind: _complete_batches(self.spark, f"{self.path}/{kind}") for kind in kinds}
+
     def _folders(self, before: int | None) -> list[str]:
-        snapshots = _complete_batches(self.spark, f"{self.path}/snapshots", before)
-        changes = _complete_batches(self.spark, f"{self.path}/changes", before)
+        snapshots, changes = (
+            {batch: folder for batch, folder in batches.items() if before is None or batch < before}
+            for batches in self._batches().values()
+        )
         if not snapshots:
             return list(changes.values())
         newest = max(snapshots)
         return [snapshots[newest], *(folder for batch, folder in changes.items() if batch > newest)]
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = f"{self.path}/{kind}/batch={batch_id}"
+        self._own.claim(folder)
         marked = rows if DELETED in rows.columns else rows.selectExpr("*", f"false AS {DELETED}")
-        write_dataset(marked.selectExpr("*", f"{batch_id}L AS {_BATCH}"), f"{self.path}/{kind}/batch={batch_id}")
+        write_dataset(marked.selectExpr("*", f"{batch_id}L AS {_BATCH}"), folder)
+        self._tracked[kind][batch_id] = folder
 
 
-def _complete_batches(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+def _complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
     markers = files.matching(spark, f"{root}/batch=*/{SUCCESS_MARKER}")
     ids = sorted(int(re.findall(r"batch=(-?\d+)", marker)[-1]) for marker in markers)
-    return {batch: f"{root}/batch={batch}" for batch in ids if before is None or batch < before}
+    return {batch: f"{root}/batch={batch}" for batch in ids}
 
 
 def _read_folders(spark: SparkSession, folders: list[str], schema: StructType | None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimloom.plans.sql import statement
 from claimloom.schema import CLAIMS, PAGES, REVISIONS, RUNS, STATE
+from claimloom.sinks.bucketed import BucketedTable
 from claimloom.sources.tables import TABLES, read_table, stream_files, table_path
 from claimloom.streaming import pages, revisions
 from claimloom.streaming.tables import DELETED, AppendTable, UpsertTable
@@ -112,11 +113,35 @@ def test_upsert_table_folds_changes_into_snapshots_and_ignores_half_written_batc
         return spark.sql(f"SELECT {key} AS key, int({value}) AS value, {value} IS NULL AS {DELETED}")
 
     table = UpsertTable(spark, str(tmp_path), ["key"], compact_every=3)
-    for batch_id, row in enumerate([(1, 10), (2, 20), (1, 11), (2, "NULL"), (3, 30)]):
+    UpsertTable(spark, str(tmp_path), ["key"]).upsert(change(1, 10), 0)
+    for batch_id, row in enumerate([(2, 20), (1, 11), (2, "NULL")], start=1):
         table.upsert(change(*row), batch_id)
+    assert_same_rows(table.read(before=3), [(1, 11), (2, 20)])
+    table.upsert(change(3, 30), 4)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     change(4, 40).write.options(**unmarked).parquet(str(tmp_path / "changes" / "batch=5"))
 
-    assert_same_rows(table.read(), [(1, 11), (3, 30)])
-    assert len(table.read().inputFiles()) == 2
-    assert_same_rows(table.read(before=3), [(1, 11), (2, 20)])
+    reader = UpsertTable(spark, str(tmp_path), ["key"])
+    assert_same_rows(reader.read(), [(1, 11), (3, 30)])
+    assert len(reader.read().inputFiles()) == 2
+    assert {folder.name for folder in (tmp_path / "changes").iterdir()} == {"batch=0", "batch=4", "batch=5"}
+    assert reader.superseded() == [f"{tmp_path}/changes/batch=0"]
+
+
+def test_the_state_of_the_ingest_holds_digests_and_no_records(spark, tmp_path, arrive):
+    pages.ingest_pages(arrive([page(1, 1, 0, [raw(), raw()])], PAGES), frame(spark, [run(1)], RUNS), str(tmp_path))
+    schemas = b"".join(path.read_bytes() for path in (tmp_path / "checkpoints" / "records").rglob("schema"))
+    assert b"_digest" in schemas and CLAIMS.encode() not in schemas
+
+
+def test_a_batch_with_one_key_reads_only_its_bucket_of_the_loaded_records(spark, tmp_path, arrive):
+    loaded, output = frame(spark, [staged(npi=str(npi)) for npi in range(100)]), tmp_path / "output"
+    revisions.track_cost_by_state(arrive([], REVISIONS), loaded, str(output))
+    (own,) = BucketedTable.find(spark, f"{output}/loaded").parts_of(loaded.where("prscrbr_npi = '7'"))
+    others = [path for path in (output / "loaded").rglob("*.parquet") if path.parent.name != f"part={own}"]
+    for path in others:
+        # Corrupted on purpose, so that reading it would fail.
+        path.write_bytes(b"unreadable")
+    stream = arrive([revision(1, hour=1, npi="7", claims="25")], REVISIONS)
+    totals = revisions.track_cost_by_state(stream, loaded.limit(0), str(output))
+    assert len(others) == 7 and rows_of(totals.select("num_records", "total_claims")) == [(100, 2005)]
