@@ -46,6 +46,9 @@ _ENTRY = ("node", "component", "size", "rest", "leads")
 _ROW_BITS = 20
 _PAIRS_PER_ENTRY = 8
 
+# An entry is a row that is shuffled and sorted, which costs about as much as passing this many others in a list.
+_ENTRY_COST = 100
+
 
 def group_similar(
     docs: DataFrame, threshold: float = 0.75, shingle: int = 5, text: str = "text", key: str = "doc_id"
@@ -97,9 +100,10 @@ def drop_similar(docs: DataFrame, threshold: float = 0.75, shingle: int = 5) ->
 
 def choose_boundary(sets: DataFrame) -> int:
     """The set size from which scanning lists is cheaper than enumerating subsets, among four sizes per doubling."""
+    subsets, scans = f"{_ENTRY_COST}D * (spare + 2) * (spare + 1) / 2", f"{_ENTRY_COST}D * (spare + 1) + scan_cost"
     classes = sorted(
         sets.groupBy(F.expr("floor(4 * log2(size))"))
-        .agg(*named(largest="max(size)", subsets="sum((spare + 2D) * (spare + 1) / 2)", scans="sum(double(scan_cost))"))
+        .agg(*named(largest="max(size)", subsets=f"sum({subsets})", scans=f"sum({scans})"))
         .collect()
     )
     extra_costs = accumulate((row.subsets - row.scans for row in classes), initial=0)

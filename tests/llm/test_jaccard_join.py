@@ -63,7 +63,9 @@ def test_the_boundary_lies_where_scans_become_cheaper_than_subsets(spark):
         rows = [(size, size // 4, cost) for size, cost in zip((8, 40, 4000), costs)]
         return choose_boundary(spark.createDataFrame(rows, "size bigint, spare int, scan_cost bigint"))
 
-    assert [boundary(3, 11, 1001), boundary(900, 900, 2000), boundary(3, 11, 10**9), boundary()] == [1, 41, 4001, 1]
+    assert boundary(3, 11, 1001) == boundary() == 1
+    assert boundary(10**4, 10**4, 10**4) == 41
+    assert boundary(3, 11, 10**9) == 4001
 
 
 def test_empty_tables_and_clashing_columns(spark):
