@@ -27,14 +27,12 @@ from claimloom.llm.arrays import (
     Spans,
     Texts,
     binary_column,
-    bounds_of,
     group,
     hash_order,
     hash_spans,
     integers_at,
     merge_spans,
     mix,
-    owners,
     ranges,
     rolling_hashes,
     run_bounds,
