@@ -17,6 +17,8 @@ from claimloom.errors import JobError
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_LONGEST_ESTIMATE_BITS = 256
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
@@ -55,8 +57,14 @@ def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # A checkpoint keeps its plan's size estimate, and joins multiply estimates. In a loop their digits grow
+    # exponentially, until planning takes longer than the work. Such an estimate is dropped.
+    if stored._jdf.queryExecution().analyzed().stats().sizeInBytes().bit_length() > _LONGEST_ESTIMATE_BITS:
+        return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

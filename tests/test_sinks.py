@@ -1,5 +1,6 @@
 """Snapshots, data sets and tables: what reads back, and what a stop leaves behind."""
 
+import re
 from itertools import product
 
 import pyarrow as pa
@@ -115,6 +116,15 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared in scratch_folder(spark, "anything")
 
 
+def test_size_estimates_do_not_grow_without_bound_in_a_loop(spark, capsys):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(12):
+        rows = materialize(rows.join(rows.selectExpr("id + 0 AS id"), "id"))
+    rows.explain("cost")
+    assert all(int(exponent) < 100 for exponent in re.findall(r"E\+(\d+)", capsys.readouterr().out))
+    assert_same_rows(rows, [(0,), (1,), (2,)])
+
+
 def test_a_cluster_gets_no_local_folder():
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
         local_folder("yarn")
