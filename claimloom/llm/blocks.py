@@ -20,15 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.llm.arrays import Texts, run_bounds, texts_of
+from claimloom.llm.arrays import Texts, texts_of
 from claimloom.llm.frames import Passengers, by_size, settle
+from claimloom.llm.parcels import PARCELS, Columns, Mail, Route, parcel_rows
 from claimloom.session import session_settings, shuffle_partitions
 from claimloom.workspace import materialize_measured
 
 BLOCK_BYTES = "spark.claimloom.llm.blockBytes"
-PARCELS = "recipient bigint, sender bigint, length bigint, payload array<binary>"
-
-Columns = Sequence[np.ndarray]
+WIDEST_FAN = "spark.claimloom.llm.widestFan"
 
 
 class Block(NamedTuple):
@@ -47,11 +46,11 @@ class Replies(NamedTuple):
 
     def totals(self, measure: Callable[..., Sequence[int]], count: int) -> list[int]:
         """The corpus-wide sums of the ``count`` figures that ``measure`` takes from a parcel's arrays."""
-        width, names = self.width, [f"figure_{place}" for place in range(count)]
+        names = [f"figure_{place}" for place in range(count)]
 
         def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                figures = [measure(*_unpack(batch[row : row + 1], width)) for row in range(len(batch))]
+                figures = [measure(*Mail.of(batch[row : row + 1]).columns) for row in range(len(batch))]
                 yield pa.record_batch(list(np.array(figures, np.int64).sum(axis=0)[:, None]), names)
 
         measured = self.parcels.mapInArrow(measure_batches, ", ".join(f"{name} bigint" for name in names))
@@ -68,7 +67,8 @@ class BlockedCorpus:
         spark = docs.sparkSession
         self._passengers = Passengers(docs)
         self._text = text = self._passengers.alias_of(text)
-        self.block_bytes = block_bytes = int(spark.conf.get(BLOCK_BYTES, str(4 * 2**20)))
+        self._block_bytes = block_bytes = int(spark.conf.get(BLOCK_BYTES, str(4 * 2**20)))
+        self._widest_fan = int(spark.conf.get(WIDEST_FAN, "4096"))
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in enumerate(by_size(batches, text, block_bytes), TaskContext.get().partitionId() << 20):
@@ -77,11 +77,11 @@ class BlockedCorpus:
         rows = docs.select("*", *derived.values()).toDF(*self._passengers.rows.columns, *derived)
         with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": block_bytes}):
             self._blocks, measured = materialize_measured(rows.mapInArrow(store, PARCELS), text_bytes="sum(length)")
-        self.text_bytes = measured["text_bytes"] or 0
+        self._count, self._text_bytes = measured["row_count"], measured["text_bytes"] or 0
 
     def group_count(self, blocks_per_group: float) -> int:
         """How many groups give each the share of so many blocks, and leave no shuffle partition idle."""
-        needed = int(self.text_bytes / (blocks_per_group * self.block_bytes)) + 1
+        needed = int(self._text_bytes / (blocks_per_group * self._block_bytes)) + 1
         return max(needed, shuffle_partitions(self._blocks.sparkSession))
 
     def map(self, compute: Callable[..., pa.Table], schema: str | StructType, *given: Replies) -> DataFrame:
@@ -95,14 +95,14 @@ class BlockedCorpus:
 
         def with_replies(parcels: pa.Table) -> pa.Table:
             topics = parcels["topic"].to_numpy()
-            block, *others = (parcels.filter(topics == topic).sort_by("sender") for topic in range(len(widths) + 1))
-            return compute(_unpack_block(block, text), *map(_unpack, others, widths))
+            block, *others = (parcels.filter(topics == topic) for topic in range(len(widths) + 1))
+            return compute(_unpack_block(block, text), *map(_arrays_of, others, widths))
 
         if not given:
             return self._blocks.mapInArrow(alone, schema)
         sources = [self._blocks, *(replies.parcels for replies in given)]
         tagged = [source.withColumn("topic", F.lit(topic)) for topic, source in enumerate(sources)]
-        return reduce(DataFrame.union, tagged).groupBy("recipient").applyInArrow(with_replies, schema)
+        return reduce(DataFrame.union, tagged).groupBy("address").applyInArrow(with_replies, schema)
 
     def ask(
         self,
@@ -119,18 +119,18 @@ class BlockedCorpus:
         ``width`` columns with a value for each entry. A block finds its replies in the order of its hashes.
         """
         buckets = self.group_count(blocks_per_bucket)
+        route = Route.among(max(buckets, self._count), self._widest_fan)
 
         def send(block: Block, *arrays: Columns) -> pa.Table:
             hashes, columns = question(block, *arrays)
-            return pack(((hashes >> 32) * buckets >> 32).view(np.int64), block.number, columns)
+            return route.post(Mail.to(((hashes >> 32) * buckets >> 32).view(np.int64), block.number, columns))
 
         def reply(parcels: pa.Table) -> pa.Table:
-            parcels = parcels.sort_by("sender")
-            senders = np.repeat(parcels["sender"].to_numpy(), parcels["length"].to_numpy())
-            columns = _unpack(parcels, len(parcels["payload"][0]))
-            return pack(senders, parcels["recipient"][0].as_py(), answer(*columns))
+            asked = Mail.of(parcels)
+            return route.post(Mail(asked.senders, asked.recipients, asked.lengths, answer(*asked.columns)))
 
-        return Replies(settle(self.map(send, PARCELS, *given).groupBy("recipient").applyInArrow(reply, PARCELS)), width)
+        answered = route.forward(self.map(send, PARCELS, *given)).groupBy("address").applyInArrow(reply, PARCELS)
+        return Replies(settle(route.forward(answered)), width)
 
     def annotate(self, compute: Callable[..., Sequence], results: str, *given: Replies) -> DataFrame:
         """The documents with the columns that ``compute(block, *arrays)`` makes. ``results`` declares them, as DDL."""
@@ -143,44 +143,18 @@ class BlockedCorpus:
         return self._passengers.restore(self.map(widen, schema, *given), added.names)
 
 
-def pack(recipients: np.ndarray, sender: int, columns: Columns) -> pa.Table:
-    """One parcel for each run of equal ``recipients``, with its part of every column.
-
-    Integers are stored by byte planes, so that small ones compress to a few bits.
-    """
-    bounds, codec = run_bounds(recipients), pa.Codec("zstd")
-    planes = [column.astype("<i8").view(np.uint8).reshape(-1, 8).T for column in columns]
-    payloads = [
-        [codec.compress(column[:, start:end].tobytes(), asbytes=True) for column in planes]
-        for start, end in zip(bounds, bounds[1:])
-    ]
-    return pa.table(_parcels(recipients[bounds[:-1]], [sender] * len(payloads), np.diff(bounds), payloads))
-
-
-def _unpack(parcels: pa.Table | pa.RecordBatch, width: int) -> Columns:
-    lengths, codec = parcels["length"].to_pylist(), pa.Codec("zstd")
-    columns, start = np.empty((width, sum(lengths), 8), np.uint8), 0
-    for length, payload in zip(lengths, parcels["payload"].to_pylist()):
-        for column, packed in zip(columns, payload):
-            column[start : start + length] = np.frombuffer(codec.decompress(packed, 8 * length), "u1").reshape(8, -1).T
-        start += length
-    return list(columns.view("<i8")[:, :, 0])
+def _arrays_of(parcels: pa.Table, width: int) -> Columns:
+    return Mail.of(parcels).columns if len(parcels) else [np.zeros(0, np.int64)] * width
 
 
 def _pack_block(number: int, rows: pa.RecordBatch, text_bytes: int) -> pa.RecordBatch:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
         stream.write_batch(rows)
-    return _parcels([number], [number], [text_bytes], [[sink.getvalue().to_pybytes()]])
+    return parcel_rows([number], [number], [text_bytes], [[sink.getvalue().to_pybytes()]])
 
 
 def _unpack_block(parcel: pa.Table | pa.RecordBatch, text: str) -> Block:
     options = pa.ipc.IpcReadOptions(use_threads=False)
     rows = pa.ipc.open_stream(parcel["payload"][0][0].as_buffer(), options=options).read_all()
-    return Block(parcel["recipient"][0].as_py(), rows, texts_of(rows[text]))
-
-
-def _parcels(recipients: Sequence, senders: Sequence, lengths: Sequence, payloads: Sequence) -> pa.RecordBatch:
-    numbers = [pa.array(column, pa.int64()) for column in (recipients, senders, lengths)]
-    names = ["recipient", "sender", "length", "payload"]
-    return pa.record_batch([*numbers, pa.array(payloads, pa.list_(pa.binary()))], names)
+    return Block(parcel["address"][0].as_py(), rows, texts_of(rows[text]))

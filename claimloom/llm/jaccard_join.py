@@ -36,8 +36,9 @@ from claimloom.llm.arrays import (
     split_words,
     sums,
 )
-from claimloom.llm.blocks import PARCELS, Block, BlockedCorpus, Columns, Replies, pack
+from claimloom.llm.blocks import Block, BlockedCorpus, Replies
 from claimloom.llm.frames import settle
+from claimloom.llm.parcels import PARCELS, Columns, post_directly
 from claimloom.operators.components import connected_components, relabel
 from claimloom.operators.lookup import lookup_join, make_lookup, salted_join
 
@@ -265,6 +266,6 @@ def _tell_members(members: DataFrame) -> Replies:
 
     def to_parcels(rows: pa.Table) -> pa.Table:
         blocks, *columns = (column.to_numpy() for column in rows.columns)
-        return pack(blocks, 0, columns)
+        return post_directly(blocks, 0, columns)
 
     return Replies(settle(told.groupBy("block").applyInArrow(to_parcels, PARCELS)), width=5)

@@ -28,7 +28,8 @@ from claimloom.llm.arrays import (
     split_words,
     sums,
 )
-from claimloom.llm.blocks import Block, BlockedCorpus, Columns, Replies
+from claimloom.llm.blocks import Block, BlockedCorpus, Replies
+from claimloom.llm.parcels import Columns
 
 _START, _END = 1, 2
 _ROOT = 0

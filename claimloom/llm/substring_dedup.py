@@ -20,8 +20,9 @@ from claimloom.llm.arrays import (
     window_starts,
     without_spans,
 )
-from claimloom.llm.blocks import Block, BlockedCorpus, Columns
+from claimloom.llm.blocks import Block, BlockedCorpus
 from claimloom.llm.frames import SPANS
+from claimloom.llm.parcels import Columns
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35, text: str = "text") -> DataFrame:

@@ -42,8 +42,9 @@ from claimloom.llm.arrays import (
     window_starts,
     without_spans,
 )
-from claimloom.llm.blocks import PARCELS, Block, BlockedCorpus, Columns, Replies, pack
+from claimloom.llm.blocks import Block, BlockedCorpus, Replies
 from claimloom.llm.frames import SPANS, settle
+from claimloom.llm.parcels import PARCELS, Columns, post_directly
 from claimloom.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 _SEGMENTS = "shard bigint, block bigint, starts array<bigint>, content binary"
@@ -210,7 +211,8 @@ def _search_shard(segments: pa.Table, length: int) -> pa.Table:
     spans = ranges(found.bounds[contents], counts)
     shift = np.repeat(starts.flatten().to_numpy() - shard.bounds[contents], counts)
     blocks = np.repeat(segments["block"].to_numpy()[rows], counts)
-    return pack(blocks, segments["shard"][0].as_py(), [found.starts[spans] + shift, found.ends[spans] + shift])
+    places = [found.starts[spans] + shift, found.ends[spans] + shift]
+    return post_directly(blocks, segments["shard"][0].as_py(), places)
 
 
 def _repeated_windows(shard: Texts, copies: np.ndarray, length: int) -> np.ndarray:

@@ -1,10 +1,11 @@
 import pytest
 
-from claimloom.llm.blocks import BLOCK_BYTES
+from claimloom.llm.blocks import BLOCK_BYTES, WIDEST_FAN
 
 
 @pytest.fixture(params=["one block a task", "many blocks"])
 def any_blocks(request: pytest.FixtureRequest, configure) -> None:
-    """Run a test with the usual blocks, and again with blocks of a few documents."""
+    """Run a test with the usual blocks, and again with blocks of a few documents whose parcels take two hops."""
     if request.param == "many blocks":
         configure(BLOCK_BYTES, 3000)
+        configure(WIDEST_FAN, 16)
