@@ -37,6 +37,16 @@ class Node:
     def __init__(self, tag: str, name: str = "", is_furniture: bool = False, text: str = "", linked: int = 0) -> None:
         self.tag, self.name, self.is_furniture, self.text, self.linked = tag, name, is_furniture, text, linked
         self.children: list[Node] = []
+        self.parent: Node | None = None
+
+    def add(self, child: "Node") -> None:
+        """Append a child."""
+        self.children.append(child)
+        child.parent = self
+
+    def lineage(self) -> list["Node"]:
+        """This node and its ancestors, innermost first."""
+        return [self, *self.parent.lineage()] if self.parent else [self]
 
     def leaves(self) -> Iterator["Node"]:
         """The runs of text at or below this node, in page order."""
@@ -110,7 +120,7 @@ class _Builder(HTMLParser):
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self.path[-1].children.append(Node(self._leaf_tag, text=text, linked=min(self._linked, len(text))))
+                self.path[-1].add(Node(self._leaf_tag, text=text, linked=min(self._linked, len(text))))
             self._run, self._linked = [], 0
 
     def _open(self, node: Node) -> None:
@@ -118,7 +128,7 @@ class _Builder(HTMLParser):
         while self.path[-1].tag in ended:
             self.path.pop()
         if len(self.path) < _DEEPEST:
-            self.path[-1].children.append(node)
+            self.path[-1].add(node)
             self.path.append(node)
 
 

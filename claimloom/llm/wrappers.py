@@ -14,6 +14,7 @@ from claimloom.llm.dom import Node, parse
 
 _TEMPLATE_SHARE = 0.8
 _FEWEST_WITNESSES = 4
+_FAIR_SHARE = 0.1
 _LARGEST_TABLE = 2500
 _NUMBER = re.compile(r"\d+")
 _TEXT_FLOW = {"blockquote", "details", "dl", "figure", "li", "ol", "table", "td", "tr", "ul"}
@@ -22,22 +23,18 @@ _TEXT_FLOW = {"blockquote", "details", "dl", "figure", "li", "ol", "table", "td"
 class Slot:
     """The containers that stand in the same place of several pages, and what they held there."""
 
-    def __init__(self, node: Node, parent: "Slot | None") -> None:
-        self.tag, self.name, self.label, self.parent = node.tag, node.name, _label(node), parent
+    def __init__(self, node: Node) -> None:
+        self.tag, self.name, self.label = node.tag, node.name, _label(node)
         self.children: list[Slot] = []
         self.template: set[str] = set()
         self.prose = 0.0
 
-    def lineage(self) -> list["Slot"]:
-        """This slot and its ancestors, innermost first."""
-        return [self, *self.parent.lineage()] if self.parent else [self]
-
 
 class Wrapper:
     """What some pages have in common, and where each has its article."""
 
     def __init__(self, pages: Sequence[tuple[Node, str]]) -> None:
-        self._root = Slot(Node("body"), None)
+        self._root = Slot(Node("body"))
         self._slot_of: dict[Node, Slot] = {}
         self._prose_of: dict[Node, dict[Node, float]] = {}
         for tree, _ in pages:
@@ -45,8 +42,8 @@ class Wrapper:
         # Copies of one article would make all of its text look constant, so only one of them is a witness.
         witnesses = {(title, *nlargest(3, _unfurnished(tree), key=len)): tree for tree, title in pages}
         self._find_template(list(witnesses.values()))
-        for tree, _ in pages:
-            self._prose_of[tree] = self._prose(tree)
+        for tree, title in pages:
+            self._prose_of[tree] = self._prose(tree, title)
             for node, prose in self._prose_of[tree].items():
                 self._slot_of[node].prose += prose
 
@@ -56,12 +53,10 @@ class Wrapper:
         # An empty, nameless div may just be out of line. Any other container in the main slot is the article.
         trusted = (node for node in prose if prose[node] or node.name or node.tag != "div")
         body = max(trusted, key=lambda node: self._slot_of[node].prose)
-        nodes = {self._slot_of[node]: node for node in prose}
-        lineage = [nodes[slot] for slot in self._slot_of[body].lineage()]
-        top = _whole_article(lineage)
-        blocks = list(self._content(top))
-        if not any(_is_headline(leaf, title) for leaf in blocks):
-            blocks[:0] = self._headline_before(lineage[lineage.index(top) :], title)
+        top, headline = _whole_article(body), self._headline(tree, title)
+        blocks = list(self._content(top, body))
+        if headline and not any(_is_headline(leaf, title) for leaf in blocks):
+            blocks[:0] = self._opening(top, headline)
         return "\n".join(leaf.text for leaf in blocks)
 
     def _merge(self, slot: Slot, node: Node, memo: dict) -> None:
@@ -71,7 +66,7 @@ class Wrapper:
         for child in node.children:
             if not child.text:
                 end = matched[child] + 1 if child in matched else place
-                merged += slot.children[place:end] or [Slot(child, slot)]
+                merged += slot.children[place:end] or [Slot(child)]
                 place = end
                 self._merge(merged[-1], child, memo)
         slot.children = merged + slot.children[place:]
@@ -84,38 +79,62 @@ class Wrapper:
         for slot, texts in held.items():
             slot.template = _template_of(texts, len(witnesses), slot.tag == "article")
 
-    def _prose(self, tree: Node) -> dict[Node, float]:
-        """For each container outside the furniture, its varying text without links, plus half of its children's."""
-        prose = {}
+    def _prose(self, tree: Node, title: str) -> dict[Node, float]:
+        """For each container outside the furniture, its varying text without links, plus half of its children's.
+
+        The smallest container that has the headline and a fair share of that text marks where the article should be.
+        Text elsewhere, such as a long thread of comments, counts for less.
+        """
+        prose, below = {}, {}
 
         def visit(node: Node) -> int:
             template = self._slot_of[node].template
+            parts = [part for part in node.children if not (part.text or part.is_furniture)]
             own = sum(len(leaf.text) - leaf.linked for leaf in node.children if leaf.text not in template)
-            prose[node] = own + sum(visit(part) for part in node.children if not (part.text or part.is_furniture)) / 2
+            prose[node] = own + sum(map(visit, parts)) / 2
+            below[node] = own + sum(map(below.get, parts))
             return own
 
         visit(tree)
+        if headline := self._headline(tree, title):
+            enough = len(headline.text) + _FAIR_SHARE * below[tree]
+            near = set(_containers(next((node for node in headline.lineage() if below.get(node, 0) > enough), tree)))
+            return {node: amount * (1 if node in near else _FAIR_SHARE) for node, amount in prose.items()}
         return prose
 
-    def _content(self, node: Node) -> Iterator[Node]:
-        """The leaves below a node, without template, furniture and boxes of links."""
+    def _content(self, node: Node, body: Node | None = None) -> Iterator[Node]:
+        """The leaves below a node without template and furniture, and around a known ``body`` without boxes either."""
         for child in node.children:
             if child.text:
-                if child.text not in self._slot_of[node].template:
+                if not self._is_template(child):
                     yield child
-            elif not (child.is_furniture or _is_link_box(child)):
-                yield from self._content(child)
-            elif "header" in f"{child.tag} {child.name}".lower():
-                yield from (leaf for leaf in self._content(child) if leaf.tag == "h1" and node.tag != "body")
-
-    def _headline_before(self, lineage: Sequence[Node], title: str) -> list[Node]:
-        """The nearest headline that comes before the article and is not the site's own."""
-        for inner, outer in zip(lineage, lineage[1:]):
-            earlier = {leaf for child in outer.children[: outer.children.index(inner)] for leaf in child.leaves()}
-            found = [leaf for leaf in self._content(outer) if leaf in earlier and _is_headline(leaf, title)]
-            if found:
-                return found[-1:]
-        return []
+            elif child.is_furniture:
+                if "header" in f"{child.tag} {child.name}".lower() and node.parent:
+                    yield from (leaf for leaf in self._content(child) if leaf.tag == "h1")
+            elif body is None or child in body.lineage() or not self._is_box(child):
+                yield from self._content(child, body)
+
+    def _is_template(self, leaf: Node) -> bool:
+        return leaf.text in self._slot_of[leaf.parent].template
+
+    def _is_box(self, node: Node) -> bool:
+        """Whether a container is mostly links, or a ``div`` under a constant caption such as that of the comments."""
+        leaves = list(node.leaves())
+        if sum(2 * leaf.linked - len(leaf.text) for leaf in leaves) > 0:
+            return node.tag not in ("li", "td", "tr")
+        return node.tag == "div" and any(map(self._is_template, leaves[:1]))
+
+    def _headline(self, tree: Node, title: str) -> Node | None:
+        return next((leaf for leaf in self._content(tree) if _is_headline(leaf, title)), None)
+
+    def _opening(self, top: Node, headline: Node) -> list[Node]:
+        """A headline outside the article's container, and if the two stand side by side, the lead between them."""
+        if not top.parent:
+            return [headline]
+        siblings = top.parent.children
+        earlier = {leaf for sibling in siblings[: siblings.index(top)] for leaf in sibling.leaves()}
+        before = [leaf for leaf in self._content(top.parent, top) if leaf in earlier]
+        return before[before.index(headline) :] if headline in before else [headline]
 
 
 def extract_articles(pages: Sequence[str]) -> list[str]:
@@ -189,14 +208,16 @@ def _match_in_order(slots: Sequence[Slot], nodes: Sequence[Node]) -> list[tuple[
     return pairs
 
 
-def _whole_article(lineage: Sequence[Node]) -> Node:
+def _whole_article(body: Node) -> Node:
     """Widen the body to the article around it: an ``article`` element, or the parent of a list or of like sections."""
+    lineage = body.lineage()
     for node in lineage:
         if node.tag == "article":
             return node
     for node, parent in zip(lineage, lineage[1:]):
-        is_section = sum((other.tag, other.name) == (node.tag, node.name) for other in parent.children) > 1
-        if node.tag == "td" or not (node.tag in _TEXT_FLOW or is_section and (node.name or node.tag == "section")):
+        alike = sum((other.tag, other.name) == (node.tag, node.name) for other in parent.children)
+        is_section = alike > 1 and (node.name or node.tag == "section")
+        if node.tag == "td" or not (node.tag in _TEXT_FLOW or is_section or len(parent.children) == 1):
             return node
     return lineage[-1]
 
@@ -205,10 +226,6 @@ def _is_headline(leaf: Node, title: str) -> bool:
     return leaf.tag == "h1" or (leaf.text in title and 2 * len(leaf.text) > len(title))
 
 
-def _is_link_box(node: Node) -> bool:
-    return sum(2 * leaf.linked - len(leaf.text) for leaf in node.leaves()) > 0 and node.tag not in ("li", "td", "tr")
-
-
 def _containers(node: Node) -> Iterator[Node]:
     yield node
     for child in node.children:

@@ -24,6 +24,10 @@ LAYOUTS = {
         <div><p>{legal}</p></div>""",
     "meaningless names": """<div class="q1">{links}</div>{banner}<div class="q2"><h1>{title}</h1>{body}
         <div class="q3">Sign up today</div></div><div class="q4">{comments}</div><div class="q5">{advert}</div>""",
+    "long thread": """<div class="a">{links}</div><div class="b"><h1>{title}</h1><div class="c">{first}</div>
+        <div class="d">{rest}</div></div><div class="e"><p>{thread}</p></div>""",
+    "wrapped paragraphs": """<div class="a">{links}</div><div class="b"><h1>{title}</h1>{wrapped}
+        <div><h3>Readers say</h3>{comments}</div></div><div class="e">{advert}</div>""",
     "tables": """<table><tr><td colspan=2>Welcome to our site<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{legal}</table>""",
 }
@@ -36,6 +40,10 @@ def made_up_page(layout, seed):
     page = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{block}</p>" for block in blocks),
+        first=blocks[0],
+        rest="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        wrapped="".join(f"<div class=row><div><p>{block}</p></div></div>" for block in blocks),
+        thread=prose(seed + 6000, 150),
         links=f"<ul>{links}</ul>",
         advert=prose(seed + 7000, 8),
         banner="<div>Our offices are closed today</div>" * (seed % 2),
