@@ -14,6 +14,7 @@ from fractions import Fraction
 from hashlib import blake2b
 from itertools import accumulate, count
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,16 @@ _PAIRS_PER_ENTRY = 8
 _ENTRY_COST = 100
 
 
+class Links(NamedTuple):
+    """The ``pairs (a, b, similarity)`` of different sets, each set under the smallest key that has it.
+
+    ``copies`` gives that ``representative`` for every document whose set occurs more than once.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
 def group_similar(
     docs: DataFrame, threshold: float = 0.75, shingle: int = 5, text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -63,19 +74,7 @@ def group_similar(
     Adds ``n_shingles``, ``component_id`` (the smallest key that links lead to; null if all are null),
     ``component_size`` and ``is_representative``, which is true for one row of each group, with that smallest key.
     """
-    if not 0 < threshold <= 1 or shingle < 1:
-        raise ValueError("the threshold must lie in (0, 1] and a shingle has at least one word")
-    least = Fraction(threshold).limit_denominator(10**6)
-
-    def count_in_block(block: Block) -> tuple[np.ndarray, Columns]:
-        hashes, members, _ = _shingle_sets(block.texts, shingle)
-        return hashes, [hashes, np.bincount(members)]
-
-    def count_in_corpus(hashes: np.ndarray, counts: np.ndarray) -> Columns:
-        return [group(hashes).totals(counts)]
-
-    def linkable_sets(block: Block, frequencies: Columns) -> pa.Table:
-        return _linkable_sets(block, frequencies[0], shingle, least)
+    least = _exact(threshold)
 
     def label(block: Block, linked: Columns) -> list:
         rows, *figures = linked
@@ -86,14 +85,32 @@ def group_similar(
         return [np.diff(_shingle_sets(block.texts, shingle)[2]), pa.array(ids, mask=missing > 0), sizes, chosen > 0]
 
     corpus = BlockedCorpus(docs, text, id=F.col(quoted(key)).cast("bigint"))
-    sets = settle(corpus.map(linkable_sets, _SETS, corpus.ask(count_in_block, count_in_corpus, width=1)))
-    alike = {name: f"first({name})" for name in ("size", "shared", "spare", "scan_cost")}
-    distinct = settle(sets.groupBy("digest").agg(*named(node="min(node)", **alike)))
-    members = lookup_join(sets.select("digest", "node", "id"), make_lookup(_components(distinct, least), ["digest"]))
+    copies, sets = _gather_sets(corpus, shingle, least)
+    members = lookup_join(copies, make_lookup(_components(sets, least), ["digest"]))
     results = "n_shingles bigint, component_id bigint, component_size bigint, is_representative boolean"
     return corpus.annotate(label, results, _tell_members(members))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, shingle: int = 5, text: str = "text", key: str = "doc_id"
+) -> Links:
+    """Every single link of :func:`group_similar`, with documents that have the same set taken as one.
+
+    A family of near copies has a link for each two of them, so this result can be far larger than the corpus.
+    """
+    least = _exact(threshold)
+    copies, sets = _gather_sets(BlockedCorpus(docs, text, id=F.col(quoted(key)).cast("bigint")), shingle, least)
+    links = _verified(_open_pairs(_signatures(sets, least, choose_boundary(sets))), sets, least)
+    keys = make_lookup(sets.select("node", "id"), ["node"])
+    for end in "ab":
+        links = lookup_join(links, keys.renamed({"node": end, "id": f"id_{end}"}))
+    originals = make_lookup(sets.where("copies > 1").selectExpr("digest", "id AS representative"), ["digest"])
+    return Links(
+        links.withColumn("ids", F.array_sort(F.array("id_a", "id_b"))).selectExpr("ids[0] a", "ids[1] b", "similarity"),
+        lookup_join(copies, originals).select(F.col("id").alias(key), "representative"),
+    )
+
+
 def drop_similar(docs: DataFrame, threshold: float = 0.75, shingle: int = 5) -> DataFrame:
     """The representative of each group of :func:`group_similar`, with the columns that it adds."""
     return group_similar(docs, threshold, shingle).where("is_representative")
@@ -111,6 +128,33 @@ def choose_boundary(sets: DataFrame) -> int:
     return min(zip(extra_costs, [1, *(row.largest + 1 for row in classes)]))[1]
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie in (0, 1]")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _gather_sets(corpus: BlockedCorpus, shingle: int, least: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a link, with the ``digest`` of their sets, and each of those sets once."""
+    if shingle < 1:
+        raise ValueError("a shingle has at least one word")
+
+    def count_in_block(block: Block) -> tuple[np.ndarray, Columns]:
+        hashes, members, _ = _shingle_sets(block.texts, shingle)
+        return hashes, [hashes, np.bincount(members)]
+
+    def count_in_corpus(hashes: np.ndarray, counts: np.ndarray) -> Columns:
+        return [group(hashes).totals(counts)]
+
+    def linkable_sets(block: Block, frequencies: Columns) -> pa.Table:
+        return _linkable_sets(block, frequencies[0], shingle, least)
+
+    sets = settle(corpus.map(linkable_sets, _SETS, corpus.ask(count_in_block, count_in_corpus, width=1)))
+    alike = {name: f"first({name})" for name in ("size", "shared", "spare", "scan_cost")}
+    distinct = sets.groupBy("digest").agg(*named(node="min(node)", id="min(id)", copies="count(*)", **alike))
+    return sets.select("digest", "node", "id"), settle(distinct)
+
+
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct shingle hashes, each text's set as ascending places among them, and the sets' bounds."""
     words = split_words(texts)
@@ -242,8 +286,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
         .distinct()
     )
     one_side = salted_join(candidates, sets.select("node", "shared"), ["node"])
-    both_sides = salted_join(one_side, sets.selectExpr("node AS partner", "shared AS theirs"), ["partner"])
-    return settle(both_sides.where(_suffices("size(array_intersect(shared, theirs))", "n", least)).select("a", "b"))
+    theirs = sets.selectExpr("node AS partner", "shared AS theirs")
+    both_sides = salted_join(one_side, theirs, ["partner"])
+    overlaps = settle(both_sides.selectExpr("a", "b", "n", "size(array_intersect(shared, theirs)) AS overlap"))
+    return overlaps.where(_suffices("overlap", "n", least)).selectExpr("a", "b", "overlap / (n - overlap) similarity")
 
 
 def _suffices(overlap: str, both_sizes: str, least: Fraction) -> str:

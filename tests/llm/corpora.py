@@ -3,9 +3,12 @@
 import random
 from collections.abc import Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
+
 Row = tuple[int | None, str | None]
 
 _SYLLABLES = ["ka", "lo", "Mi", "ne", "su", "ré", "ßa", "語", "to", "Vu", "É", "x,"]
@@ -71,3 +74,13 @@ def assert_passes_columns_on(operator, docs: DataFrame, result: str) -> None:
     rows = [row.asDict() for row in crowded.collect()]
     assert {row.pop(name) for row in rows for name in extra} == {"mine"}
     assert sorted(map(repr, rows)) == sorted(repr(row.asDict()) for row in plain.collect())
+
+
+def assert_matches_statement(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The same columns and rows as DuckDB gives over the folder's documents and benchmark."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        expected = connection.sql(statement)
+        assert result.columns == expected.columns
+        assert_same_rows(result, expected.fetchall())

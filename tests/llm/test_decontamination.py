@@ -3,9 +3,10 @@ from hashlib import sha256
 
 from claimloom.llm import plans
 from claimloom.llm.decontamination import mark_contamination
+from claimloom.llm.statements import BENCHMARK_HITS
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import spans_of, unmarked, windows_of, words_of
-from tests.llm.corpora import assert_passes_columns_on, awkward_rows, documents, prose
+from tests.llm.corpora import assert_matches_statement, assert_passes_columns_on, awkward_rows, documents, prose
 
 ITEMS = [
     (9, prose(1, 60)),
@@ -78,4 +79,6 @@ def test_plan_matches_brute_force(spark, data_dir):
         for doc_id, words, marks, items in brute_force(rows, plans.read(spark, data_dir, "benchmark").collect())
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(plans.decontamination(spark, data_dir), expected)
+    marked = plans.decontamination(spark, data_dir)
+    assert_same_rows(marked, expected)
+    assert_matches_statement(marked, data_dir, BENCHMARK_HITS)

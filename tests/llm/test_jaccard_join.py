@@ -1,13 +1,15 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
 from claimloom.llm import jaccard_join, plans
-from claimloom.llm.jaccard_join import choose_boundary, group_similar
+from claimloom.llm.jaccard_join import choose_boundary, group_similar, similar_pairs
+from claimloom.llm.statements import NEAR_COPY_GROUPS
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import shingles_of, similarity_classes
-from tests.llm.corpora import assert_passes_columns_on, awkward_rows, documents, edited, prose
+from tests.llm.corpora import assert_matches_statement, assert_passes_columns_on, awkward_rows, documents, edited, prose
 
 
 def assert_matches_all_pairs(result, rows, percent=75, width=5):
@@ -42,6 +44,26 @@ def test_components_match_all_pairs_wherever_the_boundary_lies(spark, monkeypatc
     assert_matches_all_pairs(group_similar(documents(spark, rows)), rows)
 
 
+@pytest.mark.parametrize("boundary", [1, 60, 400])
+def test_no_link_between_different_texts_is_lost(spark, monkeypatch, boundary):
+    monkeypatch.setattr(jaccard_join, "choose_boundary", lambda sets: boundary)
+    rows, holders = borderline_families(), defaultdict(list)
+    for doc_id, text in rows:
+        holders[shingles_of(text)].append(doc_id)
+    pairs = [(holders[a][0], holders[b][0], len(a & b) / len(a | b)) for a, b in combinations(holders, 2)]
+    links = similar_pairs(documents(spark, rows))
+    assert_same_rows(links.pairs, [pair for pair in pairs if pair[2] >= 0.75])
+    assert_same_rows(links.copies, [(key, keys[0]) for keys in holders.values() if keys[1:] for key in keys])
+
+
+def test_a_large_family_of_near_copies_is_joined_without_comparing_all_pairs(spark, monkeypatch):
+    verified, links = jaccard_join._verified, []
+    monkeypatch.setattr(jaccard_join, "_verified", lambda *args: links.append(verified(*args)) or links[-1])
+    rows = [(key, edited(prose(0, 200), key, 1)) for key in range(2000)]
+    assert_same_rows(group_similar(documents(spark, rows)).select("component_id").distinct(), [(0,)])
+    assert sum(found.count() for found in links) < 10 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark, nothing_is_small):
     words = [f"w{number}" for number in range(12)]
     texts = [words[:10], words[:12], ["x", *words[3:]], ["a", "b"], ["A", "B"], ["a", "b", "c"], [], []]
@@ -75,4 +97,6 @@ def test_empty_tables_and_clashing_columns(spark):
 
 def test_plan_matches_all_pairs(spark, data_dir):
     rows = plans.read(spark, data_dir, "documents").select("doc_id", "text").collect()
-    assert_matches_all_pairs(plans.jaccard_join(spark, data_dir), rows)
+    groups = plans.jaccard_join(spark, data_dir)
+    assert_matches_all_pairs(groups, rows)
+    assert_matches_statement(groups, data_dir, NEAR_COPY_GROUPS)

@@ -3,10 +3,11 @@ from hashlib import sha256
 import pytest
 
 from claimloom.llm import plans
+from claimloom.llm.statements import REPEATED_WINDOWS
 from claimloom.llm.substring_dedup import remove_repeated_windows
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import repeated_marks, spans_of, unmarked, words_of
-from tests.llm.corpora import assert_passes_columns_on, awkward_rows, documents
+from tests.llm.corpora import assert_matches_statement, assert_passes_columns_on, awkward_rows, documents
 
 
 @pytest.mark.parametrize("window", [2, 35])
@@ -43,4 +44,6 @@ def test_plan_matches_brute_force(spark, data_dir):
         (row.doc_id, len(words), sum(marks), sha256(" ".join(unmarked(words, marks)).encode()).hexdigest())
         for row, words, marks in zip(rows, texts, repeated_marks(texts, 35))
     ]
-    assert_same_rows(plans.substring_dedup(spark, data_dir), expected)
+    digests = plans.substring_dedup(spark, data_dir)
+    assert_same_rows(digests, expected)
+    assert_matches_statement(digests, data_dir, REPEATED_WINDOWS)
