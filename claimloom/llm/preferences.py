@@ -44,8 +44,8 @@ def format_preferences(
 
     The prompt is all turns before the first ``turn`` number at which the sides differ, or which only one has. Equal
     conversations so have empty completions, and one without a partner has an empty prompt. A null role or text is
-    empty, a null turn is -1, and null keys form one pair. Equal rows count once; different rows with one number are
-    ordered by role and text. Further columns are left out.
+    empty, a null turn is -1, and a row with a null key belongs to no pair. Equal rows count once; different rows with
+    one number are ordered by role and text. Further columns are left out.
 
     Gives one row per ``key`` and ``part``, which is the turn number divided by ``turns_per_part``. A usual conversation
     is part 0 alone. An endless one never meets in one task: its parts, laid end to end, give each column whole.
@@ -94,7 +94,7 @@ def _turns(rows: DataFrame, key: str, side: str) -> DataFrame:
         "coalesce(bigint(turn), -1) AS turn",
         "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS said",
         f"'{side}' AS side",
-    )
+    ).where("pair IS NOT NULL")
 
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:

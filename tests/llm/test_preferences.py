@@ -45,7 +45,7 @@ def test_the_common_prefix_is_the_prompt_and_only_answers_after_it_bear_loss(spa
         3: (asked, [], []),
         4: ([], [("user", "Hi")], [("assistant", "Hi")]),
         5: ([], [], bad),
-        None: (OPENING, [("assistant", prose(0, 20_000))], bad),
+        6: (OPENING, [("assistant", prose(0, 20_000))], bad),
     }
     sides = [chats(spark, {key: case[0] + case[side] for key, case in cases.items()}) for side in (1, 2)]
     pairs = format_preferences(*sides, PLAIN).collect()
@@ -70,7 +70,7 @@ def test_a_long_conversation_comes_in_parts_that_join_to_the_whole(spark):
 
 def test_nulls_repeated_rows_ties_and_clashing_columns(spark):
     common = [(1, None, "system", "s"), (1, 0, None, "q"), (1, 1, "user", "b"), (1, 1, "user", "a")]
-    chosen = table(spark, [*common, *common, (1, 2, "assistant", None)])
+    chosen = table(spark, [*common, *common, (1, 2, "assistant", None), (None, 0, "user", "stray")])
     rejected = with_clashing_columns(table(spark, [*common[::-1], (1, 2, "assistant", "x")]), "prompt", "side", "pair")
     pairs = format_preferences(chosen, rejected, PLAIN).select(*SECTIONS)
     assert_same_rows(pairs, [("[system\ns][\nq][user\na][user\nb]", "[assistant\n]", "[assistant\nx]")])
