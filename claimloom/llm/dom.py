@@ -142,9 +142,10 @@ def _describe(attributes: dict[str, str | None]) -> tuple[str, bool, bool]:
 
 def _clear_frames(node: Node) -> None:
     """What holds a headline, further blocks and most of the text around it frames the page, whatever it is called."""
-    for child in node.children:
-        if not child.text and any(leaf.tag == "h1" for leaf in child.leaves()):
-            inside, around = ([len(leaf.text) - leaf.linked for leaf in part.leaves()] for part in (child, node))
-            if len(inside) > 2 and 2 * sum(inside) > sum(around) and child.tag != "header":
-                child.is_furniture = False
-                _clear_frames(child)
+    sizes = {child: sum(len(leaf.text) - leaf.linked for leaf in child.leaves()) for child in node.children}
+    largest = max(sizes, key=sizes.get, default=None)
+    if largest and largest.tag != "header" and 2 * sizes[largest] > sum(sizes.values()):
+        tags = [leaf.tag for leaf in largest.leaves()]
+        if "h1" in tags and len(tags) > 2:
+            largest.is_furniture = False
+            _clear_frames(largest)

@@ -17,7 +17,9 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _COHORT_BYTES = 16 * 2**20
 
 
-def extract_main_text(pages: DataFrame, cohort: int = 64, url: str = "url", html: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, cohort: int = 64, url: str = "url", html: str = "html", key: str = "page_id"
+) -> DataFrame:
     """Replace each page's ``html`` by ``text``, the blocks of its article one to a line, and ``n_chars``.
 
     Every host's pages are dealt into cohorts of about ``cohort``, and each cohort induces its own wrapper. So all pages
@@ -32,10 +34,10 @@ def extract_main_text(pages: DataFrame, cohort: int = 64, url: str = "url", html
     address, markup = passengers.alias_of(url), passengers.consume(html)
     hosted = passengers.rows.withColumn("host", F.regexp_extract(F.lower(address), _HOST, 1))
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort).alias("cohorts"))
+    lot, content = F.xxhash64(passengers.alias_of(key), address, markup), F.coalesce(markup, F.lit("")).cast("binary")
     dealt = lookup_join(hosted, make_lookup(sizes, ["host"])).withColumns(
-        {"cohort": F.pmod(F.xxhash64(address, markup), "cohorts"), markup: F.coalesce(markup, F.lit("")).cast("binary")}
+        {"cohort": F.pmod(lot, "cohorts"), markup: content, "size": F.octet_length(content)}
     )
-    dealt = dealt.withColumn("size", F.octet_length(markup))
     schema = passengers.schema_with(added)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

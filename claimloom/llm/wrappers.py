@@ -15,7 +15,7 @@ from claimloom.llm.dom import Node, parse
 _TEMPLATE_SHARE = 0.8
 _FEWEST_WITNESSES = 4
 _FAIR_SHARE = 0.1
-_LARGEST_TABLE = 2500
+_LARGEST_TABLE, _MOST_COMPARISONS = 2500, 100_000
 _NUMBER = re.compile(r"\d+")
 _TEXT_FLOW = {"blockquote", "details", "dl", "figure", "li", "ol", "table", "td", "tr", "ul"}
 
@@ -148,8 +148,8 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
 def match_children(slot: Slot, node: Node, memo: dict) -> tuple[int, list[tuple[Node, int]]]:
     """Simple tree matching: the largest matching of descendants that keeps order and levels, and its top pairs.
 
-    Containers match if tag and name agree but for numbers, and count double if they agree in full. Lists too long for
-    the table of all pairs are matched greedily.
+    Containers match if tag and name agree but for numbers, and count double if they agree in full. Lists and trees too
+    large for the table of all pairs are matched greedily.
     """
     if (slot, node) in memo:
         return memo[slot, node]
@@ -161,7 +161,7 @@ def match_children(slot: Slot, node: Node, memo: dict) -> tuple[int, list[tuple[
             return 0
         return 1 + (slots[place].name == child.name) + match_children(slots[place], child, memo)[0]
 
-    if len(slots) * len(nodes) > _LARGEST_TABLE:
+    if len(slots) * len(nodes) > _LARGEST_TABLE or len(memo) > _MOST_COMPARISONS:
         pairs = _match_in_order(slots, nodes)
         best = [(sum(gain(place, child) for child, place in pairs), pairs)]
     else:
