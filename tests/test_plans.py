@@ -13,7 +13,7 @@ from tests.conftest import NOTHING_IS_SMALL
 
 PLANS = named_plans()
 STATED = [name for name in PLANS if has_statement(name)]
-NEED_RECORDS = ["require_non_empty", "extract_clean_job", "end_to_end_job"]
+NEED_RECORDS = ["require_non_empty", "extract_clean_job", "end_to_end_job", "open_schema_load_job"]
 
 
 def run_selected(request, spark, folder):
