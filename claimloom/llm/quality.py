@@ -31,6 +31,7 @@ _TERM_GROUPS = (256, 256, 16, 16, 224)
 _TERMS = sum(_TERM_GROUPS)
 _BATCH_BYTES, _ROW_BYTES = 2 * 2**20, 512
 _CELLS_PER_PRODUCT = 2**21
+_SAMPLE_SHARDS = 4
 
 
 class Voters(NamedTuple):
@@ -60,26 +61,34 @@ def label_texts(docs: DataFrame, labels: DataFrame, label: str = "quality", most
 def fit_voters(examples: DataFrame, rank: int = 48, most: int = 16_000) -> Voters:
     """Learn the latent space from ``examples``, which have a ``text`` and a ``label`` between 0 and 1.
 
-    ``most`` bounds the distinct texts that vote, and with them the memory of fitting (3 KB each) and the broadcast
-    (``4 * rank`` bytes each); beyond it they are drawn by hash. Equal texts vote once, with their mean label.
+    ``most`` bounds the distinct texts that vote, and with them the broadcast of ``4 * rank`` bytes each; beyond it they
+    are drawn by hash. Equal texts vote once, with their mean label. The term matrix stays on the executors.
     """
 
     def to_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, "text", _BATCH_BYTES, _ROW_BYTES):
-            terms = list_column(term_matrix(texts_of(batch["text"])).ravel(), np.arange(len(batch) + 1) * _TERMS)
-            yield batch.drop_columns("text").append_column("terms", terms)
+            yield batch.drop_columns("text").append_column("terms", _as_lists(term_matrix(texts_of(batch["text"]))))
 
     labelled = examples.selectExpr("text", "xxhash64(text) AS lot", "double(label) AS label").dropna(subset="label")
     vectors = settle(labelled.mapInArrow(to_terms, "lot bigint, label double, terms array<float>"))
-    drawn = vectors.groupBy("lot").agg(F.avg("label").alias("mean")).orderBy("lot").limit(most)
-    sample = vectors.drop("label").join(F.broadcast(drawn), "lot").dropDuplicates(["lot"]).toArrow().sort_by("lot")
-
-    matrix = sample["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    rarity = (1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))).astype(np.float32)
-    weighted = _unit_rows(matrix * rarity)
-    _, directions = np.linalg.eigh((weighted.T @ weighted).astype(np.float64))
+    drawn = vectors.groupBy("lot").agg(F.avg("label").alias("label")).orderBy("lot").limit(most)
+    sample = settle(vectors.drop("label").join(F.broadcast(drawn), "lot").dropDuplicates(["lot"]))
+    shards = sample.groupBy(F.pmod("lot", _SAMPLE_SHARDS))
+
+    sums = shards.applyInArrow(_term_sums, "lot bigint, texts bigint, holders array<float>, products array<float>")
+    sums = sums.toArrow().sort_by("lot")
+    rarity = 1 + np.log((1 + sum(sums["texts"].to_pylist())) / (1 + _as_matrix(sums["holders"], _TERMS).sum(axis=0)))
+    products = _as_matrix(sums["products"], _TERMS**2).sum(axis=0, dtype=np.float64).reshape(_TERMS, _TERMS)
+    _, directions = np.linalg.eigh(products * np.outer(rarity, rarity))
     projection = (rarity[:, None] * directions[:, -rank:]).astype(np.float32)
-    return Voters(projection, _unit_rows(matrix @ projection), sample["mean"].to_numpy())
+
+    def project(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        latent = _unit_rows(_as_matrix(shard["terms"], _TERMS) @ projection)
+        return shard.select(["lot", "label"]).append_column("latent", _as_lists(latent))
+
+    voters = shards.applyInArrow(project, "lot bigint, label double, latent array<float>").toArrow().sort_by("lot")
+    return Voters(projection, _as_matrix(voters["latent"], projection.shape[1]), voters["label"].to_numpy())
 
 
 def score_quality(
@@ -159,6 +168,23 @@ def _gaps(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return gaps
 
 
+def _term_sums(shard: pa.Table) -> pa.Table:
+    """A shard's texts, the texts that hold each term, and the summed products of each two terms."""
+    shard = shard.sort_by("lot")
+    matrix = _as_matrix(shard["terms"], _TERMS)
+    holders, products = np.count_nonzero(matrix, axis=0).astype(np.float32)[None], (matrix.T @ matrix).reshape(1, -1)
+    columns = [shard["lot"][:1], [len(matrix)], _as_lists(holders), _as_lists(products)]
+    return pa.table(columns, ["lot", "texts", "holders", "products"])
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return list_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.float32(1e-20))
 
