@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.llm.arrays import Texts, texts_of
-from claimloom.llm.frames import Passengers, by_size, settle
+from claimloom.llm.frames import ARROW_BATCH_BYTES, Passengers, by_size, settle
 from claimloom.llm.parcels import PARCELS, Columns, Mail, Route, parcel_rows
 from claimloom.session import session_settings, shuffle_partitions
 from claimloom.workspace import materialize_measured
@@ -75,7 +75,7 @@ class BlockedCorpus:
                 yield _pack_block(number, rows, rows[text].nbytes)
 
         rows = docs.select("*", *derived.values()).toDF(*self._passengers.rows.columns, *derived)
-        with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": block_bytes}):
+        with session_settings(spark, {ARROW_BATCH_BYTES: block_bytes}):
             self._blocks, measured = materialize_measured(rows.mapInArrow(store, PARCELS), text_bytes="sum(length)")
         self._count, self._text_bytes = measured["row_count"], measured["text_bytes"] or 0
 

@@ -13,6 +13,7 @@ from claimloom.llm.arrays import bounds_of
 from claimloom.session import session_settings
 from claimloom.workspace import materialize
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -59,6 +60,7 @@ def by_size(
     """Regroup rows into batches of about ``most_bytes`` of ``column``, each row counting ``row_bytes`` more.
 
     The column holds texts or their sizes. A batch ends with the row that fills it, so long rows stay whole.
+    What Arrow allocated for one batch goes back to the system before the next, since workers outlive their tasks.
     """
     waiting, room = [], most_bytes
     for batch in batches:
@@ -68,6 +70,7 @@ def by_size(
         while (end := np.searchsorted(reach, reach[start] + room)) <= len(batch):
             yield pa.concat_batches([*waiting, batch[start:end]])
             waiting, room, start = [], most_bytes, end
+            pa.default_memory_pool().release_unused()
         if start < len(batch):
             waiting.append(batch[start:])
             room -= reach[-1] - reach[start]

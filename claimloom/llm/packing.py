@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from claimloom.functions.aggregates import named
 from claimloom.functions.text import quoted
 from claimloom.llm.arrays import Texts, binary_column, bounds_of, ranges
-from claimloom.llm.frames import Passengers, by_size, settle
+from claimloom.llm.frames import ARROW_BATCH_BYTES, Passengers, by_size, settle
 from claimloom.llm.packing_plan import Recipe, plan_sequences
 from claimloom.llm.tokens import encoder_of, share_tokenizer
 from claimloom.operators.lookup import lookup_join, make_lookup
+from claimloom.session import session_settings
 from claimloom.workspace import scratch_folder
 
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 _SLOT = ("length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -73,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
     )
     # The numbers depend on the order of rows, so they are stored before anything relies on them.
     folder = scratch_folder(spark, "pieces")
-    numbered.write.parquet(folder, compression="zstd")
+    with session_settings(spark, {ARROW_BATCH_BYTES: _BATCH_BYTES}):
+        numbered.write.parquet(folder, compression="zstd")
     stored = spark.read.schema(numbered.schema).parquet(folder)
 
     runs = settle(

@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from claimloom.llm.arrays import Texts, binary_column, list_column, texts_of
 
-_MOST_REMEMBERED = 1_500_000
+_MOST_REMEMBERED = 500_000
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 
 # A byte-level vocabulary spells a printable byte as itself, and the others as the characters from U+0100 on.
