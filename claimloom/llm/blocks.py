@@ -69,6 +69,8 @@ class BlockedCorpus:
         self._text = text = self._passengers.alias_of(text)
         self._block_bytes = block_bytes = int(spark.conf.get(BLOCK_BYTES, str(4 * 2**20)))
         self._widest_fan = int(spark.conf.get(WIDEST_FAN, "4096"))
+        if not 0 < block_bytes <= 2**26 or self._widest_fan < 2:
+            raise ValueError(f"{BLOCK_BYTES} must lie between 1 and {2**26}, and {WIDEST_FAN} be 2 or more")
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in enumerate(by_size(batches, text, block_bytes), TaskContext.get().partitionId() << 20):
