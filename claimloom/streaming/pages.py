@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimloom.functions.aggregates import named
-from claimloom.functions.json_pages import failure_reason, page_length
+from claimloom.functions.json_pages import failure_reason, page_records
 from claimloom.operators.cleaning import flag_suppressed, normalize
 from claimloom.operators.extracts import follow_runs, latest_good_pages, page_lengths, run_lookup
 from claimloom.operators.lookup import lookup_join, make_lookup
-from claimloom.schema import RECORD_FIELDS, YEAR
-from claimloom.sources.pages import records_of
+from claimloom.schema import RECORD_FIELDS, YEAR, text_schema
 from claimloom.streaming.runner import Flow, catch_up
 from claimloom.streaming.state import add_to_totals, first_arrivals
 from claimloom.streaming.tables import DELETED, AppendTable, UpsertTable
-from claimloom.workspace import materialize
+from claimloom.workspace import cached, materialize
 
 _COMPLETE_RUNS = "run_id bigint, pages bigint, records bigint, completed_at timestamp, is_empty boolean"
 
@@ -34,19 +33,25 @@ def ingest_pages(
     ``fields`` are the keys to read, spelt as the API spells them.
     """
     spark = pages.sparkSession
-    responses = lookup_join(pages, run_lookup(runs, YEAR), "left")
-    cleaned = flag_suppressed(normalize(records_of(responses.where(F.isnotnull(YEAR)), [YEAR], fields)))
-    unusable = responses.where(F.isnull(YEAR) | F.isnull(page_length())).select(
-        *pages.columns, F.when(F.isnull(YEAR), "unknown_run").otherwise(failure_reason()).alias("reason")
+    reason = F.when(F.isnull(YEAR), "unknown_run").otherwise(failure_reason()).alias("reason")
+    entries = (
+        lookup_join(pages, run_lookup(runs, YEAR), "left")
+        .withColumn("parsed", F.when(F.isnotnull(YEAR), page_records(text_schema(fields))))
+        .withColumn("_unusable", F.when(F.isnull("parsed"), F.struct(*pages.columns, reason)))
+        .selectExpr("explode_outer(parsed) AS record", YEAR, "_unusable")
+        .where("record IS NOT NULL OR _unusable IS NOT NULL")
+        .select("record.*", YEAR, "_unusable")
     )
+    cleaned = flag_suppressed(normalize(entries))
+    records = AppendTable(spark, f"{output_dir}/records", cleaned.drop("_unusable").schema)
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["page_id"], entries.select("_unusable.*").schema)
 
-    records = AppendTable(spark, f"{output_dir}/records", cleaned.schema)
-    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["page_id"], unusable.schema)
-    catch_up(
-        output_dir,
-        Flow("records", first_arrivals(cleaned), records.append),
-        Flow("quarantine", unusable, lambda batch, batch_id: quarantine.upsert(batch.distinct(), batch_id)),
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            records.append(batch.where("_unusable IS NULL").drop("_unusable"), batch_id)
+            quarantine.upsert(batch.where("_unusable IS NOT NULL").select("_unusable.*"), batch_id)
+
+    catch_up(output_dir, Flow("records", first_arrivals(cleaned), write))
     return records.read()
 
 
