@@ -29,7 +29,7 @@ _DEEPEST = 120
 
 
 class Node:
-    """A container with ``children``, or a leaf with ``text`` whose ``tag`` is ``h1`` or ``p``.
+    """A container with ``children``, or a leaf with ``text`` whose ``tag`` is ``h1`` for a headline and else ``p``.
 
     ``is_furniture`` says that the markup calls it a menu, advert or the like. ``linked`` counts characters in links.
     """
@@ -57,14 +57,18 @@ class Node:
 
 
 def parse(html: str) -> tuple[Node, str]:
-    """The tree and the title of a page, however broken its markup."""
+    """The tree and the title of a page, however broken its markup. A block that is most of the title is a headline."""
     builder = _Builder()
     # Browsers read an unknown marked section as a comment, while some versions of the parser raise on it.
     builder.feed(html.replace("<![", "<!x["))
     builder.close()
     builder.end_run()
-    _clear_frames(builder.path[0])
-    return builder.path[0], " ".join("".join(builder.title).split())
+    tree, title = builder.path[0], " ".join("".join(builder.title).split())
+    for leaf in tree.leaves():
+        if leaf.text in title and 2 * len(leaf.text) > len(title):
+            leaf.tag = "h1"
+    _clear_frames(tree)
+    return tree, title
 
 
 class _Builder(HTMLParser):
@@ -141,11 +145,10 @@ def _describe(attributes: dict[str, str | None]) -> tuple[str, bool, bool]:
 
 
 def _clear_frames(node: Node) -> None:
-    """What holds a headline, further blocks and most of the text around it frames the page, whatever it is called."""
+    """The largest child with a headline and further blocks frames the article, whatever it is called."""
     sizes = {child: sum(len(leaf.text) - leaf.linked for leaf in child.leaves()) for child in node.children}
-    largest = max(sizes, key=sizes.get, default=None)
-    if largest and largest.tag != "header" and 2 * sizes[largest] > sum(sizes.values()):
-        tags = [leaf.tag for leaf in largest.leaves()]
-        if "h1" in tags and len(tags) > 2:
-            largest.is_furniture = False
-            _clear_frames(largest)
+    headed = [child for child in sizes if child.tag != "header" and any(leaf.tag == "h1" for leaf in child.leaves())]
+    largest = max(headed, key=sizes.get, default=None)
+    if largest and len([*largest.leaves()]) > 2 and 10 * sizes[largest] > sum(sizes.values()):
+        largest.is_furniture = False
+        _clear_frames(largest)

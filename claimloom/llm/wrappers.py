@@ -42,20 +42,20 @@ class Wrapper:
         # Copies of one article would make all of its text look constant, so only one of them is a witness.
         witnesses = {(title, *nlargest(3, _unfurnished(tree), key=len)): tree for tree, title in pages}
         self._find_template(list(witnesses.values()))
-        for tree, title in pages:
-            self._prose_of[tree] = self._prose(tree, title)
+        for tree, _ in pages:
+            self._prose_of[tree] = self._prose(tree)
             for node, prose in self._prose_of[tree].items():
                 self._slot_of[node].prose += prose
 
-    def article(self, tree: Node, title: str) -> str:
+    def article(self, tree: Node) -> str:
         """The blocks of a page's article, one to a line."""
         prose = self._prose_of[tree]
         # An empty, nameless div may just be out of line. Any other container in the main slot is the article.
         trusted = (node for node in prose if prose[node] or node.name or node.tag != "div")
         body = max(trusted, key=lambda node: self._slot_of[node].prose)
-        top, headline = _whole_article(body), self._headline(tree, title)
+        top, headline = _whole_article(body), self._headline(tree)
         blocks = list(self._content(top, body))
-        if headline and not any(_is_headline(leaf, title) for leaf in blocks):
+        if headline and not any(leaf.tag == "h1" for leaf in blocks):
             blocks[:0] = self._opening(top, headline)
         return "\n".join(leaf.text for leaf in blocks)
 
@@ -77,9 +77,9 @@ class Wrapper:
             if texts := {leaf.text for leaf in node.children if leaf.text}:
                 held[self._slot_of[node]].append(texts)
         for slot, texts in held.items():
-            slot.template = _template_of(texts, len(witnesses), slot.tag == "article")
+            slot.template = _template_of(texts, len(witnesses), slot.tag)
 
-    def _prose(self, tree: Node, title: str) -> dict[Node, float]:
+    def _prose(self, tree: Node) -> dict[Node, float]:
         """For each container outside the furniture, its varying text without links, plus half of its children's.
 
         The smallest container that has the headline and a fair share of that text marks where the article should be.
@@ -96,7 +96,7 @@ class Wrapper:
             return own
 
         visit(tree)
-        if headline := self._headline(tree, title):
+        if headline := self._headline(tree):
             enough = len(headline.text) + _FAIR_SHARE * below[tree]
             near = set(_containers(next((node for node in headline.lineage() if below.get(node, 0) > enough), tree)))
             return {node: amount * (1 if node in near else _FAIR_SHARE) for node, amount in prose.items()}
@@ -118,14 +118,16 @@ class Wrapper:
         return leaf.text in self._slot_of[leaf.parent].template
 
     def _is_box(self, node: Node) -> bool:
-        """Whether a container is mostly links, or a ``div`` under a constant caption such as that of the comments."""
+        """Whether a container is mostly links, or opens with a constant caption such as that of the comments."""
         leaves = list(node.leaves())
         if sum(2 * leaf.linked - len(leaf.text) for leaf in leaves) > 0:
             return node.tag not in ("li", "td", "tr")
-        return node.tag == "div" and any(map(self._is_template, leaves[:1]))
+        has_prose = any(child.text or child.tag in _TEXT_FLOW for child in node.children[1:])
+        may_be_box = node.tag == "div" or (node.tag == "section" and not has_prose)
+        return may_be_box and any(map(self._is_template, leaves[:1]))
 
-    def _headline(self, tree: Node, title: str) -> Node | None:
-        return next((leaf for leaf in self._content(tree) if _is_headline(leaf, title)), None)
+    def _headline(self, tree: Node) -> Node | None:
+        return next((leaf for leaf in self._content(tree) if leaf.tag == "h1"), None)
 
     def _opening(self, top: Node, headline: Node) -> list[Node]:
         """A headline outside the article's container, and if the two stand side by side, the lead between them."""
@@ -141,7 +143,7 @@ def extract_articles(pages: Sequence[str]) -> list[str]:
     """Induce the wrapper of some pages of one site and apply it to each."""
     parsed = {html: parse(html) for html in sorted(set(pages))}
     wrapper = Wrapper(list(parsed.values()))
-    articles = {html: wrapper.article(*page) for html, page in parsed.items()}
+    articles = {html: wrapper.article(tree) for html, (tree, _) in parsed.items()}
     return [articles[html] for html in pages]
 
 
@@ -180,18 +182,20 @@ def _label(node: Node) -> tuple[str, str]:
     return node.tag, node.name and _NUMBER.sub("", node.name)
 
 
-def _template_of(held: Sequence[set[str]], witnesses: int, in_article: bool) -> set[str]:
+def _template_of(held: Sequence[set[str]], witnesses: int, tag: str) -> set[str]:
     """The constant ones among the texts that each page has in one slot.
 
-    If pages seldom have anything of their own there, every repeated text is constant. Otherwise only what nearly all
-    pages have is. An article element that would be mostly constant holds versions of one text, and is left whole.
+    If pages seldom have anything of their own there, every repeated text is constant. Otherwise, and in lists and
+    tables, only what nearly all pages have is. An article element that would be mostly constant holds versions of one
+    text, and is left whole.
     """
     counts = Counter(chain.from_iterable(held))
-    is_stock = sum(min(map(counts.get, texts)) > 1 for texts in held) >= _TEMPLATE_SHARE * len(held)
-    needed = 2 if is_stock else max(_FEWEST_WITNESSES, _TEMPLATE_SHARE * witnesses)
+    is_fixture = tag not in _TEXT_FLOW and len(held) >= min(witnesses, _FEWEST_WITNESSES)
+    is_stock = is_fixture and sum(min(map(counts.get, texts)) > 1 for texts in held) >= _TEMPLATE_SHARE * len(held)
+    needed = 2 if is_stock else max(_FEWEST_WITNESSES, min(witnesses, _TEMPLATE_SHARE * witnesses + 2))
     template = {text for text, count in counts.items() if count >= needed}
     surplus = sum(len(text) * (count if text in template else -count) for text, count in counts.items())
-    return set() if in_article and surplus > 0 else template
+    return set() if tag == "article" and surplus > 0 else template
 
 
 def _match_in_order(slots: Sequence[Slot], nodes: Sequence[Node]) -> list[tuple[Node, int]]:
@@ -222,10 +226,6 @@ def _whole_article(body: Node) -> Node:
     return lineage[-1]
 
 
-def _is_headline(leaf: Node, title: str) -> bool:
-    return leaf.tag == "h1" or (leaf.text in title and 2 * len(leaf.text) > len(title))
-
-
 def _containers(node: Node) -> Iterator[Node]:
     yield node
     for child in node.children:

@@ -28,6 +28,8 @@ LAYOUTS = {
         <div class="d">{rest}</div></div><div class="e"><p>{thread}</p></div>""",
     "wrapped paragraphs": """<div class="a">{links}</div><div class="b"><h1>{title}</h1>{wrapped}
         <div><h3>Readers say</h3>{comments}</div></div><div class="e">{advert}</div>""",
+    "sections": """<form><div class="sidebar-left"><section><header><h2>{title}</h2></header>{body}</section>
+        <section><h3>Readers say</h3>{comments}</section></div></form><div>Made with care</div>""",
     "tables": """<table><tr><td colspan=2>Welcome to our site<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{legal}</table>""",
 }
@@ -95,6 +97,12 @@ def test_blocks_references_and_broken_markup(source, article):
     assert extract_articles([source]) == [article]
 
 
+def test_cells_that_repeat_across_articles_are_content():
+    bodies = [[prose(seed, 40), ("yes", "no")[seed % 2]] for seed in range(10)]
+    sources = [f"<article><p>{text}<table><tr><td>{cell}</table></article>" for text, cell in bodies]
+    assert extract_articles(sources) == [*map("\n".join, bodies)]
+
+
 def test_very_long_lists_are_kept_whole():
     items = [[f"item {page} {number}" for number in range(5000)] for page in range(2)]
     assert extract_articles([f"<ul><li>{'<li>'.join(page)}" for page in items]) == [*map("\n".join, items)]
