@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
-from claimloom.workspace import materialize_measured
+from claimloom.workspace import in_few_tasks, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large the hubs. Nodes that only have loops are left out.
     """
     merges: list[Lookup] = []
-    while True:
-        proper = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, measured = materialize_measured(proper)
-        if not measured["row_count"]:
-            break
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        edges = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
+    edges, measured = materialize_measured(_without_loops_and_repeats(edges))
+    while size := measured["row_count"]:
+        edges = in_few_tasks(edges, size)
+        merges.append(make_lookup(in_few_tasks(_merge_targets(edges, seed=len(merges)), 2 * size), ["node"]))
+        contracted = _without_loops_and_repeats(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        edges, measured = materialize_measured(in_few_tasks(contracted, size))
 
     if not merges:
         return edges.toDF("node", "component")
@@ -38,11 +37,14 @@ def relabel(rows: DataFrame, column: str, labels: Lookup) -> DataFrame:
     return lookup_join(rows, renamed, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> Lookup:
+def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (f"struct({f'xxhash64({end}, {seed})' if seed else 0} AS rank, {end} AS id)" for end in "ab")
-    targets = (
+    return (
         edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS first")
         .groupBy("node")
         .agg(F.expr("min(first).id AS component"))
     )
-    return make_lookup(targets, ["node"])

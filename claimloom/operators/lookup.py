@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from claimloom.functions.text import quoted
 from claimloom.operators.salting import hot_keys, with_every_salt, with_one_salt
 from claimloom.session import broadcast_limit
-from claimloom.workspace import materialize_measured
+from claimloom.workspace import in_few_tasks, materialize_measured
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
@@ -65,7 +65,8 @@ def lookup_join(facts: DataFrame, lookup: Lookup, how: str = "inner") -> DataFra
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if lookup.is_small:
-        return null_safe_join(facts, F.broadcast(lookup.rows), lookup.keys, how)
+        table = F.broadcast(in_few_tasks(lookup.rows, lookup.metrics["row_count"]))
+        return null_safe_join(facts, table, lookup.keys, how)
     return salted_join(facts, lookup.rows, lookup.keys, how)
 
 
@@ -76,10 +77,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join by shuffling both sides, with the facts of each hot key spread over many tasks. Reads ``facts`` twice."""
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Join by shuffling both sides, with the facts of each hot key spread over many tasks.
+
+    Finding the hot keys takes a pass over the facts, or over ``counted_in`` if that has the same keys more cheaply.
+    """
     # The keys of a stream cannot be counted beforehand, so all are salted.
-    hot = None if facts.isStreaming else hot_keys(facts, keys)
+    hot = None if facts.isStreaming else hot_keys(facts if counted_in is None else counted_in, keys)
     if hot is not None and not hot.count:
         return null_safe_join(facts, table.hint("merge"), keys, how)
     copies = with_every_salt(table, keys, hot).hint("merge")

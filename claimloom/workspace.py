@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimloom import files
 from claimloom.errors import JobError
+from claimloom.session import rows_per_task
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -73,6 +74,12 @@ def materialize_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, di
     return materialize(watched), observation.get
 
 
+def in_few_tasks(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Merge the partitions of a table that is known to have at most ``most_rows``, but leave no core without a task."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, most_rows // rows_per_task(spark) + 1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Their lineage stays, so lost parts are recomputed."""
