@@ -203,7 +203,7 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
     """
     labels = sets.selectExpr("digest", "node AS component")
     entries = _signatures(sets, least, choose_boundary(sets))
-    open_pairs, in_full = inf, False
+    open_pairs, affordable, in_full = inf, 0, False
     for attempt in count():
         pairs = _open_pairs(entries) if in_full else _pivot_pairs(entries, attempt)
         merged = make_lookup(connected_components(_verified(pairs, sets, least)), ["node"])
@@ -214,7 +214,8 @@ def _components(sets: DataFrame, least: Fraction) -> DataFrame:
         entries, open_entries, open_pairs = _still_open(relabel(entries, "component", merged), least)
         if not open_entries:
             break
-        in_full = open_pairs <= _PAIRS_PER_ENTRY * open_entries or open_pairs > 0.75 * earlier
+        affordable = affordable or _PAIRS_PER_ENTRY * open_entries
+        in_full = open_pairs <= affordable or open_pairs > 0.75 * earlier
     return labels
 
 
@@ -287,7 +288,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     )
     one_side = salted_join(candidates, sets.select("node", "shared"), ["node"])
     theirs = sets.selectExpr("node AS partner", "shared AS theirs")
-    both_sides = salted_join(one_side, theirs, ["partner"])
+    both_sides = salted_join(one_side, theirs, ["partner"], counted_in=candidates)
     overlaps = settle(both_sides.selectExpr("a", "b", "n", "size(array_intersect(shared, theirs)) AS overlap"))
     return overlaps.where(_suffices("overlap", "n", least)).selectExpr("a", "b", "overlap / (n - overlap) similarity")
 
