@@ -6,7 +6,7 @@ would have been met with the wanted probability (Aumüller, Christiani, Pagh and
 data: clustered vectors are answered near the leaves, and shapeless ones cost more candidates.
 """
 
-from math import ceil
+from math import acos, ceil, pi
 
 import numpy as np
 import pyarrow as pa
@@ -23,29 +23,37 @@ class Forest:
     """The index of one shard. All trees lie in one sorted array, with the tree's number above the hash string."""
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self.vectors = vectors
-        norms = _norms(vectors)
-        self._longest = norms.max()
+        self._vectors, norms = vectors, _norms(vectors)
         self._planes = np.random.default_rng(seed).standard_normal((trees, _BITS, vectors.shape[1] + 1), np.float32)
         self._roots = np.arange(trees) << _BITS
         # One more coordinate makes all vectors equally long, so that the largest product is the smallest angle.
-        lifted = np.column_stack((vectors / self._longest, np.sqrt(1 - (norms / self._longest) ** 2))).astype("f4")
-        strings = np.stack([_sign_bits(lifted @ planes.T) for planes in self._planes])
+        self._lifted = np.column_stack((vectors / norms.max(), np.sqrt(1 - (norms / norms.max()) ** 2))).astype("f4")
+        strings = np.stack([_sign_bits(self._lifted @ planes.T) for planes in self._planes])
         order = np.argsort(strings, axis=1)
         self._rows = order.astype(np.int32).ravel()
         self._keys = (np.take_along_axis(strings, order, axis=1) | self._roots[:, None]).ravel()
 
     def search(self, query: np.ndarray, k: int, recall: float, barred: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The rows outside ``barred`` that the ascent met, and their exact products with the query."""
-        norm = _norms(query[None])[0]
-        keys = _sign_bits(self._planes @ np.append(query / norm, 0).astype(np.float32)) | self._roots
+        """The best ``k`` rows outside ``barred`` that the ascent meets, ties to the first, and their exact products."""
+        rows, cosines = self.ascend(query, k, recall, barred)
+        if len(rows) > k:
+            rounding = 4 * (len(query) + 1) * np.finfo(np.float32).eps
+            rows = rows[cosines >= np.partition(cosines, -k)[-k] - rounding]
+        scores = (self._vectors[rows] * query).sum(axis=1)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
+
+    def ascend(self, query: np.ndarray, k: int, recall: float, barred: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates that share a long enough prefix with the query, and their cosines in single precision."""
+        direction = np.append(query / _norms(query[None]), 0).astype(np.float32)
+        keys = _sign_bits(self._planes @ direction) | self._roots
         left = right = np.searchsorted(self._keys, keys)
         beside = self._keys.take(np.stack((left - 1, left)), mode="clip")
         unmatched = min(int((beside ^ keys).min()).bit_length(), _BITS)
 
-        met = np.zeros(len(self.vectors), bool)
+        met = np.zeros(len(self._vectors), bool)
         met[barred] = True
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
+        rows, cosines = np.zeros(0, np.int64), np.zeros(0, np.float32)
         for free in range(unmatched, _BITS + 1):
             prefixes = keys >> free << free
             lower, upper = self._keys.searchsorted(prefixes), self._keys.searchsorted(prefixes + (1 << free))
@@ -54,13 +62,13 @@ class Forest:
             earlier = met.copy()
             met[self._rows.take(ranges(np.append(lower, right), np.append(left - lower, upper - right)))] = True
             left, right, new = lower, upper, np.flatnonzero(met ^ earlier)
-            rows, scores = np.append(rows, new), np.append(scores, np.einsum("ij,j", self.vectors.take(new, 0), query))
+            rows, cosines = np.append(rows, new), np.append(cosines, self._lifted.take(new, 0) @ direction)
             if len(rows) >= k:
-                cosine = np.clip(np.partition(scores, -k)[-k] / norm / self._longest, -1, 1)
-                same_prefix = (1 - np.arccos(cosine) / np.pi) ** (_BITS - free)
+                angle = acos(max(-1, min(1, np.partition(cosines, -k)[-k])))
+                same_prefix = (1 - angle / pi) ** (_BITS - free)
                 if 1 - (1 - same_prefix) ** len(keys) >= recall:
                     break
-        return rows, scores
+        return rows, cosines
 
 
 def nearest_neighbours(
@@ -127,11 +135,7 @@ def _search_tile(tile: pa.Table, k: int, recall: float, trees: int) -> pa.Table:
         forest = Forest(_matrix(indexed), trees, seed=tile["shard"][0].as_py())
         for place, (own, query) in enumerate(zip(asking["id"].to_numpy(), _matrix(asking))):
             rows, scores = forest.search(query, k, recall, slice(ids.searchsorted(own), ids.searchsorted(own, "right")))
-            if len(rows) > k:
-                near = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[near], scores[near]
-            best = np.lexsort((rows, -scores))[:k]
-            found.append((np.full(len(best), place), ids[rows[best]], scores[best]))
+            found.append((np.full(len(rows), place), ids[rows], scores))
     places, neighbours, scores = map(np.concatenate, zip(*found))
     asked = asking.select(["id", "query"]).take(places)
     return pa.table([*asked.columns, neighbours, scores], ["query_id", "query", "vec_id", "score"])

@@ -45,7 +45,7 @@ def test_clustered_vectors_are_answered_from_few_candidates():
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.standard_normal((200, 32)), 50, axis=0) + 0.2 * chance.standard_normal((10_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows, _ = Forest(vectors, trees=64, seed=0).search(vectors[0], 10, 0.95, slice(0, 1))
+    rows, _ = Forest(vectors, trees=64, seed=0).ascend(vectors[0], 10, 0.95, slice(0, 1))
     assert len(rows) < 100 and len(set(rows) & set(np.argsort(-vectors @ vectors[0])[1:11])) >= 9
 
 
