@@ -14,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal_sql(text: str) -> str:
+    """A text as a SQL constant, whatever characters it holds."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def standard_name(column: str) -> Column:
     """The text without outer white space of any kind, in full Unicode upper case."""
     name = quoted(column)

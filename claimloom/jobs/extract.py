@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from claimloom.errors import EmptyExtractError
 from claimloom.functions.aggregates import named
-from claimloom.functions.json_pages import value_under
+from claimloom.functions.json_pages import value_sql
+from claimloom.functions.text import literal_sql
 from claimloom.operators.cleaning import clean
 from claimloom.operators.extracts import pool_finished_runs, run_lookup, run_status
 from claimloom.operators.lookup import lookup_join
@@ -66,8 +67,8 @@ def extract_and_clean(
     """
 
     def decode(records: DataFrame) -> DataFrame:
-        values = F.struct(*(value_under(field).alias(field) for field in fields))
-        return records.withColumns({"fields": values, "unknown": F.array_except("keys", F.lit(list(fields)))})
+        values, known = ", ".join(map(value_sql, fields)), ", ".join(map(literal_sql, fields))
+        return records.selectExpr("*", f"struct({values}) AS fields", f"array_except(keys, array({known})) AS unknown")
 
     is_wanted = (F.col("filter_field") == wanted.field) & (F.col("filter_value") == wanted.value)
     own_runs = run_lookup(runs.where(is_wanted), YEAR, "page_size")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
-from claimloom.functions.json_pages import value_under
+from claimloom.functions.json_pages import value_sql
 from claimloom.operators.cleaning import flag_suppressed, normalize
 from claimloom.operators.extracts import pool_finished_runs, run_lookup
 from claimloom.operators.filters import release_years
@@ -39,8 +39,7 @@ def refresh_slices(runs: DataFrame, pages: DataFrame, table_path: str, buckets:
     any, by which a run that arrives late is displaced too. Only the ``buckets`` of runs that change are written again.
     """
     all_runs = run_lookup(runs, *_RUN[1:], "page_size")
-    fields = {name: value_under(name) for name in RECORD_FIELDS}
-    pool = pool_finished_runs(all_runs, pages, lambda records: records.withColumns(fields))
+    pool = pool_finished_runs(all_runs, pages, lambda records: records.selectExpr("*", *map(value_sql, RECORD_FIELDS)))
     outcomes = lookup_join(all_runs.rows, pool.finished, "left")
     reason = "if(run_records = 0, 'empty', 'unfinished') AS reason"
     idle, found = materialize_measured(outcomes.where("nvl(run_records, 0) = 0").selectExpr(*_RUN, reason))
