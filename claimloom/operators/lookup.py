@@ -19,6 +19,7 @@ from claimloom.workspace import in_few_tasks, materialize_measured
 
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _BYTES_PER_FIELD = 16
+_FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -56,18 +57,42 @@ def make_lookup(rows: DataFrame, keys: Sequence[str], **metrics: str) -> Lookup:
     return Lookup(stored, tuple(keys), measured.pop("size_bytes") or 0, measured)
 
 
-def lookup_join(facts: DataFrame, lookup: Lookup, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: Lookup, how: str = "inner", counted_in: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts`` to ``lookup`` on its keys, null matching null.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A lookup that was measured to be small is broadcast,
-    so the facts do not move. A larger one is shuffled, with the facts of each hot key spread over many tasks.
+    so the facts do not move. A larger one goes through :func:`salted_join`, which explains ``counted_in``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup join cannot be {how!r}")
     if lookup.is_small:
         table = F.broadcast(in_few_tasks(lookup.rows, lookup.metrics["row_count"]))
         return null_safe_join(facts, table, lookup.keys, how)
-    return salted_join(facts, lookup.rows, lookup.keys, how)
+    return salted_join(facts, lookup.rows, lookup.keys, how, counted_in)
+
+
+def sparse_left_join(facts: DataFrame, lookup: Lookup) -> DataFrame:
+    """A left :func:`lookup_join` of bulky facts of which few have a match. Only those that may have one are moved."""
+    if lookup.is_small:
+        return lookup_join(facts, lookup, "left")
+    suspects, others = sift(facts, lookup.rows, lookup.keys)
+    return lookup_join(suspects, lookup, "left").unionByName(others, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``wanted``, and those whose keys certainly do not, without a shuffle.
+
+    The wanted keys, which must have the same types, are hashed into a bit filter. Its size is fixed, so it can be
+    broadcast however many they are. Each million of them lets about 1.5% of the other rows pass as well.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {_FILTER_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bits = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_hit = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bits, is_hit, "semi"), rows.join(bits, is_hit, "anti")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

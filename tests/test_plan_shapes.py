@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from claimloom.operators.lookup import lookup_join, make_lookup
+from claimloom.operators.lookup import lookup_join, make_lookup, sift, sparse_left_join
 from claimloom.plans.catalog import named_plans
 from claimloom.session import BROADCAST_BYTES
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -61,3 +62,11 @@ def test_a_lookup_is_broadcast_only_if_its_measured_size_allows(spark, explain,
     for width, strategy in ((10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")):
         lookup = make_lookup(spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text"), ["id"])
         assert re.search(r"\w+Join", explain(lookup_join(spark.range(1000), lookup)))[0] == strategy
+
+
+def test_a_sparse_join_moves_only_the_facts_that_may_match_and_keeps_all(spark, any_size):
+    keys, values = [*range(500), *[7] * 50, None, None], {7: "hot", 8: "plain", None: "null", 900: "unused"}
+    facts = spark.createDataFrame([(key,) for key in keys], "id bigint")
+    table = spark.createDataFrame(list(values.items()), "id bigint, value string")
+    assert_same_rows(sparse_left_join(facts, make_lookup(table, ["id"])), [(key, values.get(key)) for key in keys])
+    assert_same_rows(sift(facts, table, ["id"])[0], [(key,) for key in keys if key in values])
