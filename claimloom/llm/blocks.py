@@ -10,7 +10,7 @@ null and repeated ids need no care, and a task that runs again sends exactly wha
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -119,20 +119,28 @@ class BlockedCorpus:
         ``question(block, *arrays)`` gives ascending 64-bit hashes, which choose the buckets, and columns of the same
         length, which are sent. ``answer(*columns)`` gets one bucket's entries, in the order of the blocks, and gives
         ``width`` columns with a value for each entry. A block finds its replies in the order of its hashes.
+
+        Every hop of the route leaves a copy of the entries on the executors' disks. So the buckets are served in as
+        many waves as there are hops, and each wave frees its shuffle files before the next begins.
         """
         buckets = self.group_count(blocks_per_bucket)
         route = Route.among(max(buckets, self._count), self._widest_fan)
 
-        def send(block: Block, *arrays: Columns) -> pa.Table:
+        def send(wave: int, block: Block, *arrays: Columns) -> pa.Table:
             hashes, columns = question(block, *arrays)
-            return route.post(Mail.to(((hashes >> 32) * buckets >> 32).view(np.int64), block.number, columns))
+            recipients = ((hashes >> 32) * buckets >> 32).view(np.int64)
+            due = slice(*recipients.searchsorted(np.array([wave, wave + 1]) * buckets // route.hops))
+            return route.post(Mail.to(recipients[due], block.number, [column[due] for column in columns]))
 
         def reply(parcels: pa.Table) -> pa.Table:
             asked = Mail.of(parcels)
             return route.post(Mail(asked.senders, asked.recipients, asked.lengths, answer(*asked.columns)))
 
-        answered = route.forward(self.map(send, PARCELS, *given)).groupBy("address").applyInArrow(reply, PARCELS)
-        return Replies(settle(route.forward(answered)), width)
+        def serve(wave: int) -> DataFrame:
+            asked = route.forward(self.map(partial(send, wave), PARCELS, *given))
+            return settle(route.forward(asked.groupBy("address").applyInArrow(reply, PARCELS)))
+
+        return Replies(reduce(DataFrame.union, map(serve, range(route.hops))), width)
 
     def annotate(self, compute: Callable[..., Sequence], results: str, *given: Replies) -> DataFrame:
         """The documents with the columns that ``compute(block, *arrays)`` makes. ``results`` declares them, as DDL."""
