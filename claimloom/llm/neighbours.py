@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.text import quoted
 from claimloom.llm.arrays import ranges
+from claimloom.session import shuffle_partitions
 
 _BITS = 32
+_SMALL_BLOCK_ROWS = 2**10
 
 
 class Forest:
@@ -78,14 +80,15 @@ def nearest_neighbours(
     recall: float = 0.95,
     trees: int = 64,
     shard_rows: int = 2**15,
-    block_rows: int = 2**10,
+    block_rows: int = 2**14,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """For each query, the ``k`` rows found to have the largest inner product with it; all, if there are fewer.
 
     Each true neighbour is found with a probability of ``recall`` or more. All rows are indexed, in shards of about
-    ``shard_rows`` dealt by id, so equal vectors crowd no task. Queries visit every shard in blocks of ``block_rows``.
+    ``shard_rows`` dealt by id, so equal vectors crowd no task. Queries visit every shard in blocks of up to about
+    ``block_rows``, which changes no result.
 
     Rows take no part if their id is null or their vector is null, empty, zero or has a null or non-finite component.
     A query meets only vectors of its own length and never its own id. Equal rows count once. Different vectors under
@@ -94,7 +97,8 @@ def nearest_neighbours(
     Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the exact product.
     """
     indexed, asking = _usable(vectors, key, vector), _usable(queries, key, vector)
-    shards, blocks = max(1, ceil(indexed.count() / shard_rows)), max(1, ceil(asking.count() / block_rows))
+    shards = max(1, ceil(indexed.count() / shard_rows))
+    blocks = count_blocks(asking.count(), block_rows, ceil(shuffle_partitions(vectors.sparkSession) / shards))
 
     def dealt(rows: DataFrame, own: str, among: int, other: str, to_all: int) -> DataFrame:
         place = f"int(pmod(xxhash64(id, vector), {among})) AS {own}"
@@ -118,6 +122,11 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
+def count_blocks(queries: int, block_rows: int, tasks_per_shard: int) -> int:
+    """Every block gets its own copy of each shard and indexes it anew, so blocks are small only to fill idle tasks."""
+    return max(1, ceil(queries / block_rows), min(tasks_per_shard, ceil(queries / _SMALL_BLOCK_ROWS)))
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return (
         rows.selectExpr(f"bigint({quoted(key)}) AS id", f"cast({quoted(vector)} AS array<double>) AS vector")

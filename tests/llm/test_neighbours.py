@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from claimloom.llm import plans
-from claimloom.llm.neighbours import Forest, nearest_neighbours
+from claimloom.llm.neighbours import Forest, count_blocks, nearest_neighbours
 from tests.compare import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -41,6 +41,13 @@ def test_recall_holds_for_uneven_lengths_and_a_third_of_equal_vectors(spark, sha
     assert recall_of(result, vectors) >= 0.95
 
 
+def test_blocks_of_queries_grow_once_all_tasks_are_busy_and_change_no_result(spark):
+    assert [count_blocks(queries, 2**14, tasks_per_shard=4) for queries in (0, 2000, 2**16, 2**20)] == [1, 2, 4, 64]
+    table = embeddings(spark, list(enumerate(np.random.default_rng(0).standard_normal((400, 8)).tolist())))
+    small, large = (nearest_neighbours(table, table.where("vec_id < 30"), block_rows=rows) for rows in (7, 1000))
+    assert sorted(small.collect()) == sorted(large.collect())
+
+
 def test_clustered_vectors_are_answered_from_few_candidates():
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.standard_normal((200, 32)), 50, axis=0) + 0.2 * chance.standard_normal((10_000, 32))
