@@ -22,7 +22,7 @@ _PRIOR_PRESCRIBERS = 10
 _FEATURES = {
     "in_specialty": "max(if(kind = 'specialty', log_odds, NULL))",
     "among_colleagues": "avg(if(kind = 'specialty', NULL, log_odds))",
-    "log_drugs": "log1p(max(breadth))",
+    "log_drugs": "log1p(count_if(kind = 'drug'))",
     "log_claims": "log1p(max(claims))",
     "has_prescribed": "double(max(prescribed_before))",
 }
@@ -34,7 +34,7 @@ def predict_adoption(records: DataFrame, drug: str) -> DataFrame:
     ``adopted`` is what happened; it is null for the last year.
     """
     candidates, years = materialize_measured(
-        _candidates(materialize(_profiles(records, drug))),
+        _candidates(materialize(_memberships(filled(records, NPI), drug))),
         first_adopter=f"min(if(adopted AND NOT prescribes, {YEAR}, NULL))",
         first_abstainer=f"min(if(adopted OR prescribes, NULL, {YEAR}))",
         latest=f"coalesce(max({YEAR}), 0)",
@@ -53,16 +53,11 @@ def _profiles(records: DataFrame, drug: str) -> DataFrame:
     by_year = Window.partitionBy(NPI).orderBy(YEAR)
     prescribes = F.max("prescribes")
     return (
-        filled(records, NPI)
-        .groupBy(NPI, YEAR)
+        records.groupBy(NPI, YEAR)
         .agg(
-            *named(
-                drugs=f"collect_set({DRUG})",
-                specialty=f"upper(trim(mode({SPECIALTY}, true)))",
-                claims="sum(double(greatest(tot_clms, 0)))",
-            )
+            F.bool_or(F.col(DRUG).eqNullSafe(drug)).alias("prescribes"),
+            *named(specialty=f"upper(trim(mode({SPECIALTY}, true)))", claims="sum(double(greatest(tot_clms, 0)))"),
         )
-        .withColumns({"prescribes": F.array_contains("drugs", drug), "drugs": F.array_remove("drugs", drug)})
         .withColumns(
             {
                 "prescribed_before": prescribes.over(by_year.rangeBetween(Window.unboundedPreceding, -1)),
@@ -73,15 +68,16 @@ def _profiles(records: DataFrame, drug: str) -> DataFrame:
     )
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The profiles with their features. A *circle* is everyone, a specialty, or another drug's prescribers."""
-    memberships = profiles.selectExpr(
-        "* EXCEPT (drugs, specialty)",
-        "size(drugs) AS breadth",
-        """inline(concat(
-            array(struct('all' AS kind, '' AS circle), struct('specialty' AS kind, specialty AS circle)),
-            transform(drugs, drug -> struct('drug' AS kind, drug AS circle))))""",
-    )
+def _memberships(records: DataFrame, drug: str) -> DataFrame:
+    """Each profile once for every *circle* that it is in: everyone, its specialty, and each other drug's users."""
+    profiles = make_lookup(_profiles(records, drug), [NPI, YEAR])
+    general = profiles.rows.selectExpr("*", "stack(2, 'all', '', 'specialty', specialty) AS (kind, circle)")
+    others = records.where(F.col(DRUG) != drug).selectExpr(NPI, YEAR, "'drug' AS kind", f"{DRUG} AS circle")
+    return general.unionByName(lookup_join(others.distinct(), profiles)).drop("specialty")
+
+
+def _candidates(memberships: DataFrame) -> DataFrame:
+    """The profiles with their features."""
     circle = [YEAR, "kind", "circle"]
     overall = F.max(F.expr("if(kind = 'all', (users + 1) / (members + 2), NULL)")).over(Window.partitionBy(YEAR))
     popularity = (

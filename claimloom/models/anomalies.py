@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.aggregates import named
 from claimloom.functions.text import standard_name
 from claimloom.operators.filters import filled, with_claims
-from claimloom.operators.lookup import lookup_join, make_lookup
+from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
 from claimloom.operators.ranking import with_position
 from claimloom.schema import CLAIMS, COST, DAYS, DRUG, FILLS, NPI, PRODUCT_YEAR, SPECIALTY
 from claimloom.workspace import materialize, materialize_measured
@@ -34,7 +34,8 @@ _PRIOR_PEERS = 20
 
 def score_prescribers(records: DataFrame) -> DataFrame:
     """Every prescriber with claims: z-scores, the ``anomaly_score``, its ``main_reason`` and a ``review_rank``."""
-    scored = _standardize(_with_mix(materialize(_profiles(records))))
+    claimed = filled(with_claims(records), NPI)
+    scored = _standardize(_with_mix(make_lookup(_profiles(claimed), [NPI]), claimed))
     sizes = {name: f"greatest({name}_z, 0)" if name in _ONLY_WHEN_HIGH else f"abs({name}_z)" for name in SIGNALS}
     reasons = ", ".join(f"struct({size} AS size, '{name}' AS name)" for name, size in sizes.items())
     scored = scored.selectExpr(
@@ -46,8 +47,8 @@ def score_prescribers(records: DataFrame) -> DataFrame:
 
 
 def _profiles(records: DataFrame) -> DataFrame:
-    """Per prescriber: the peer group, the drugs, and the mean departure from the product's usual figures."""
-    rows = filled(with_claims(records), NPI).select(NPI, SPECIALTY, CLAIMS, *PRODUCT_YEAR, *named(**_RECORD_SIGNALS))
+    """Per prescriber: the peer group, the first drug, and the mean departure from the product's usual figures."""
+    rows = records.select(NPI, SPECIALTY, CLAIMS, *PRODUCT_YEAR, *named(**_RECORD_SIGNALS))
     usual = rows.groupBy(*PRODUCT_YEAR).agg(*named(**{f"usual_{name}": f"avg({name})" for name in _RECORD_SIGNALS}))
     departures = {name: f"sum({name} - usual_{name}) / (count({name}) + {_PRIOR_RECORDS})" for name in _RECORD_SIGNALS}
     return (
@@ -58,7 +59,7 @@ def _profiles(records: DataFrame) -> DataFrame:
                 peer_group=f"mode(nullif({SPECIALTY}, ''), true)",
                 num_records="count(*)",
                 total_claims=f"sum({CLAIMS})",
-                drugs=f"collect_set(coalesce({DRUG}, ''))",
+                first_drug=f"min(coalesce({DRUG}, ''))",
                 **departures,
             )
         )
@@ -66,15 +67,15 @@ def _profiles(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_mix(profiles: DataFrame) -> DataFrame:
+def _with_mix(profiles: Lookup, records: DataFrame) -> DataFrame:
     """Add ``mix``: how much rarer than usual the prescriber's drugs are among the *others* in the peer group."""
-    uses = profiles.selectExpr("* EXCEPT (drugs)", "posexplode(drugs) AS (place, drug)")
-    overall = F.sum("users").over(Window.partitionBy("drug")) / profiles.agg(F.count("*")).scalar()
+    uses = materialize(lookup_join(records.selectExpr(NPI, f"coalesce({DRUG}, '') AS drug").distinct(), profiles))
+    overall = F.sum("users").over(Window.partitionBy("drug")) / profiles.metrics["row_count"]
     peers = Window.partitionBy("peer_group")
     share = f"(users - 1 + {_PRIOR_PEERS} * overall) / (members - 1 + {_PRIOR_PEERS})"
     surprisals = (
         uses.groupBy("peer_group", "drug")
-        .agg(*named(users="count(*)", first_uses="count_if(place = 0)"))
+        .agg(*named(users="count(*)", first_uses="count_if(drug = first_drug)"))
         .withColumns({"members": F.sum("first_uses").over(peers), "overall": overall})
         .withColumn("surprisal", F.expr(f"-ln({share})"))
         .withColumn("usual", F.sum(F.expr("users * surprisal")).over(peers) / F.sum("users").over(peers))
@@ -82,7 +83,7 @@ def _with_mix(profiles: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(uses, make_lookup(surprisals, ["peer_group", "drug"]))
-        .groupBy(*profiles.drop("drugs").columns)
+        .groupBy(*profiles.rows.drop("first_drug").columns)
         .agg(*named(mix=f"sum(excess) / (count(*) + {_PRIOR_DRUGS})"))
     )
 
