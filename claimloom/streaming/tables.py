@@ -9,6 +9,7 @@ A table needs its ``schema`` only to be readable before its first batch.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,28 +17,61 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from claimloom import files
 from claimloom.operators.lookup import Lookup, lookup_join
-from claimloom.sinks.parquet import SUCCESS_MARKER, write_and_read, write_dataset
+from claimloom.sinks.parquet import SUCCESS_MARKER, write_dataset
 
 DELETED = "_deleted"
 _BATCH = "_batch"
 _BOOKKEEPING = [StructField(DELETED, BooleanType()), StructField(_BATCH, LongType())]
 
 
-@dataclass(frozen=True)
+@dataclass
 class AppendTable:
-    """A table to which rows are only added."""
+    """A table to which rows are only added.
+
+    Every ``compact_every`` batches that can no longer be replayed are rewritten as one bundle, which readers take in
+    their place. No row is rewritten twice. The writer removes the bundled folders that it made itself, and
+    :meth:`superseded` names the ones from earlier runs. It lists the table's folders once and keeps track from then on.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
+    compact_every: int = 50
+
+    def __post_init__(self) -> None:
+        self._loose: dict[int, str] = {}
+        self._own = files.OwnFolders(self.spark)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add one micro-batch's rows, and return them as read back."""
-        return write_and_read(rows, f"{self.path}/batch={batch_id}")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's rows."""
+        self._loose = self._loose or self._batches_after(self._bundles())
+        committed = [batch for batch in self._loose if batch < batch_id]
+        if len(committed) >= self.compact_every:
+            bundle = _read_folders(self.spark, [self._loose[batch] for batch in committed], self.schema)
+            write_dataset(bundle, f"{self.path}/bundles/batch={max(committed)}")
+            for batch in committed:
+                self._own.discard(self._loose.pop(batch))
+        folder = f"{self.path}/batch={batch_id}"
+        self._own.claim(folder)
+        write_dataset(rows, folder)
+        self._loose[batch_id] = folder
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return _read_folders(self.spark, list(_complete_batches(self.spark, self.path).values()), self.schema)
+        bundles = self._bundles()
+        return _read_folders(self.spark, [*bundles.values(), *self._batches_after(bundles).values()], self.schema)
+
+    def superseded(self) -> list[str]:
+        """The folders of the batches that lie in a bundle too."""
+        bundled = max(self._bundles(), default=-inf)
+        return [folder for batch, folder in _complete_batches(self.spark, self.path).items() if batch <= bundled]
+
+    def _bundles(self) -> dict[int, str]:
+        return _complete_batches(self.spark, f"{self.path}/bundles")
+
+    def _batches_after(self, bundles: dict[int, str]) -> dict[int, str]:
+        bundled = max(bundles, default=-inf)
+        return {batch: folder for batch, folder in _complete_batches(self.spark, self.path).items() if batch > bundled}
 
 
 @dataclass

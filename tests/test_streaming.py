@@ -128,6 +128,25 @@ def test_upsert_table_folds_changes_into_snapshots_and_ignores_half_written_batc
     assert reader.superseded() == [f"{tmp_path}/changes/batch=0"]
 
 
+def test_append_table_bundles_committed_batches_and_keeps_each_row_once(spark, tmp_path):
+    def append(*batch_ids):
+        writer = AppendTable(spark, str(tmp_path), compact_every=2)
+        for batch_id in batch_ids:
+            writer.append(spark.sql(f"SELECT {batch_id} AS value"), batch_id)
+
+    append(0, 1)
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.sql("SELECT 0 AS value").write.options(**unmarked).parquet(str(tmp_path / "bundles" / "batch=1"))
+    reader = AppendTable(spark, str(tmp_path))
+    assert_same_rows(reader.read(), [(0,), (1,)])
+
+    append(1, 2, 3, 4)
+    append(4)
+    assert_same_rows(reader.read(), [(value,) for value in range(5)])
+    assert {folder.name for folder in tmp_path.iterdir()} == {"batch=0", "batch=1", "batch=4", "bundles"}
+    assert reader.superseded() == [f"{tmp_path}/batch=0", f"{tmp_path}/batch=1"]
+
+
 def test_the_state_of_the_ingest_holds_digests_and_no_records(spark, tmp_path, arrive):
     pages.ingest_pages(arrive([page(1, 1, 0, [raw(), raw()])], PAGES), frame(spark, [run(1)], RUNS), str(tmp_path))
     schemas = b"".join(path.read_bytes() for path in (tmp_path / "checkpoints" / "records").rglob("schema"))
