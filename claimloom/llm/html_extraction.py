@@ -33,11 +33,9 @@ def extract_main_text(
     passengers, added = Passengers(pages), StructType.fromDDL("text string, n_chars bigint")
     address, markup = passengers.alias_of(url), passengers.consume(html)
     hosted = passengers.rows.withColumn("host", F.regexp_extract(F.lower(address), _HOST, 1))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort).alias("cohorts"))
+    large_hosts = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort).alias("cohorts")).where("cohorts > 1")
     lot, content = F.xxhash64(passengers.alias_of(key), address, markup), F.coalesce(markup, F.lit("")).cast("binary")
-    dealt = lookup_join(hosted, make_lookup(sizes, ["host"])).withColumns(
-        {"cohort": F.pmod(lot, "cohorts"), markup: content, "size": F.octet_length(content)}
-    )
+    sized = hosted.withColumns({"lot": lot, markup: content, "size": F.octet_length(content)})
     schema = passengers.schema_with(added)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +53,10 @@ def extract_main_text(
             kept = batch.select(schema.names[: -len(added)]).columns
             yield pa.record_batch([*kept, texts, pc.utf8_length(texts).cast(pa.int64())], schema.names)
 
-    cohorts = dealt.mapInArrow(compress, dealt.schema)
-    cohorts = cohorts.repartition(shuffle_partitions(pages.sparkSession), "host", "cohort").groupBy("host", "cohort")
+    cohorts = (
+        lookup_join(sized.mapInArrow(compress, sized.schema), make_lookup(large_hosts, ["host"]), "left", hosted)
+        .withColumn("cohort", F.expr("pmod(lot, coalesce(cohorts, 1))"))
+        .repartition(shuffle_partitions(pages.sparkSession), "host", "cohort")
+        .groupBy("host", "cohort")
+    )
     return passengers.restore(cohorts.applyInArrow(extract, schema), added.names)
