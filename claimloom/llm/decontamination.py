@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.aggregates import named
 from claimloom.llm.frames import Passengers, settle
-from claimloom.operators.lookup import Lookup, lookup_join, make_lookup
+from claimloom.operators.lookup import Lookup, make_lookup, sparse_left_join
 from claimloom.session import broadcast_limit
 
 # The characters between words: all of ASCII but letters and digits.
@@ -29,6 +29,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Adds ``n_words``, ``n_hit``, ``item_ids`` (as sorted strings), ``hit_spans`` (maximal half-open intervals of word
     positions), ``contaminated`` and ``kept_text``: the text without the hit words and what separates them from the
     word before. Removing words can bring new ones together; those are not searched again.
+
+    The findings are broadcast back to the texts. If they are too many, only texts that may have one are shuffled.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -37,16 +39,17 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     keyed = passengers.rows.withColumn("digest", F.unhex(F.sha2(column, 256)))
     hits = _hits(keyed.select("digest", _words(column).alias("words")), _item_windows(benchmark, window))
 
-    found = lookup_join(keyed, make_lookup(_per_text(hits), ["digest"]), "left")
+    # Words are counted before the join, so that it carries no text for a caller who wants only the figures.
+    counted = keyed.withColumn("n_words", F.coalesce(F.regexp_count(column, F.lit(_WORD)), F.lit(0)).cast("bigint"))
+    found = sparse_left_join(counted, make_lookup(_per_text(hits), ["digest"]))
     results = {
-        "n_words": F.coalesce(F.regexp_count(column, F.lit(_WORD)), F.lit(0)).cast("bigint"),
         "n_hit": F.expr("coalesce(n_hit, 0L)"),
         "item_ids": F.expr("coalesce(item_ids, array())"),
         "hit_spans": F.expr("coalesce(hit_spans, array())"),
         "contaminated": F.expr("n_hit IS NOT NULL"),
         "kept_text": F.when(F.expr("n_hit IS NULL"), F.col(column)).otherwise(_without_spans(column, "hit_spans")),
     }
-    return passengers.restore(found.withColumns(results), list(results))
+    return passengers.restore(found.withColumns(results), ["n_words", *results])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

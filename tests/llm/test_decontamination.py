@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -82,3 +83,12 @@ def test_plan_matches_brute_force(spark, data_dir):
     marked = plans.decontamination(spark, data_dir)
     assert_same_rows(marked, expected)
     assert_matches_statement(marked, data_dir, BENCHMARK_HITS)
+
+
+def test_plan_shuffles_no_text_even_if_the_findings_cannot_be_broadcast(spark, data_root, nothing_is_small, capsys):
+    plans.decontamination(spark, str(data_root / "sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert any("n_words#" in columns for columns in shuffled)
+    assert not any(re.search(r"\b(text|_1)#", columns) for columns in shuffled)
+    assert "Python" not in plan and "Arrow" not in plan
