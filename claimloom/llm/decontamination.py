@@ -12,8 +12,9 @@ from claimloom.llm.frames import Passengers, settle
 from claimloom.operators.lookup import Lookup, make_lookup, sparse_left_join
 from claimloom.session import broadcast_limit
 
-# The characters between words: all of ASCII but letters and digits.
-_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The characters between words: all of ASCII but letters and digits. They are listed singly, since Java then looks them
+# up in a table, which is several times faster than trying one range after the other.
+_BETWEEN = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_BETWEEN}]+"
 _SMALLEST_BROADCAST = 2**16
 

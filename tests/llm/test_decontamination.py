@@ -66,6 +66,13 @@ def test_the_text_around_a_passage_stays_as_it_was(spark):
     assert_same_rows(marked, [(1, "Keep  this, and\nthat)."), (2, ""), (3, "Red É"), (4, None)])
 
 
+def test_only_ascii_signs_and_controls_separate_words(spark):
+    rows = [(code, f"red{chr(code)}fox") for code in [*range(256), 0x2003, 0x1F600]]
+    marked = mark_contamination(documents(spark, rows), benchmark(spark, [(1, "red fox")]))
+    expected = [(code, len(words), sum(marks)) for code, words, marks, _ in brute_force(rows, [(1, "red fox")])]
+    assert_same_rows(marked.select("doc_id", "n_words", "n_hit"), expected)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs, items = documents(spark, awkward_rows()[:16]), benchmark(spark, ITEMS)
     assert mark_contamination(documents(spark, []), items).collect() == []
